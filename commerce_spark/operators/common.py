@@ -36,3 +36,22 @@ def top_k(df: DataFrame, k: int, order: list[Column], rank_col: str = "rank") ->
 def status_is(col: Column, *values: str) -> Column:
     """Exact status match; a null status matches nothing."""
     return F.coalesce(col.isin(*values), F.lit(False))
+
+
+def dense_ids(df: DataFrame, order_cols: list[str], id_col: str) -> DataFrame:
+    """Number the rows of ``df`` 1, 2, 3, ... in ascending order of ``order_cols``
+    (which must be unique per row), without funnelling rows through one task.
+
+    Rows are range-partitioned on the key and numbered inside each partition; the
+    per-partition counts (one row per partition) give each partition its offset.
+    The numbered rows are checkpointed so both uses see the same partitioning."""
+    ranged = (df.repartitionByRange(*order_cols)
+              .withColumn("_pid", F.spark_partition_id()))
+    numbered = ranged.withColumn(
+        "_rn", F.row_number().over(Window.partitionBy("_pid").orderBy(*order_cols))).checkpoint()
+    counts = numbered.groupBy("_pid").agg(F.max("_rn").alias("_n"))
+    before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("_pid", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
+    return (numbered.join(F.broadcast(offsets), "_pid")
+            .withColumn(id_col, (F.col("_off") + F.col("_rn")).cast("bigint"))
+            .drop("_pid", "_rn", "_off"))
