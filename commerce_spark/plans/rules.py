@@ -106,3 +106,59 @@ def audit_order_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     store.append(log.join(existing.select("request_id"), "request_id", "left_anti"), "order_audit")
     store.publish(orders, "shop_orders")
     return log
+
+
+def apply_request_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole request job. Invalid requests are quarantined first; the valid ones
+    are routed by kind and applied phase by phase (status changes, order updates,
+    cancellations, line additions, line removals, price changes, transfers), each
+    phase in request_id order against the tables the previous phases produced.
+    Publishes the final orders, lines and products, one audit trail of order
+    changes and one reject table; returns every request's decision."""
+    x = Extracts(spark, data_dir)
+    judged = RU.ingest_request_feed(x.shop_requests).checkpoint()
+    valid = x.shop_requests.join(judged.where("valid").select("request_id"), "request_id",
+                                 "left_semi")
+    decisions = [judged.where(~F.col("valid")).select(
+        "request_id", "kind", F.lit(False).alias("accepted"), "reason")]
+
+    def keep(df: DataFrame, kind: str) -> None:
+        decisions.append(df.select("request_id", F.lit(kind).alias("kind"), "accepted", "reason"))
+
+    orders, lines, products = x.shop_orders, x.order_items, x.products
+    status_dec, orders = RU.apply_status_changes(orders, valid)
+    status_dec, orders = status_dec.checkpoint(), orders.checkpoint()
+    keep(status_dec, "status")
+    audit, orders = RU.audit_order_changes(orders, valid)
+    audit, orders = audit.checkpoint(), orders.checkpoint()
+    keep(valid.where(F.col("kind") == "order_update").dropDuplicates(["request_id"])
+         .join(audit.select("request_id", F.lit(True).alias("_logged")), "request_id", "left")
+         .select("request_id", F.lit(True).alias("accepted"),
+                 F.lit(None).cast("string").alias("reason")), "order_update")
+    out = RU.cancel_orders(orders, lines, products, valid)
+    keep(out["decisions"].checkpoint(), "cancel")
+    orders, products = out["orders"].checkpoint(), out["products"].checkpoint()
+    out = RU.add_order_items(orders, products, lines, valid)
+    keep(out["decisions"].checkpoint(), "add_item")
+    lines = lines.unionByName(out["lines"]).checkpoint()
+    orders, products = out["orders"].checkpoint(), out["products"].checkpoint()
+    out = RU.remove_order_items(lines, orders, products, valid)
+    keep(out["decisions"].checkpoint(), "remove_item")
+    lines, orders, products = (out["lines"].checkpoint(), out["orders"].checkpoint(),
+                               out["products"].checkpoint())
+    price_dec, products = RU.price_drop_guard(products, valid)
+    keep(price_dec.checkpoint(), "price")
+    products = products.checkpoint()
+    transfer_dec, products = RU.transfer_stock(products, valid)
+    keep(transfer_dec.checkpoint(), "transfer")
+
+    all_decisions = decisions[0]
+    for d in decisions[1:]:
+        all_decisions = all_decisions.unionByName(d)
+    store = TableStore(spark)
+    store.publish(orders, "feed/shop_orders")
+    store.publish(lines, "feed/order_items")
+    store.publish(products, "feed/products")
+    store.publish(audit, "feed/order_audit")
+    store.publish(all_decisions.where(~F.col("accepted")), "feed/rejected_requests")
+    return all_decisions
