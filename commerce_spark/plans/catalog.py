@@ -15,7 +15,7 @@ from ..sources.store import TableStore
 def parse_catalog_docs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed envelope of every JSON-object document; the rest go to quarantine."""
     parsed, bad = D.parse_catalog_docs(Extracts(spark, data_dir).catalog_docs)
-    TableStore(spark).publish(bad, "catalog_quarantine")
+    TableStore(spark, data_dir).publish(bad, "catalog_quarantine")
     return parsed
 
 
@@ -23,7 +23,7 @@ def seed_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the catalog collection and publish it as JSON lines and as a table."""
     x = Extracts(spark, data_dir)
     docs = C.seed_catalog(x.products, x.categories, x.product_attributes)
-    store = TableStore(spark)
+    store = TableStore(spark, data_dir)
     written = store.publish(docs, "catalog")
     docs_text = written.select("doc")
     docs_text.write.text(f"{store.path('catalog_jsonl')}/v={store.latest_path('catalog').rsplit('v=', 1)[1]}")
@@ -70,7 +70,7 @@ def merge_spec_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
     x = Extracts(spark, data_dir)
     merged = A.merge_spec_attributes(x.product_attributes, D.catalog_to_eav(x.catalog_docs),
                                       x.products)
-    return TableStore(spark).publish(merged, "product_attributes")
+    return TableStore(spark, data_dir).publish(merged, "product_attributes")
 
 
 def eav_pivot_filter(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -118,7 +118,7 @@ def doc_categories_over(spark: SparkSession, data_dir: str) -> DataFrame:
 def doc_add_backlit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the whole collection with keyboards flagged backlit; return the keyboards."""
     keyboards, collection = D.doc_add_backlit(Extracts(spark, data_dir).catalog_docs)
-    TableStore(spark).publish(collection, "catalog_docs")
+    TableStore(spark, data_dir).publish(collection, "catalog_docs")
     return keyboards
 
 

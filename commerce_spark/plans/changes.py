@@ -17,7 +17,7 @@ def _counts(spark: SparkSession, rows: list[tuple[str, int, int]], a: str, b: st
 
 def delete_empty_cancelled(spark: SparkSession, data_dir: str) -> DataFrame:
     x = Extracts(spark, data_dir)
-    return TableStore(spark).publish(M.delete_empty_cancelled(x.shop_orders, x.order_items),
+    return TableStore(spark, data_dir).publish(M.delete_empty_cancelled(x.shop_orders, x.order_items),
                                      "shop_orders")
 
 
@@ -26,7 +26,7 @@ def cascade_delete_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     x = Extracts(spark, data_dir)
     orders, lines = x.shop_orders, x.order_items
     kept_orders, kept_lines, _ = M.cascade_delete_orders(orders, lines)
-    store = TableStore(spark)
+    store = TableStore(spark, data_dir)
     kept_orders = store.publish(kept_orders, "shop_orders")
     kept_lines = store.publish(kept_lines, "order_items")
     return _report(orders, kept_orders, "shop_orders").unionByName(
@@ -46,7 +46,7 @@ def restrict_delete_products(spark: SparkSession, data_dir: str) -> DataFrame:
     x = Extracts(spark, data_dir)
     judged = M.restrict_delete_products(x.products, x.order_items).checkpoint()
     gone = judged.where("deleted").select("product_id")
-    store = TableStore(spark)
+    store = TableStore(spark, data_dir)
     store.publish(x.products.join(gone, "product_id", "left_anti"), "products")
     store.publish(x.product_attributes.join(gone, "product_id", "left_anti"), "product_attributes")
     store.publish(x.reviews.join(gone, "product_id", "left_anti"), "reviews")
@@ -60,7 +60,7 @@ def purge_customers(spark: SparkSession, data_dir: str,
     x = Extracts(spark, data_dir)
     who = x.customers.where(F.col("email").isin(list(emails))).select("customer_id")
     orders = x.shop_orders.join(who, "customer_id", "left_semi").select("order_id")
-    store = TableStore(spark)
+    store = TableStore(spark, data_dir)
     plan = [
         ("order_items", x.order_items, x.order_items.join(orders, "order_id", "left_anti")),
         ("reviews", x.reviews, x.reviews.join(who, "customer_id", "left_anti")),
@@ -81,7 +81,7 @@ def purge_customers(spark: SparkSession, data_dir: str,
 def archive_delivered(spark: SparkSession, data_dir: str) -> DataFrame:
     x = Extracts(spark, data_dir)
     archived, live = M.archive_delivered(x.shop_orders)
-    store = TableStore(spark)
+    store = TableStore(spark, data_dir)
     written = store.publish(archived, "shop_orders_archive")
     store.publish(live, "shop_orders")
     return written.select("order_id", "customer_id", "ordered_at", "total", "status")
@@ -90,7 +90,7 @@ def archive_delivered(spark: SparkSession, data_dir: str) -> DataFrame:
 def recompute_order_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     x = Extracts(spark, data_dir)
     judged = M.recompute_order_totals(x.shop_orders, x.order_items).checkpoint()
-    TableStore(spark).publish(
+    TableStore(spark, data_dir).publish(
         judged.select("order_id", "customer_id", "address_id", "ordered_at",
                       F.col("new_total").alias("total"), "status"), "shop_orders")
     return judged.select("order_id", "old_total", "new_total", "changed")
@@ -100,7 +100,7 @@ def dedupe_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append lines whose item_id is not yet in the keyed line table; rerunning or
     restarting appends nothing twice. Returns the table read back."""
     x = Extracts(spark, data_dir)
-    store = TableStore(spark)
+    store = TableStore(spark, data_dir)
     schema = SCHEMAS["order_items"]
     existing = store.read_appended("order_lines", schema)
     new = M.new_rows_by_key(x.order_items, existing, "item_id")

@@ -19,7 +19,7 @@ def clustered_product_layout(spark: SparkSession, data_dir: str) -> DataFrame:
     ordered_at, each file sorted; Parquet min/max statistics then let price,
     category-then-price and date filters skip files and row groups."""
     x = Extracts(spark, data_dir)
-    store = TableStore(spark)
+    store = TableStore(spark, data_dir)
     products = store.publish(x.products.repartitionByRange("category_id", "price"),
                              "products_clustered", sort_within=["category_id", "price"])
     store.publish(x.shop_orders.repartitionByRange("ordered_at"), "orders_clustered",
@@ -32,7 +32,7 @@ def hot_subset_layout(spark: SparkSession, data_dir: str) -> DataFrame:
     (directory partitions), and return the sellable products read back: the
     partition filter reads no file of the other flag value."""
     x = Extracts(spark, data_dir)
-    store = TableStore(spark)
+    store = TableStore(spark, data_dir)
     sellable = F.coalesce((F.col("active") == F.lit(True)) & (F.col("stock") > 0), F.lit(False))
     store.publish(x.products.withColumn("sellable", sellable), "products_by_sellable",
                   partition_by=["sellable"])

@@ -95,13 +95,13 @@ def extract_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rekey_wide_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     steps = MigrationSteps(spark, data_dir)
-    TableStore(spark).publish(steps.rejected_orders, "rejected_orders")
+    TableStore(spark, data_dir).publish(steps.rejected_orders, "rejected_orders")
     return steps.orders
 
 
 def unpivot_order_slots(spark: SparkSession, data_dir: str) -> DataFrame:
     steps = MigrationSteps(spark, data_dir)
-    TableStore(spark).publish(steps.rejected_slots, "rejected_slots")
+    TableStore(spark, data_dir).publish(steps.rejected_slots, "rejected_slots")
     return steps.lines
 
 
@@ -125,7 +125,7 @@ def migrate_wide_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     if (rec["source_orders"] != rec["migrated_orders"] + rejected_orders_n
             or rec["source_slots"] != rec["migrated_lines"] + rec["rejected_slots"] + slots_of_rejected):
         raise ReconciliationError(f"migration does not reconcile: {rec.asDict()}")
-    store = TableStore(spark)
+    store = TableStore(spark, data_dir)
     tables = {"categories": steps.categories, "products": steps.products,
               "customers": steps.customers, "addresses": steps.addresses,
               "orders": steps.orders, "order_items": steps.lines,
@@ -147,7 +147,7 @@ def atomic_order_intake(spark: SparkSession, data_dir: str) -> DataFrame:
     x = Extracts(spark, data_dir)
     judged = MG.atomic_order_intake(x.wide_orders, x.flat_products).checkpoint()
     ok = judged.where("accepted")
-    store = TableStore(spark)
+    store = TableStore(spark, data_dir)
     store.publish(ok.select("customer_email", "customer_name", "customer_phone").distinct(),
                   "intake/customers")
     store.publish(ok.select("customer_email", "customer_address", "customer_city",
@@ -171,7 +171,7 @@ def partial_batch_load(spark: SparkSession, data_dir: str) -> DataFrame:
     judged = rows.alias("r").join(chunks.alias("c"),
                                   F.col("r.chunk_date").eqNullSafe(F.col("c.chunk_date")))
     cols = [f"r.{c}" for c in x.flat_products.columns]
-    store = TableStore(spark)
+    store = TableStore(spark, data_dir)
     store.append(judged.where("c.accepted").select(*cols), "loaded_products")
     store.publish(judged.where(~F.col("c.accepted")).select(*cols, "r.row_ok"),
                   "failed_product_chunks")

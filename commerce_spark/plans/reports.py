@@ -209,7 +209,7 @@ def refresh_best_sellers(spark: SparkSession, data_dir: str,
     x = Extracts(spark, data_dir)
     fresh = (S.recent_best_sellers(x.order_items, x.shop_orders, x.products, as_of=as_of)
              .withColumn("refreshed_as_of", F.to_timestamp_ntz(F.lit(as_of))))
-    return TableStore(spark).publish(fresh, "best_sellers")
+    return TableStore(spark, data_dir).publish(fresh, "best_sellers")
 
 
 def table_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -240,6 +240,6 @@ def protect_cancelled(spark: SparkSession, data_dir: str) -> DataFrame:
 def deactivate_sold_out(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the products table with sold-out products marked inactive."""
     updated = P.deactivate_sold_out(Extracts(spark, data_dir).products)
-    written = TableStore(spark).publish(updated.drop("changed"), "products")
+    written = TableStore(spark, data_dir).publish(updated.drop("changed"), "products")
     changed = updated.select("product_id", "changed")
     return written.join(changed, "product_id").select("product_id", "stock", "active", "changed")

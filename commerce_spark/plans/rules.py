@@ -20,7 +20,7 @@ def ingest_request_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     a rerun or restart appends no request twice."""
     x = Extracts(spark, data_dir)
     judged = RU.ingest_request_feed(x.shop_requests).checkpoint()
-    store = TableStore(spark)
+    store = TableStore(spark, data_dir)
     schema = SCHEMAS["shop_requests"]
     for name, part in (("requests", judged.where("valid")),
                        ("request_quarantine", judged.where(~F.col("valid")))):
@@ -36,7 +36,7 @@ def apply_status_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     x = Extracts(spark, data_dir)
     decisions, orders = RU.apply_status_changes(x.shop_orders, x.shop_requests)
     decisions = decisions.checkpoint()
-    store = TableStore(spark)
+    store = TableStore(spark, data_dir)
     store.publish(orders, "shop_orders")
     store.publish(_rejects(decisions), "rejected_status_requests")
     return decisions
@@ -46,7 +46,7 @@ def add_order_items(spark: SparkSession, data_dir: str) -> DataFrame:
     x = Extracts(spark, data_dir)
     out = RU.add_order_items(x.shop_orders, x.products, x.order_items, x.shop_requests)
     decisions = out["decisions"].checkpoint()
-    store = TableStore(spark)
+    store = TableStore(spark, data_dir)
     store.append(out["lines"], "added_order_items")
     store.publish(out["products"], "products")
     store.publish(out["orders"], "shop_orders")
@@ -58,7 +58,7 @@ def cancel_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     x = Extracts(spark, data_dir)
     out = RU.cancel_orders(x.shop_orders, x.order_items, x.products, x.shop_requests)
     decisions = out["decisions"].checkpoint()
-    store = TableStore(spark)
+    store = TableStore(spark, data_dir)
     store.publish(out["orders"], "shop_orders")
     store.publish(out["products"], "products")
     store.publish(_rejects(decisions), "rejected_cancel_requests")
@@ -69,7 +69,7 @@ def remove_order_items(spark: SparkSession, data_dir: str) -> DataFrame:
     x = Extracts(spark, data_dir)
     out = RU.remove_order_items(x.order_items, x.shop_orders, x.products, x.shop_requests)
     decisions = out["decisions"].checkpoint()
-    store = TableStore(spark)
+    store = TableStore(spark, data_dir)
     store.publish(out["lines"], "order_items")
     store.publish(out["products"], "products")
     store.publish(out["orders"], "shop_orders")
@@ -81,7 +81,7 @@ def price_drop_guard(spark: SparkSession, data_dir: str) -> DataFrame:
     x = Extracts(spark, data_dir)
     decisions, products = RU.price_drop_guard(x.products, x.shop_requests)
     decisions = decisions.checkpoint()
-    store = TableStore(spark)
+    store = TableStore(spark, data_dir)
     store.publish(products, "products")
     store.publish(_rejects(decisions), "rejected_price_requests")
     return decisions
@@ -90,7 +90,7 @@ def price_drop_guard(spark: SparkSession, data_dir: str) -> DataFrame:
 def transfer_stock(spark: SparkSession, data_dir: str) -> DataFrame:
     x = Extracts(spark, data_dir)
     decisions, products = RU.transfer_stock(x.products, x.shop_requests)
-    store = TableStore(spark)
+    store = TableStore(spark, data_dir)
     store.publish(products, "products")
     store.publish(_rejects(decisions), "rejected_transfers")
     return decisions
@@ -101,7 +101,7 @@ def audit_order_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     x = Extracts(spark, data_dir)
     log, orders = RU.audit_order_changes(x.shop_orders, x.shop_requests)
     log = log.checkpoint()
-    store = TableStore(spark)
+    store = TableStore(spark, data_dir)
     existing = store.read_appended("order_audit", log.schema)
     store.append(log.join(existing.select("request_id"), "request_id", "left_anti"), "order_audit")
     store.publish(orders, "shop_orders")
@@ -155,7 +155,7 @@ def apply_request_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     all_decisions = decisions[0]
     for d in decisions[1:]:
         all_decisions = all_decisions.unionByName(d)
-    store = TableStore(spark)
+    store = TableStore(spark, data_dir)
     store.publish(orders, "feed/shop_orders")
     store.publish(lines, "feed/order_items")
     store.publish(products, "feed/products")

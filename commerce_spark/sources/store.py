@@ -12,6 +12,7 @@ Nothing is ever deleted here: old versions stay until an operator removes them.
 
 from __future__ import annotations
 
+import hashlib
 import time
 import uuid
 
@@ -49,9 +50,13 @@ def _stamp() -> str:
 class TableStore:
     """Versioned Parquet tables under one folder (by default the checkpoint folder)."""
 
-    def __init__(self, spark: SparkSession, root: str | None = None):
+    def __init__(self, spark: SparkSession, scope: str = "", root: str | None = None):
+        """``scope`` names the data set the tables derive from (for jobs, the extracts
+        folder), so jobs over different extracts never share tables."""
         self.spark = spark
-        self.root = (root or f"{storage_root(spark)}/commerce_tables").rstrip("/")
+        base = (root or f"{storage_root(spark)}/commerce_tables").rstrip("/")
+        tag = hashlib.sha1(scope.encode()).hexdigest()[:12] if scope else "default"
+        self.root = f"{base}/{tag}"
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"

@@ -42,7 +42,7 @@ def _stream_name(job: str, feed_path: str) -> str:
 def _run(spark: SparkSession, job: str, feed_path: str, handle, files_per_batch=None) -> TableStore:
     """Process everything available in the feed, then stop; progress is kept in the
     stream's checkpoint so the next run resumes after the last committed batch."""
-    store = TableStore(spark)
+    store = TableStore(spark, feed_path)
     name = _stream_name(job, feed_path)
     query = (read_feed(spark, feed_path, files_per_batch).writeStream
              .option("checkpointLocation", store.path(f"{name}/checkpoint"))
