@@ -63,11 +63,15 @@ def _render(value: Column) -> Column:
 
 
 def spec_summary_expr(doc: Column, category: Column) -> Column:
-    """One short specs line, templated for laptops, monitors, GPUs and storage."""
-    def f(name: str) -> Column:
-        return _render(as_written(doc, f"$.specs.{name}"))
+    """One short specs line, templated for laptops, monitors, GPUs and storage.
 
+    The specs object is parsed once into a map of values as written; every
+    template field is a map lookup rather than another parse of the document."""
     specs = spec_map(doc)
+
+    def f(name: str) -> Column:
+        return _render(F.try_element_at(specs, F.lit(name)))
+
     first3 = F.slice(F.array_sort(F.map_entries(specs)), 1, 3)
     generic = F.array_join(F.transform(first3, lambda e: F.concat(
         e["key"], F.lit(": "), _render(e["value"]))), ", ")

@@ -33,13 +33,17 @@ def build_trigram_index(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def search_by_term_index(spark: SparkSession, data_dir: str, term: str = "laptop") -> DataFrame:
-    """Whole-word search served by the stored posting table."""
+    """Whole-word search served by the stored posting table (built first if absent)."""
     store = TableStore(spark, data_dir)
-    return SE.search_terms(store.read("term_index"), Extracts(spark, data_dir).products, term)
+    postings = store.read("term_index") if store.exists("term_index") \
+        else build_term_index(spark, data_dir)
+    return SE.search_terms(postings, Extracts(spark, data_dir).products, term)
 
 
 def search_by_trigram_index(spark: SparkSession, data_dir: str, term: str = "laptop") -> DataFrame:
-    """Substring search served by the stored trigram table plus a recheck."""
+    """Substring search served by the stored trigram table plus a recheck (the table
+    is built first if absent)."""
     store = TableStore(spark, data_dir)
-    return SE.search_substring_indexed(store.read("trigram_index"),
-                                       Extracts(spark, data_dir).products, term)
+    postings = store.read("trigram_index") if store.exists("trigram_index") \
+        else build_trigram_index(spark, data_dir)
+    return SE.search_substring_indexed(postings, Extracts(spark, data_dir).products, term)
