@@ -198,10 +198,9 @@ def doc_categories_over(catalog_docs: DataFrame, min_count: float | None = None)
               .groupBy("category").agg(F.count(F.lit(1)).alias("total")))
     if min_count is not None:
         return counts.where(F.col("total") >= F.lit(min_count))
-    overall = counts.agg(F.sum("total").alias("_all"), F.count(F.lit(1)).alias("_groups"))
-    return (counts.crossJoin(F.broadcast(overall))
-            .where(F.col("total") * F.col("_groups") >= F.col("_all"))
-            .select("category", "total"))
+    everything = counts.select(F.sum("total")).scalar()
+    groups = counts.select(F.count(F.lit(1))).scalar()
+    return counts.where(F.col("total") * groups >= everything).select("category", "total")
 
 
 def is_keyboard(v: Column) -> Column:

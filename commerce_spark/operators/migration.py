@@ -124,15 +124,17 @@ def reconcile_migration(wide_orders: DataFrame, orders: DataFrame, lines: DataFr
                           F.coalesce(F.sum("total"), F.lit(0)).cast("decimal(20,2)")
                           .alias("source_revenue"),
                           F.coalesce(F.sum(filled), F.lit(0)).cast("bigint").alias("source_slots"))
-    mig = orders.agg(F.count(F.lit(1)).alias("migrated_orders"),
-                     F.coalesce(F.sum("total"), F.lit(0)).cast("decimal(20,2)")
-                     .alias("migrated_revenue"))
-    ln = lines.agg(F.count(F.lit(1)).alias("migrated_lines"))
-    rj = rejected_slots.agg(F.count(F.lit(1)).alias("rejected_slots"))
-    return (src.crossJoin(mig).crossJoin(ln).crossJoin(rj)
-            .select("source_orders", "source_revenue", "migrated_orders", "migrated_revenue",
-                    (F.col("source_orders") - F.col("migrated_orders")).alias("rejected_orders"),
-                    "source_slots", "migrated_lines", "rejected_slots"))
+    migrated_orders = orders.select(F.count(F.lit(1))).scalar()
+    migrated_revenue = orders.select(
+        F.coalesce(F.sum("total"), F.lit(0)).cast("decimal(20,2)")).scalar()
+    migrated_lines = lines.select(F.count(F.lit(1))).scalar()
+    rejected = rejected_slots.select(F.count(F.lit(1))).scalar()
+    return src.select("source_orders", "source_revenue",
+                      migrated_orders.alias("migrated_orders"),
+                      migrated_revenue.alias("migrated_revenue"),
+                      (F.col("source_orders") - migrated_orders).alias("rejected_orders"),
+                      "source_slots", migrated_lines.alias("migrated_lines"),
+                      rejected.alias("rejected_slots"))
 
 
 def atomic_order_intake(wide_orders: DataFrame, flat_products: DataFrame) -> DataFrame:

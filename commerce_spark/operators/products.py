@@ -32,10 +32,10 @@ def above_average_price(products: DataFrame) -> DataFrame:
     """Products priced strictly above the exact mean price of all products.
 
     ``price > sum/count`` is compared as ``price * count > sum`` so the mean is
-    never rounded; the one-row aggregate is joined as a broadcast scalar."""
-    stats = products.agg(F.sum("price").alias("_sum"), F.count("price").alias("_n"))
-    return (products.crossJoin(F.broadcast(stats))
-            .where(F.col("price") * F.col("_n") > F.col("_sum"))
+    never rounded; sum and count are scalar subqueries evaluated once."""
+    total = products.select(F.sum("price")).scalar()
+    count = products.select(F.count("price")).scalar()
+    return (products.where(F.col("price") * count > total)
             .select("product_id", "name", "price"))
 
 
@@ -139,6 +139,6 @@ def filtered_counts(products: DataFrame, wide_orders: DataFrame, term: str = "la
         F.count_if((F.col("category_id") == category_id) & (F.col("stock") > 0))
         .alias("category_in_stock"))
     cutoff = F.to_timestamp_ntz(F.lit(as_of)) - F.make_dt_interval(F.lit(days))
-    recent = wide_orders.agg(F.count_if(F.col("ordered_at") > cutoff).alias("recent_orders"))
-    return prod.crossJoin(recent).select("text_matches", "price_band", "recent_orders",
-                                         "category_in_stock")
+    recent = wide_orders.select(F.count_if(F.col("ordered_at") > cutoff)).scalar()
+    return prod.select("text_matches", "price_band", recent.alias("recent_orders"),
+                       "category_in_stock")

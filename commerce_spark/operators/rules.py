@@ -133,12 +133,12 @@ def add_order_items(shop_orders: DataFrame, products: DataFrame, order_items: Da
     decisions = r.select("request_id", "order_id", "product_id", "accepted", "reason",
                          F.when(F.col("accepted"), F.col("_price")).alias("unit_price"),
                          (F.col("_stock") - F.col("_cum")).cast("int").alias("stock_after"))
-    base_item = order_items.agg(F.coalesce(F.max("item_id"), F.lit(0)).alias("_base"))
+    base_item = order_items.select(F.coalesce(F.max("item_id"), F.lit(0))).scalar()
     added = dense_ids(r.where("accepted").select("request_id", "order_id", "product_id",
                                                  "quantity", F.col("_price").alias("unit_price")),
                       ["request_id"], "_n")
-    new_lines = (added.crossJoin(F.broadcast(base_item))
-                 .select((F.col("_base") + F.col("_n")).alias("item_id"), "order_id", "product_id",
+    new_lines = (added
+                 .select((base_item + F.col("_n")).alias("item_id"), "order_id", "product_id",
                          "quantity", "unit_price",
                          (F.col("quantity") * F.col("unit_price")).cast("decimal(10,2)")
                          .alias("subtotal")))

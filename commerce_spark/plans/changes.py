@@ -35,10 +35,10 @@ def cascade_delete_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _report(before: DataFrame, after: DataFrame, name: str) -> DataFrame:
-    b = before.agg(F.count(F.lit(1)).alias("_b"))
-    a = after.agg(F.count(F.lit(1)).alias("remaining"))
-    return b.crossJoin(a).select(F.lit(name).alias("table_name"),
-                                 (F.col("_b") - F.col("remaining")).alias("removed"), "remaining")
+    b = before.select(F.count(F.lit(1))).scalar()
+    a = after.select(F.count(F.lit(1))).scalar()
+    return before.sparkSession.range(1).select(F.lit(name).alias("table_name"),
+                                               (b - a).alias("removed"), a.alias("remaining"))
 
 
 def restrict_delete_products(spark: SparkSession, data_dir: str) -> DataFrame:
