@@ -52,9 +52,17 @@ def _strip_plural(w: Column) -> Column:
              .otherwise(w))
 
 
+def folded_text(text: Column) -> Column:
+    """Lower-cased text with precomposed accented letters mapped to their base letter.
+    Both steps map letters to letters, so word boundaries are unchanged."""
+    return F.translate(F.lower(text), _ACCENTED, _BASES)
+
+
 def normalized_words(text: Column) -> Column:
-    """Array of normalized words of a text (duplicates kept)."""
-    return F.transform(F.regexp_extract_all(text, F.lit(WORD_PATTERN), 0), normalize_word)
+    """Array of normalized words of a text (duplicates kept). The text is folded
+    once as a whole; each extracted word then only needs its plural stripped."""
+    return F.transform(F.regexp_extract_all(folded_text(text), F.lit(WORD_PATTERN), 0),
+                       _strip_plural)
 
 
 def trigrams(text: Column) -> Column:

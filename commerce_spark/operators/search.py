@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.text import normalize_word, normalized_words, trigrams
+from ..functions.text import folded_text, normalize_word, normalized_words, trigrams
 
 
 def substring_search(products: DataFrame, term: str = "laptop",
@@ -26,9 +26,14 @@ def _document_text():
 
 
 def fulltext_search(products: DataFrame, term: str = "laptop") -> DataFrame:
-    """Whole-word match of the normalized term in name + ' ' + description."""
+    """Whole-word match of the normalized term in name + ' ' + description.
+
+    A matching word starts with the normalized term, so the folded text must
+    contain it; that cheap check runs first and skips the word split for most rows."""
+    target = normalize_word(F.lit(term))
+    maybe = folded_text(_document_text()).contains(target)
     words = normalized_words(_document_text())
-    hit = F.coalesce(F.array_contains(words, normalize_word(F.lit(term))), F.lit(False))
+    hit = F.coalesce(maybe & F.array_contains(words, target), F.lit(False))
     return (products.where(F.col("description").isNotNull() & hit)
             .select("product_id", "name", "price"))
 

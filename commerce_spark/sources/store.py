@@ -88,12 +88,28 @@ class TableStore:
         return f"{self.path(name)}/{versions[-1]}"
 
     # append tables ---------------------------------------------------------------
-    def append(self, df: DataFrame, name: str) -> None:
-        df.write.mode("errorifexists").parquet(f"{self.path(name)}/batch={_stamp()}")
+    def append(self, df: DataFrame, name: str, batch_id: int | None = None) -> None:
+        """Append ``df`` as one batch. With ``batch_id`` (a stream's micro-batch id) the
+        append is idempotent: a batch already committed under that id is not written
+        again, so a replayed micro-batch adds nothing."""
+        if batch_id is None:
+            df.write.mode("errorifexists").parquet(f"{self.path(name)}/batch={_stamp()}")
+            return
+        prefix = f"batch=e{batch_id:020d}-"
+        if _committed_children(self.spark, self.path(name), prefix):
+            return
+        df.write.mode("errorifexists").parquet(f"{self.path(name)}/{prefix}{_stamp()}")
 
     def read_appended(self, name: str, schema) -> DataFrame:
         batches = _committed_children(self.spark, self.path(name), "batch=")
-        if not batches:
+        # a micro-batch id committed twice (two racing attempts) counts once
+        seen, kept = set(), []
+        for b in batches:
+            key = b.split("-", 1)[0] if b.startswith("batch=e") else b
+            if key not in seen:
+                seen.add(key)
+                kept.append(b)
+        if not kept:
             return self.spark.createDataFrame([], schema)
-        paths = [f"{self.path(name)}/{b}" for b in batches]
+        paths = [f"{self.path(name)}/{b}" for b in kept]
         return self.spark.read.schema(schema).parquet(*paths)

@@ -1,10 +1,13 @@
 """Structured Streaming jobs over the request feed.
 
 The feed is a folder (or glob) of Parquet files read with the declared schema.
-Every job uses ``foreachBatch`` and makes each batch idempotent, so a batch that
-is replayed after a stop or an executor loss changes nothing twice:
+Redelivered requests are dropped by Spark's stateful ``dropDuplicates`` on
+request_id: the state store remembers every id (copies may arrive much later, so
+no watermark may expire them) and is checkpointed with the stream. Every job
+then uses ``foreachBatch`` and makes each micro-batch idempotent, so a batch
+replayed after a stop or an executor loss changes nothing twice:
 
-* requests already received are dropped by an anti join on request_id;
+* appends are keyed by the micro-batch id and skipped when already committed;
 * derived tables are recomputed for the keys a batch touches and published as
   new generations tagged with the batch id, and readers take the latest one.
 
@@ -44,22 +47,22 @@ def _run(spark: SparkSession, job: str, feed_path: str, handle, files_per_batch=
     stream's checkpoint so the next run resumes after the last committed batch."""
     store = TableStore(spark, feed_path)
     name = _stream_name(job, feed_path)
-    query = (read_feed(spark, feed_path, files_per_batch).writeStream
+    query = (read_feed(spark, feed_path, files_per_batch).dropDuplicates(["request_id"])
+             .writeStream
              .option("checkpointLocation", store.path(f"{name}/checkpoint"))
-             .foreachBatch(lambda batch, epoch: handle(store, name, batch.dropDuplicates(["request_id"]), epoch))
+             .foreachBatch(lambda batch, epoch: handle(store, name, batch, epoch))
              .trigger(availableNow=True)
              .start())
     query.awaitTermination()
     return store
 
 
-def _new_requests(store: TableStore, name: str, batch: DataFrame) -> tuple[DataFrame, DataFrame]:
-    received = store.read_appended(f"{name}/{RECEIVED}", SCHEMAS["shop_requests"])
-    return batch.join(received.select("request_id"), "request_id", "left_anti"), received
+def _received(store: TableStore, name: str) -> DataFrame:
+    return store.read_appended(f"{name}/{RECEIVED}", SCHEMAS["shop_requests"])
 
 
-def _receive(store: TableStore, name: str, new: DataFrame) -> None:
-    store.append(new.select(*SCHEMAS["shop_requests"].names), f"{name}/{RECEIVED}")
+def _receive(store: TableStore, name: str, new: DataFrame, epoch: int) -> None:
+    store.append(new.select(*SCHEMAS["shop_requests"].names), f"{name}/{RECEIVED}", epoch)
 
 
 # request ingest -----------------------------------------------------------------
@@ -67,12 +70,9 @@ def stream_request_ingest(spark: SparkSession, feed_path: str, files_per_batch=N
     """Append valid requests to the request table and invalid ones to quarantine as
     files arrive; returns both read back, one row per distinct request_id."""
     def handle(store, name, batch, epoch):
-        judged = RU.ingest_request_feed(batch)
-        for table, part in (("requests", judged.where("valid")),
-                            ("quarantine", judged.where(~F.col("valid")))):
-            existing = store.read_appended(f"{name}/{table}", judged.schema)
-            store.append(part.join(existing.select("request_id"), "request_id", "left_anti"),
-                         f"{name}/{table}")
+        judged = RU.ingest_request_feed(batch).checkpoint()
+        store.append(judged.where("valid"), f"{name}/requests", epoch)
+        store.append(judged.where(~F.col("valid")), f"{name}/quarantine", epoch)
 
     store = _run(spark, "request_ingest", feed_path, handle, files_per_batch)
     name = _stream_name("request_ingest", feed_path)
@@ -89,8 +89,8 @@ def stream_audit_log(spark: SparkSession, feed_path: str, shop_orders: DataFrame
     it touches from every update received so far and appends it as that order's
     newest generation (an empty generation is marked by a row without request_id)."""
     def handle(store, name, batch, epoch):
-        new, received = _new_requests(store, name, batch)
-        new = new.where(F.col("kind") == "order_update").checkpoint()
+        received = _received(store, name)
+        new = batch.where(F.col("kind") == "order_update").checkpoint()
         touched = new.select("order_id").distinct()
         updates = (received.where(F.col("kind") == "order_update").unionByName(new)
                    .join(touched, "order_id", "left_semi"))
@@ -99,8 +99,8 @@ def stream_audit_log(spark: SparkSession, feed_path: str, shop_orders: DataFrame
                                               for f in log.schema.fields if f.name != "order_id"])
         generation = (log.unionByName(marker.select(*log.columns))
                       .withColumn("_gen", F.lit(epoch).cast("bigint")))
-        store.append(generation, f"{name}/audit_generations")
-        _receive(store, name, new)
+        store.append(generation, f"{name}/audit_generations", epoch)
+        _receive(store, name, new, epoch)
 
     store = _run(spark, "audit_log", feed_path, handle, files_per_batch)
     name = _stream_name("audit_log", feed_path)
@@ -129,8 +129,8 @@ def stream_stock_levels(spark: SparkSession, feed_path: str, products: DataFrame
         current = (store.read(levels_name) if store.exists(levels_name)
                    else spark.createDataFrame([], level_schema))
         done = current.agg(F.max("_epoch")).collect()[0][0]
-        new, received = _new_requests(store, name, batch)
-        new = new.checkpoint()
+        received = _received(store, name)
+        new = batch.checkpoint()
         if done is None or done < epoch:
             adds = (new.where((F.col("kind") == "add_item") & (F.col("quantity") >= 1))
                     .join(products.select("product_id"), "product_id", "left_semi")
@@ -151,7 +151,7 @@ def stream_stock_levels(spark: SparkSession, feed_path: str, products: DataFrame
                               .alias("level"),
                               F.lit(epoch).cast("bigint").alias("_epoch")))
             store.publish(merged, levels_name)
-        _receive(store, name, new)
+        _receive(store, name, new.where(F.col("kind") == "remove_item"), epoch)
 
     store = _run(spark, "stock_levels", feed_path, handle, files_per_batch)
     name = _stream_name("stock_levels", feed_path)
