@@ -124,3 +124,37 @@ def test_unwind_and_eav(spark, small_dir):
     assert set(eav) == set(exp)
     same = sum(eav[k] == exp[k] for k in exp)
     assert same == len(exp), [(k, eav[k], exp[k]) for k in exp if eav[k] != exp[k]][:5]
+
+
+def _summary(doc):
+    if not isinstance(doc, dict):
+        return None
+    specs = doc.get("specs")
+    specs_d = specs if isinstance(specs, dict) else {}
+    cat = doc.get("category") if isinstance(doc.get("category"), str) else None
+
+    def f(k):
+        v = specs_d.get(k)
+        return "None" if v is None else (v if isinstance(v, str) else _render(v))
+    if cat == "Laptops":
+        return f'{f("ram_gb")}GB RAM · {f("cpu")} · {f("screen_inch")}"'
+    if cat == "Monitors":
+        return f'{f("resolution")} · {f("panel_type")} · {f("refresh_hz")}Hz'
+    if cat == "Components" and "vram_gb" in specs_d:
+        return f'{f("vram_gb")}GB VRAM · {f("tdp_watts")}W · {f("connector")}'
+    if cat == "Storage":
+        return f'{f("capacity_gb")}GB {f("tipo")} · {f("interface")}'
+    if specs_d:
+        keys = sorted(specs_d, key=lambda k: k.encode("utf-8"))[:3]
+        return ", ".join(f"{k}: {f(k)}" for k in keys)
+    return None
+
+
+@pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
+def test_spec_summary(spark, request, which):
+    d = request.getfixturevalue(which)
+    docs = _docs(d)
+    got = {r.product_id: r.summary for r in D.spec_summary(Extracts(spark, d).catalog_docs).collect()}
+    exp = {pid: _summary(doc) for pid, doc in docs.items()}
+    bad = [(k, got.get(k), exp[k]) for k in exp if got.get(k) != exp[k]]
+    assert not bad, bad[:5]
