@@ -257,8 +257,8 @@ def email_lookup(customers: DataFrame, email: str = "VENTAS@orvalle.example") ->
 
 def days_since_registration(customers: DataFrame, as_of: str = "2027-01-01 00:00:00") -> DataFrame:
     """Complete 24-hour periods from registered_at to as_of, truncated toward zero."""
-    micros = (F.unix_micros(F.to_timestamp_ltz(F.lit(as_of))) -
-              F.unix_micros(F.col("registered_at").cast("timestamp")))
+    micros = F.timestamp_diff("MICROSECOND", F.col("registered_at"),
+                              F.to_timestamp_ntz(F.lit(as_of)))
     days = F.when(micros >= 0, F.floor(micros / F.lit(86_400_000_000))) \
         .otherwise(-F.floor(-micros / F.lit(86_400_000_000)))
     return customers.select("customer_id", days.cast("int").alias("days"))
