@@ -9,8 +9,9 @@ aggregates, joins and bounded windows:
   the stored status or an earlier valid request is 'cancelled';
 * stock consumption (line additions, transfers): greedy acceptance rounds;
 * order updates and line removals: running "last value" and running sums;
-* price changes: each decision moves the reference price, so this one is a
-  sorted streaming fold with constant state per product.
+* price changes: each accepted price moves the threshold for the next; blocks
+  of requests are summarized as step functions of the entering price, composed
+  per product, then replayed in parallel.
 """
 
 from __future__ import annotations
@@ -236,46 +237,112 @@ def remove_order_items(order_items: DataFrame, shop_orders: DataFrame, products:
             "orders": new_orders}
 
 
-def price_drop_guard(products: DataFrame, shop_requests: DataFrame) -> tuple[DataFrame, DataFrame]:
+def price_drop_guard(products: DataFrame, shop_requests: DataFrame,
+                     block_bits: int | None = None) -> tuple[DataFrame, DataFrame]:
     """Price changes in feed order, refusing prices below half the current price.
 
-    Returns (decisions, products with final prices)."""
-    # Defined here so it travels to the Python workers with the job.
-    def _fold_prices(batches):
-        """Streaming fold over requests sorted by (product_id, request_id): accept a new
-        price unless it is below half the current one; carry only the current price."""
+    Returns (decisions, products with final prices).
+
+    Each accepted price becomes the reference for the next, so the decisions form a
+    chain. It is evaluated in parallel in three steps, none of which holds more than
+    one block (2**block_bits consecutive request ids, by default the block size of
+    ``sequence``) of one product's requests:
+
+    1. per (product, block): the block's effect as a step function of the entering
+       price. A block is entered with price c; its first accepted request is the first
+       valid one with 2 x new >= c, and from there the rest of the block is fixed. So
+       the effect is given by the prefix records of 2 x new (thresholds) and the final
+       price reached from each record;
+    2. per product: compose the block summaries in order to get each block's
+       entering price (a binary search per block);
+    3. per (product, block): replay the block from its entering price.
+    """
+    from . import sequence
+    block_bits = (sequence.BLOCK_BITS - 2) if block_bits is None else block_bits
+    summary_schema = "product_id bigint, _blk bigint, thresholds array<bigint>, finals array<bigint>"
+    entry_schema = "product_id bigint, _blk bigint, _enter bigint"
+    decision_schema = "request_id bigint, accepted boolean, reason string, _after_c bigint"
+
+    def summarize(pdf):
+        import bisect
+
+        import pandas as pd
+        pdf = pdf.sort_values("request_id")
+        new = pdf["_new_c"]
+        values = [int(v) for v in new[new.notna() & (new > 0)]]
+        finals = [0] * len(values)
+        stack, neg = [], []  # strict records of the suffix, nearest on top
+        for j in range(len(values) - 1, -1, -1):
+            # first later value v with 2 v >= values[j]: the nearest stacked record that large
+            k = bisect.bisect_right(neg, -values[j] / 2) - 1
+            finals[j] = finals[stack[k]] if k >= 0 else values[j]
+            while stack and values[stack[-1]] <= values[j]:
+                stack.pop()
+                neg.pop()
+            stack.append(j)
+            neg.append(-values[j])
+        thresholds, reached, best = [], [], None
+        for j, v in enumerate(values):
+            if best is None or 2 * v > best:
+                best = 2 * v
+                thresholds.append(2 * v)
+                reached.append(finals[j])
+        return pd.DataFrame({"product_id": [int(pdf["product_id"].iloc[0])],
+                             "_blk": [int(pdf["_blk"].iloc[0])],
+                             "thresholds": [thresholds], "finals": [reached]})
+
+    def compose(pdf):
+        import bisect
+
+        import pandas as pd
+        pdf = pdf.sort_values("_blk")
+        c = int(pdf["_stored_c"].iloc[0])
+        enters = []
+        for thresholds, finals in zip(pdf["thresholds"], pdf["finals"]):
+            enters.append(c)
+            k = bisect.bisect_left(list(thresholds), c)
+            if k < len(thresholds):
+                c = int(finals[k])
+        return pd.DataFrame({"product_id": pdf["product_id"].astype("int64"),
+                             "_blk": pdf["_blk"].astype("int64"), "_enter": enters})
+
+    def replay(pdf):
         import pandas as pd
-        pid, current = None, None
-        for pdf in batches:
-            accepted, reasons, after = [], [], []
-            for p, stored, new in zip(pdf["product_id"], pdf["_stored_c"], pdf["_new_c"]):
-                if p != pid:
-                    pid, current = p, stored
-                if pd.isna(new) or new <= 0:
-                    accepted.append(False)
-                    reasons.append("bad_price")
-                elif 2 * new < current:
-                    accepted.append(False)
-                    reasons.append("price_drop_too_large")
-                else:
-                    accepted.append(True)
-                    reasons.append(None)
-                    current = new
-                after.append(current)
-            yield pd.DataFrame({"request_id": pdf["request_id"], "accepted": accepted,
-                                "reason": reasons, "_after_c": after})
+        pdf = pdf.sort_values("request_id")
+        current = int(pdf["_enter"].iloc[0])
+        accepted, reasons, after = [], [], []
+        for new in pdf["_new_c"]:
+            if pd.isna(new) or new <= 0:
+                accepted.append(False)
+                reasons.append("bad_price")
+            elif 2 * new < current:
+                accepted.append(False)
+                reasons.append("price_drop_too_large")
+            else:
+                accepted.append(True)
+                reasons.append(None)
+                current = int(new)
+            after.append(current)
+        return pd.DataFrame({"request_id": pdf["request_id"].astype("int64"),
+                             "accepted": accepted, "reason": reasons, "_after_c": after})
 
     reqs = distinct_requests(shop_requests, "price").select("request_id", "product_id",
                                                             "new_price")
     prods = products.select("product_id", (F.col("price") * 100).cast("bigint").alias("_stored_c"))
-    known = reqs.join(prods, "product_id")
-    folded = (known.select("product_id", "request_id", "_stored_c",
-                           (F.col("new_price") * 100).cast("bigint").alias("_new_c"))
-              .repartition("product_id")
-              .sortWithinPartitions("product_id", "request_id")
-              .mapInPandas(_fold_prices, "request_id bigint, accepted boolean, reason string, "
-                                         "_after_c bigint"))
-    decided = known.select("request_id", "product_id").join(folded, "request_id").checkpoint()
+    known = (reqs.join(prods, "product_id")
+             .select("product_id", "request_id", "_stored_c",
+                     (F.col("new_price") * 100).cast("bigint").alias("_new_c"),
+                     F.shiftright(F.col("request_id"), block_bits).alias("_blk"))
+             .checkpoint())
+    summaries = (known.select("product_id", "_blk", "request_id", "_new_c")
+                 .groupBy("product_id", "_blk").applyInPandas(summarize, summary_schema))
+    entries = (summaries.join(prods, "product_id")
+               .groupBy("product_id").applyInPandas(compose, entry_schema))
+    decided = (known.join(entries, ["product_id", "_blk"])
+               .select("product_id", "_blk", "request_id", "_new_c", "_enter")
+               .groupBy("product_id", "_blk").applyInPandas(replay, decision_schema)
+               .join(known.select("request_id", "product_id"), "request_id")
+               .checkpoint())
     unknown = (reqs.join(prods, "product_id", "left_anti")
                .select("request_id", "product_id", F.lit(False).alias("accepted"),
                        F.lit("unknown_product").alias("reason"),

@@ -16,12 +16,12 @@ from pyspark.sql import functions as F
 BLOCK_BITS = 16  # 65,536 consecutive ordering values per block
 
 
-def _blocked(df: DataFrame, order: str, bits: int) -> DataFrame:
-    return df.withColumn("_blk", F.shiftright(F.col(order), bits))
+def _blocked(df: DataFrame, order: str, bits: int | None) -> DataFrame:
+    return df.withColumn("_blk", F.shiftright(F.col(order), BLOCK_BITS if bits is None else bits))
 
 
 def prefix_sum(df: DataFrame, key: str, order: str, value: str, out: str,
-               inclusive: bool = True, bits: int = BLOCK_BITS) -> DataFrame:
+               inclusive: bool = True, bits: int | None = None) -> DataFrame:
     """Add ``out``: the sum of ``value`` over rows of the same ``key`` up to this row
     in ``order`` (``order`` is a unique, non-negative long per key)."""
     d = _blocked(df, order, bits)
@@ -37,7 +37,7 @@ def prefix_sum(df: DataFrame, key: str, order: str, value: str, out: str,
 
 
 def running_last(df: DataFrame, key: str, order: str, value: str, out: str,
-                 inclusive: bool = False, bits: int = BLOCK_BITS) -> DataFrame:
+                 inclusive: bool = False, bits: int | None = None) -> DataFrame:
     """Add ``out``: the last non-null ``value`` of the same ``key`` before this row
     (or up to and including it when ``inclusive``), in ``order``; null if none."""
     d = _blocked(df, order, bits)

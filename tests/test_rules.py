@@ -16,8 +16,12 @@ def _frames(data_dir):
                  for n in ("shop_orders", "products", "shop_requests"))
 
 
-@pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
-def test_rules_equal_sequential_replay(spark, request, which):
+@pytest.mark.parametrize("which,block_bits", [("small_dir", 16), ("odd_dir", 16),
+                                              ("small_dir", 2), ("odd_dir", 3)])
+def test_rules_equal_sequential_replay(spark, request, monkeypatch, which, block_bits):
+    """Also with tiny blocks, so running values and price chains cross many blocks."""
+    from commerce_spark.operators import sequence
+    monkeypatch.setattr(sequence, "BLOCK_BITS", block_bits)
     d = request.getfixturevalue(which)
     x = Extracts(spark, d)
     orders, products, reqs = _frames(d)
