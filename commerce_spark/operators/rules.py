@@ -258,7 +258,7 @@ def price_drop_guard(products: DataFrame, shop_requests: DataFrame,
     3. per (product, block): replay the block from its entering price.
     """
     from . import sequence
-    block_bits = (sequence.BLOCK_BITS - 2) if block_bits is None else block_bits
+    block_bits = max(sequence.BLOCK_BITS - 2, 0) if block_bits is None else block_bits
     summary_schema = "product_id bigint, _blk bigint, thresholds array<bigint>, finals array<bigint>"
     entry_schema = "product_id bigint, _blk bigint, _enter bigint"
     decision_schema = "request_id bigint, accepted boolean, reason string, _after_c bigint"
