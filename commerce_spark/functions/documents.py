@@ -18,17 +18,21 @@ def json_type(v: Column, path: str) -> Column:
     """JSON type name of the value at ``path`` of Variant ``v``:
     'string', 'integer', 'number' (non-integer), 'boolean', 'array', 'object',
     'null' for JSON null, and null when the path is absent."""
-    t = F.schema_of_variant(F.variant_get(v, path, "variant"))
-    return (F.when(t.isNull(), F.lit(None).cast("string"))
-            .when(t == "STRING", "string")
-            .when(t.isin("BIGINT", "INT", "SMALLINT", "TINYINT"), "integer")
-            .when(t.startswith("DECIMAL(") & t.endswith(",0)"), "integer_like")
-            .when(t.startswith("DECIMAL") | t.isin("DOUBLE", "FLOAT"), "number")
-            .when(t == "BOOLEAN", "boolean")
-            .when(t.startswith("ARRAY"), "array")
-            .when(t.startswith("OBJECT"), "object")
-            .when(t == "VOID", "null")
-            .otherwise(F.lower(t)))
+    # The type name is bound once through a one-element array, so the classification
+    # below does not re-derive it in every branch.
+    def classify(t: Column) -> Column:
+        return (F.when(t.isNull(), F.lit(None).cast("string"))
+                .when(t == "STRING", "string")
+                .when(t.isin("BIGINT", "INT", "SMALLINT", "TINYINT"), "integer")
+                .when(t.startswith("DECIMAL(") & t.endswith(",0)"), "integer_like")
+                .when(t.startswith("DECIMAL") | t.isin("DOUBLE", "FLOAT"), "number")
+                .when(t == "BOOLEAN", "boolean")
+                .when(t.startswith("ARRAY"), "array")
+                .when(t.startswith("OBJECT"), "object")
+                .when(t == "VOID", "null")
+                .otherwise(F.lower(t)))
+    name = F.schema_of_variant(F.variant_get(v, path, "variant"))
+    return F.transform(F.array(name), classify)[0]
 
 
 def is_number(kind: Column) -> Column:

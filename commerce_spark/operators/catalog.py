@@ -122,7 +122,7 @@ def enrich_order_lines(order_items: DataFrame, catalog_docs: DataFrame) -> DataF
     without a document gets 'producto_id=<id>', '—' and null."""
     d = envelope(with_variant(catalog_docs)).select(
         "product_id", F.col("name").alias("doc_name"), F.col("category").alias("doc_category"),
-        spec_summary_expr(F.col("doc"), F.col("category")).alias("doc_summary"),
+        spec_summary_expr(F.col("specs_map"), F.col("category")).alias("doc_summary"),
         F.lit(True).alias("has_doc"))
     lines = distinct_lines(order_items).join(d, "product_id", "left")
     found = F.col("has_doc").isNotNull()
@@ -134,15 +134,14 @@ def enrich_order_lines(order_items: DataFrame, catalog_docs: DataFrame) -> DataF
         F.when(found, F.col("doc_summary")).alias("specs_summary"))
 
 
-def order_receipts(receipt_orders: DataFrame, shop_orders: DataFrame,
-                   enriched_lines: DataFrame) -> DataFrame:
+def order_receipts(receipt_orders: DataFrame, enriched_lines: DataFrame) -> DataFrame:
     """Receipts for the given orders: header, enriched lines in item order, total text.
 
-    Lines are collected per order; receipt orders hold a bounded number of lines."""
+    ``enriched_lines`` must already be restricted to the receipt orders (which hold a
+    bounded number of lines each), so collecting them per order stays small."""
     line = F.struct("item_id", "name", "category", "specs_summary", "quantity", "unit_price",
                     "subtotal")
-    lines = (enriched_lines.join(receipt_orders.select("order_id"), "order_id", "left_semi")
-             .groupBy("order_id").agg(F.sort_array(F.collect_list(line)).alias("lines")))
+    lines = enriched_lines.groupBy("order_id").agg(F.sort_array(F.collect_list(line)).alias("lines"))
     return (receipt_orders.join(lines, "order_id", "left")
             .select("order_id", "customer", "status", "order_date",
                     F.coalesce("lines", F.array().cast(lines.schema["lines"].dataType))

@@ -33,7 +33,8 @@ def envelope(docs: DataFrame) -> DataFrame:
         typed(v, "$.price", "number", "decimal(10,2)").alias("price"),
         typed(v, "$.price", "number", "double").alias("price_num"),
         typed(v, "$.stock", "integer", "int").alias("stock"),
-        typed(v, "$.active", "boolean", "boolean").alias("active"))
+        typed(v, "$.active", "boolean", "boolean").alias("active"),
+        spec_map(F.col("doc")).alias("specs_map"))
 
 
 def parse_catalog_docs(catalog_docs: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -44,14 +45,14 @@ def parse_catalog_docs(catalog_docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     docs = with_variant(catalog_docs)
     good = docs.where(is_object(F.col("v")))
     bad = docs.where(~is_object(F.col("v"))).select("product_id", "doc")
-    specs = spec_map(F.col("doc"))
-    kind = json_type(F.col("v"), "$.specs")
+    specs = F.col("specs_map")
+    kind = F.col("specs_kind")
     state = (F.when(kind.isNull(), "missing").when(kind == "null", "null")
              .when((kind == "object") & (F.size(specs) > 0), "object")
              .when(kind == "object", "empty").otherwise("other"))
     keys = F.when(state == "object", F.array_sort(F.map_keys(specs))) \
         .otherwise(F.array().cast("array<string>"))
-    parsed = envelope(good).select(
+    parsed = envelope(good).withColumn("specs_kind", json_type(F.col("v"), "$.specs")).select(
         "product_id", "name", "description", "price", "stock", "active", "category",
         state.alias("specs_state"), keys.alias("spec_keys"))
     return parsed, bad
@@ -62,12 +63,11 @@ def _render(value: Column) -> Column:
     return F.coalesce(value, F.lit("None"))
 
 
-def spec_summary_expr(doc: Column, category: Column) -> Column:
+def spec_summary_expr(specs: Column, category: Column) -> Column:
     """One short specs line, templated for laptops, monitors, GPUs and storage.
 
-    The specs object is parsed once into a map of values as written; every
-    template field is a map lookup rather than another parse of the document."""
-    specs = spec_map(doc)
+    ``specs`` is the specs object as a map of values as written (``specs_map`` of
+    ``envelope``), computed once per document; every template field is a lookup."""
 
     def f(name: str) -> Column:
         return _render(F.try_element_at(specs, F.lit(name)))
@@ -94,7 +94,7 @@ def spec_summary_expr(doc: Column, category: Column) -> Column:
 def spec_summary(catalog_docs: DataFrame) -> DataFrame:
     docs = envelope(with_variant(catalog_docs))
     return docs.select("product_id",
-                       spec_summary_expr(F.col("doc"), F.col("category")).alias("summary"))
+                       spec_summary_expr(F.col("specs_map"), F.col("category")).alias("summary"))
 
 
 def sparse_spec_columns(catalog_docs: DataFrame) -> DataFrame:
@@ -257,7 +257,7 @@ def product_pages(catalog_docs: DataFrame, k: int = 5) -> DataFrame:
     """Per page, the k cheapest active documents with the page's fields as written."""
     d = envelope(with_variant(catalog_docs)).where(
         (F.col("active") == F.lit(True)) & F.col("price_num").isNotNull())
-    specs = spec_map(F.col("doc"))
+    specs = F.col("specs_map")
     pages = []
     for page, (category, needs, fields) in PRODUCT_PAGES.items():
         cand = d.where(F.col("category") == category)

@@ -54,7 +54,7 @@ def order_receipts(spark: SparkSession, data_dir: str) -> DataFrame:
     eligible = O.orders_by_item_count(x.shop_orders, x.customers, x.order_items, 2, 4)
     lines = C.enrich_order_lines(x.order_items.join(eligible.select("order_id"), "order_id",
                                                     "left_semi"), x.catalog_docs)
-    return C.order_receipts(eligible, x.shop_orders, lines)
+    return C.order_receipts(eligible, lines)
 
 
 def sparse_spec_columns(spark: SparkSession, data_dir: str) -> DataFrame:
