@@ -158,3 +158,88 @@ def test_spec_summary(spark, request, which):
     exp = {pid: _summary(doc) for pid, doc in docs.items()}
     bad = [(k, got.get(k), exp[k]) for k in exp if got.get(k) != exp[k]]
     assert not bad, bad[:5]
+
+
+def _str(doc, key):
+    v = doc.get(key) if isinstance(doc, dict) else None
+    return v if isinstance(v, str) else None
+
+
+def _half_even(x):
+    return float(Decimal(repr(x)).quantize(Decimal("0.01"), rounding="ROUND_HALF_EVEN"))
+
+
+@pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
+def test_document_aggregates(spark, request, which):
+    d = request.getfixturevalue(which)
+    docs = _docs(d)
+    x = Extracts(spark, d)
+    objs = {p: doc for p, doc in docs.items() if isinstance(doc, dict)}
+
+    row = D.doc_count_active_under(x.catalog_docs).first()
+    exp = sum(1 for doc in objs.values() if doc.get("active") is True and _is_num(doc.get("price"))
+              and doc["price"] < 500)
+    assert (row.documents, row.all_documents) == (exp, len(docs))
+
+    firsts = {}
+    for pid in sorted(objs):
+        cat = _str(objs[pid], "category")
+        if cat is not None and cat not in firsts:
+            firsts[cat] = (pid, _str(objs[pid], "name"))
+    got = {r.category: (r.product_id, r.name) for r in D.doc_first_per_category(x.catalog_docs).collect()}
+    assert got == firsts
+
+    groups = {}
+    for doc in objs.values():
+        if doc.get("active") is True:
+            groups.setdefault(_str(doc, "category"), []).append(doc.get("price"))
+    exp = {}
+    for cat, prices in groups.items():
+        nums = [float(p) for p in prices if _is_num(p)]
+        exp[cat] = (len(prices), _half_even(sum(nums) / len(nums)) if nums else None,
+                    _half_even(min(nums)) if nums else None, _half_even(max(nums)) if nums else None)
+    got = {r.category: (r.total_products, r.avg_price, r.min_price, r.max_price)
+           for r in D.doc_price_stats(x.catalog_docs).collect()}
+    assert got.keys() == exp.keys()
+    for k in exp:
+        assert got[k][0] == exp[k][0]
+        for a, b in zip(got[k][1:], exp[k][1:]):
+            assert (a is None and b is None) or abs(a - b) < 0.011
+
+    laptops = sorted((float(doc["price"]), pid) for pid, doc in objs.items()
+                     if doc.get("category") == "Laptops" and doc.get("active") is True
+                     and _is_num(doc.get("price")))[:3]
+    got = [(r.rank, r.product_id, r.price) for r in
+           D.doc_discounted_laptops(x.catalog_docs).orderBy("rank").collect()]
+    assert got == [(i + 1, pid, price) for i, (price, pid) in enumerate(laptops)]
+
+    coverage = {r.label: r.documents for r in D.spec_coverage(x.catalog_docs).collect()}
+    lap = sum(1 for doc in objs.values() if doc.get("category") == "Laptops")
+    mon = sum(1 for doc in objs.values() if doc.get("category") == "Monitors")
+    mice = sum(1 for doc in objs.values() if doc.get("category") == "Peripherals"
+               and isinstance(doc.get("specs"), dict) and "dpi" in doc["specs"])
+    assert coverage == {"laptops": lap, "monitors": mon, "mice": mice, "total": lap + mon + mice}
+
+
+def test_product_pages(spark, small_dir):
+    docs = {p: doc for p, doc in _docs(small_dir).items() if isinstance(doc, dict)}
+    pages = {"laptop": ("Laptops", None, ["ram_gb", "cpu", "screen_inch"]),
+             "monitor": ("Monitors", None, ["resolution", "panel_type", "refresh_hz"]),
+             "mouse": ("Peripherals", "dpi", ["dpi", "wireless"])}
+    exp = {}
+    for page, (cat, needs, fields) in pages.items():
+        cand = []
+        for pid, doc in docs.items():
+            specs = doc.get("specs") if isinstance(doc.get("specs"), dict) else {}
+            if doc.get("category") != cat or doc.get("active") is not True or not _is_num(doc.get("price")):
+                continue
+            if needs and needs not in specs:
+                continue
+            shown = {f: (None if specs[f] is None else specs[f] if isinstance(specs[f], str)
+                         else _render(specs[f])) for f in fields if f in specs}
+            cand.append((float(doc["price"]), pid, shown))
+        for i, (price, pid, shown) in enumerate(sorted(cand, key=lambda c: (c[0], c[1]))[:5]):
+            exp[(page, i + 1)] = (pid, price, shown)
+    got = {(r.page, r.rank): (r.product_id, r.price, dict(r.fields))
+           for r in D.product_pages(Extracts(spark, small_dir).catalog_docs).collect()}
+    assert got == exp
