@@ -263,68 +263,89 @@ def price_drop_guard(products: DataFrame, shop_requests: DataFrame,
     entry_schema = "product_id bigint, _blk bigint, _enter bigint"
     decision_schema = "request_id bigint, accepted boolean, reason string, _after_c bigint"
 
-    def summarize(pdf):
+    # Each pass streams one partition sorted by its group key, so per-group state is
+    # at most one block and no per-group DataFrame is built.
+    def summarize(batches):
         import bisect
 
         import pandas as pd
-        pdf = pdf.sort_values("request_id")
-        new = pdf["_new_c"]
-        values = [int(v) for v in new[new.notna() & (new > 0)]]
-        finals = [0] * len(values)
-        stack, neg = [], []  # strict records of the suffix, nearest on top
-        for j in range(len(values) - 1, -1, -1):
-            # first later value v with 2 v >= values[j]: the nearest stacked record that large
-            k = bisect.bisect_right(neg, -values[j] / 2) - 1
-            finals[j] = finals[stack[k]] if k >= 0 else values[j]
-            while stack and values[stack[-1]] <= values[j]:
-                stack.pop()
-                neg.pop()
-            stack.append(j)
-            neg.append(-values[j])
-        thresholds, reached, best = [], [], None
-        for j, v in enumerate(values):
-            if best is None or 2 * v > best:
-                best = 2 * v
-                thresholds.append(2 * v)
-                reached.append(finals[j])
-        return pd.DataFrame({"product_id": [int(pdf["product_id"].iloc[0])],
-                             "_blk": [int(pdf["_blk"].iloc[0])],
-                             "thresholds": [thresholds], "finals": [reached]})
-
-    def compose(pdf):
+
+        def summary(key, values):
+            finals = [0] * len(values)
+            stack, neg = [], []  # strict records of the suffix, nearest on top
+            for j in range(len(values) - 1, -1, -1):
+                # first later value v with 2 v >= values[j]: nearest stacked record that large
+                k = bisect.bisect_right(neg, -values[j] / 2) - 1
+                finals[j] = finals[stack[k]] if k >= 0 else values[j]
+                while stack and values[stack[-1]] <= values[j]:
+                    stack.pop()
+                    neg.pop()
+                stack.append(j)
+                neg.append(-values[j])
+            thresholds, reached, best = [], [], None
+            for j, v in enumerate(values):
+                if best is None or 2 * v > best:
+                    best = 2 * v
+                    thresholds.append(2 * v)
+                    reached.append(finals[j])
+            return (key[0], key[1], thresholds, reached)
+
+        key, values = None, []
+        for pdf in batches:
+            out = []
+            for p, b, new in zip(pdf["product_id"], pdf["_blk"], pdf["_new_c"]):
+                if (p, b) != key:
+                    if key is not None:
+                        out.append(summary(key, values))
+                    key, values = (p, b), []
+                if not pd.isna(new) and new > 0:
+                    values.append(int(new))
+            if out:
+                yield pd.DataFrame(out, columns=["product_id", "_blk", "thresholds", "finals"])
+        if key is not None:
+            yield pd.DataFrame([summary(key, values)],
+                               columns=["product_id", "_blk", "thresholds", "finals"])
+
+    def compose(batches):
         import bisect
 
         import pandas as pd
-        pdf = pdf.sort_values("_blk")
-        c = int(pdf["_stored_c"].iloc[0])
-        enters = []
-        for thresholds, finals in zip(pdf["thresholds"], pdf["finals"]):
-            enters.append(c)
-            k = bisect.bisect_left(list(thresholds), c)
-            if k < len(thresholds):
-                c = int(finals[k])
-        return pd.DataFrame({"product_id": pdf["product_id"].astype("int64"),
-                             "_blk": pdf["_blk"].astype("int64"), "_enter": enters})
-
-    def replay(pdf):
+        pid, c = None, None
+        for pdf in batches:
+            enters = []
+            for p, stored, thresholds, finals in zip(pdf["product_id"], pdf["_stored_c"],
+                                                     pdf["thresholds"], pdf["finals"]):
+                if p != pid:
+                    pid, c = p, int(stored)
+                enters.append(c)
+                k = bisect.bisect_left(list(thresholds), c)
+                if k < len(thresholds):
+                    c = int(finals[k])
+            yield pd.DataFrame({"product_id": pdf["product_id"], "_blk": pdf["_blk"],
+                                "_enter": enters})
+
+    def replay(batches):
         import pandas as pd
-        pdf = pdf.sort_values("request_id")
-        current = int(pdf["_enter"].iloc[0])
-        accepted, reasons, after = [], [], []
-        for new in pdf["_new_c"]:
-            if pd.isna(new) or new <= 0:
-                accepted.append(False)
-                reasons.append("bad_price")
-            elif 2 * new < current:
-                accepted.append(False)
-                reasons.append("price_drop_too_large")
-            else:
-                accepted.append(True)
-                reasons.append(None)
-                current = int(new)
-            after.append(current)
-        return pd.DataFrame({"request_id": pdf["request_id"].astype("int64"),
-                             "accepted": accepted, "reason": reasons, "_after_c": after})
+        key, current = None, None
+        for pdf in batches:
+            accepted, reasons, after = [], [], []
+            for p, b, enter, new in zip(pdf["product_id"], pdf["_blk"], pdf["_enter"],
+                                        pdf["_new_c"]):
+                if (p, b) != key:
+                    key, current = (p, b), int(enter)
+                if pd.isna(new) or new <= 0:
+                    accepted.append(False)
+                    reasons.append("bad_price")
+                elif 2 * new < current:
+                    accepted.append(False)
+                    reasons.append("price_drop_too_large")
+                else:
+                    accepted.append(True)
+                    reasons.append(None)
+                    current = int(new)
+                after.append(current)
+            yield pd.DataFrame({"request_id": pdf["request_id"], "accepted": accepted,
+                                "reason": reasons, "_after_c": after})
 
     reqs = distinct_requests(shop_requests, "price").select("request_id", "product_id",
                                                             "new_price")
@@ -335,12 +356,18 @@ def price_drop_guard(products: DataFrame, shop_requests: DataFrame,
                      F.shiftright(F.col("request_id"), block_bits).alias("_blk"))
              .checkpoint())
     summaries = (known.select("product_id", "_blk", "request_id", "_new_c")
-                 .groupBy("product_id", "_blk").applyInPandas(summarize, summary_schema))
+                 .repartition("product_id", "_blk")
+                 .sortWithinPartitions("product_id", "_blk", "request_id")
+                 .mapInPandas(summarize, summary_schema))
     entries = (summaries.join(prods, "product_id")
-               .groupBy("product_id").applyInPandas(compose, entry_schema))
+               .repartition("product_id")
+               .sortWithinPartitions("product_id", "_blk")
+               .mapInPandas(compose, entry_schema))
     decided = (known.join(entries, ["product_id", "_blk"])
                .select("product_id", "_blk", "request_id", "_new_c", "_enter")
-               .groupBy("product_id", "_blk").applyInPandas(replay, decision_schema)
+               .repartition("product_id", "_blk")
+               .sortWithinPartitions("product_id", "_blk", "request_id")
+               .mapInPandas(replay, decision_schema)
                .join(known.select("request_id", "product_id"), "request_id")
                .checkpoint())
     unknown = (reqs.join(prods, "product_id", "left_anti")
