@@ -42,12 +42,20 @@ def _stream_name(job: str, feed_path: str) -> str:
     return f"streams/{job}-{hashlib.sha1(feed_path.encode()).hexdigest()[:10]}"
 
 
-def _run(spark: SparkSession, job: str, feed_path: str, handle, files_per_batch=None) -> TableStore:
+def _run(spark: SparkSession, job: str, feed_path: str, handle, files_per_batch=None,
+         dedupe_key=None) -> TableStore:
     """Process everything available in the feed, then stop; progress is kept in the
-    stream's checkpoint so the next run resumes after the last committed batch."""
+    stream's checkpoint so the next run resumes after the last committed batch.
+
+    Requests are deduplicated on request_id, or on ``dedupe_key`` when given."""
     store = TableStore(spark, feed_path)
     name = _stream_name(job, feed_path)
-    query = (read_feed(spark, feed_path, files_per_batch).dropDuplicates(["request_id"])
+    feed = read_feed(spark, feed_path, files_per_batch)
+    if dedupe_key is None:
+        feed = feed.dropDuplicates(["request_id"])
+    else:
+        feed = feed.withColumn("_dedupe", dedupe_key).dropDuplicates(["_dedupe"]).drop("_dedupe")
+    query = (feed
              .writeStream
              .option("checkpointLocation", store.path(f"{name}/checkpoint"))
              .foreachBatch(lambda batch, epoch: handle(store, name, batch, epoch))
@@ -116,11 +124,22 @@ def stream_audit_log(spark: SparkSession, feed_path: str, shop_orders: DataFrame
 
 
 # stock levels -------------------------------------------------------------------
+def stock_event_key():
+    """Which requests count once: a line removal once per item (its first request),
+    every other request once per request_id (redelivered copies share it)."""
+    return (F.when(F.col("kind") == "remove_item",
+                   F.concat(F.lit("item:"), F.col("item_id").cast("string")))
+            .otherwise(F.concat(F.lit("request:"), F.col("request_id").cast("string"))))
+
+
 def stream_stock_levels(spark: SparkSession, feed_path: str, products: DataFrame,
                         order_items: DataFrame, files_per_batch=None) -> DataFrame:
     """Maintain running stock per product: valid line additions lower it, the first
-    removal of an existing line raises it by the line's quantity. Each batch publishes
-    a new level table tagged with its batch id; a replayed batch is skipped."""
+    removal request of an existing line raises it by the line's quantity.
+
+    The state store keeps one key per counted event (request, or removed item), so
+    each micro-batch holds exactly the new events. Each batch publishes a new level
+    table tagged with its batch id; a replayed batch is skipped."""
     lines = distinct_lines(order_items).select("item_id", "product_id", "quantity")
     level_schema = "product_id bigint, level bigint, _epoch bigint"
 
@@ -129,31 +148,27 @@ def stream_stock_levels(spark: SparkSession, feed_path: str, products: DataFrame
         current = (store.read(levels_name) if store.exists(levels_name)
                    else spark.createDataFrame([], level_schema))
         done = current.agg(F.max("_epoch")).collect()[0][0]
-        received = _received(store, name)
-        new = batch.checkpoint()
-        if done is None or done < epoch:
-            adds = (new.where((F.col("kind") == "add_item") & (F.col("quantity") >= 1))
-                    .join(products.select("product_id"), "product_id", "left_semi")
-                    .select("product_id", (-F.col("quantity")).cast("bigint").alias("d")))
-            counted = received.where(F.col("kind") == "remove_item").select("item_id")
-            removes = (new.where(F.col("kind") == "remove_item").select("item_id").distinct()
-                       .join(counted, "item_id", "left_anti")
-                       .join(lines, "item_id")
-                       .select("product_id", F.col("quantity").cast("bigint").alias("d")))
-            deltas = adds.unionByName(removes).groupBy("product_id").agg(F.sum("d").alias("d"))
-            start = products.select("product_id", F.col("stock").cast("bigint").alias("_stock"))
-            merged = (current.select("product_id", "level")
-                      .join(deltas, "product_id", "full")
-                      .join(start, "product_id")
-                      .select("product_id",
-                              F.when(F.col("_stock").isNull(), F.lit(None).cast("bigint"))
-                              .otherwise(F.coalesce("level", "_stock") + F.coalesce("d", F.lit(0)))
-                              .alias("level"),
-                              F.lit(epoch).cast("bigint").alias("_epoch")))
-            store.publish(merged, levels_name)
-        _receive(store, name, new.where(F.col("kind") == "remove_item"), epoch)
-
-    store = _run(spark, "stock_levels", feed_path, handle, files_per_batch)
+        if done is not None and done >= epoch:
+            return
+        adds = (batch.where((F.col("kind") == "add_item") & (F.col("quantity") >= 1))
+                .join(products.select("product_id"), "product_id", "left_semi")
+                .select("product_id", (-F.col("quantity")).cast("bigint").alias("d")))
+        removes = (batch.where(F.col("kind") == "remove_item").select("item_id")
+                   .join(lines, "item_id")
+                   .select("product_id", F.col("quantity").cast("bigint").alias("d")))
+        deltas = adds.unionByName(removes).groupBy("product_id").agg(F.sum("d").alias("d"))
+        start = products.select("product_id", F.col("stock").cast("bigint").alias("_stock"))
+        merged = (current.select("product_id", "level")
+                  .join(deltas, "product_id", "full")
+                  .join(start, "product_id")
+                  .select("product_id",
+                          F.when(F.col("_stock").isNull(), F.lit(None).cast("bigint"))
+                          .otherwise(F.coalesce("level", "_stock") + F.coalesce("d", F.lit(0)))
+                          .alias("level"),
+                          F.lit(epoch).cast("bigint").alias("_epoch")))
+        store.publish(merged, levels_name)
+
+    store = _run(spark, "stock_levels", feed_path, handle, files_per_batch, stock_event_key())
     name = _stream_name("stock_levels", feed_path)
     if not store.exists(f"{name}/levels"):
         return spark.createDataFrame([], "product_id bigint, level bigint")
