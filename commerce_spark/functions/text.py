@@ -66,10 +66,17 @@ def normalized_words(text: Column) -> Column:
 
 
 def trigrams(text: Column) -> Column:
-    """Array of every run of three consecutive characters (code points); empty
-    for texts shorter than three."""
-    n = F.length(text)
-    return F.when(n >= 3, F.transform(F.sequence(F.lit(1), n - 2),
-                                      lambda i: F.substring(text, i, 3))
-                  ).otherwise(F.array().cast("array<string>"))
-
+    """Array of every run of three consecutive characters (code points); empty for
+    texts shorter than three.
+
+    The text is split into code points once and bound to a lambda variable, so each
+    window is three array lookups: linear in the text length."""
+    def windows(chars: Column) -> Column:
+        return F.transform(
+            F.sequence(F.lit(0), F.greatest(F.size(chars) - 3, F.lit(-1))),
+            lambda i: F.concat(F.get(chars, i), F.get(chars, i + 1), F.get(chars, i + 2)))
+
+    chars = F.regexp_extract_all(text, F.lit("(?s)."), 0)
+    grams = F.transform(F.array(chars), lambda cs: F.when(F.size(cs) >= 3, windows(cs))
+                        .otherwise(F.array().cast("array<string>")))[0]
+    return F.when(text.isNotNull(), grams)
