@@ -29,8 +29,14 @@ KIND_RULES = {
 
 
 def kind_expr(category: Column, name: Column) -> Column:
-    """Spec shape from the category and the first keyword found in the lower-cased name."""
-    lname = F.lower(name)
+    """Spec shape from the category and the first keyword found in the lower-cased name.
+
+    The lower-cased name is bound once through a lambda, so the keyword tests do not
+    recompute it."""
+    return F.transform(F.array(F.lower(name)), lambda lname: _kind_rules(category, lname))[0]
+
+
+def _kind_rules(category: Column, lname: Column) -> Column:
     out = F.lit("other")
     for cat, rules in reversed(list(KIND_RULES.items())):
         branch = None
