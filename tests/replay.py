@@ -127,3 +127,42 @@ def audit(orders: pd.DataFrame, requests: pd.DataFrame) -> dict[int, tuple]:
         if s_diff or t_diff:
             out[r["request_id"]] = (old_s, new_s, old_t, new_t)
     return out
+
+
+def cancels(orders: pd.DataFrame, items: pd.DataFrame, requests: pd.DataFrame) -> dict[int, tuple]:
+    status = {o["order_id"]: o["status"] for o in rows(orders)}
+    lines = items.drop_duplicates("item_id")
+    units = lines.groupby("order_id")["quantity"].sum().to_dict()
+    out = {}
+    for r in distinct_kind(requests, "cancel"):
+        oid = r["order_id"]
+        if oid not in status:
+            out[r["request_id"]] = (False, "unknown_order", None)
+        elif status[oid] == "delivered":
+            out[r["request_id"]] = (False, "delivered", None)
+        elif status[oid] == "cancelled":
+            out[r["request_id"]] = (False, "already_cancelled", None)
+        else:
+            status[oid] = "cancelled"
+            out[r["request_id"]] = (True, None, int(units.get(oid, 0)))
+    return out
+
+
+def removals(orders: pd.DataFrame, items: pd.DataFrame, requests: pd.DataFrame) -> dict[int, tuple]:
+    known_orders = set(orders["order_id"])
+    lines = {r["item_id"]: r for r in rows(items.drop_duplicates("item_id"))}
+    remaining = dict(lines)
+    out = {}
+    for r in distinct_kind(requests, "remove_item"):
+        item = r["item_id"]
+        if item not in remaining:
+            out[r["request_id"]] = (False, "unknown_item", None, None)
+            continue
+        line = remaining.pop(item)
+        oid = line["order_id"]
+        total = None
+        if oid in known_orders:
+            total = sum((Decimal(str(x["subtotal"])) for x in remaining.values() if x["order_id"] == oid),
+                        Decimal("0.00"))
+        out[r["request_id"]] = (True, None, oid, total)
+    return out

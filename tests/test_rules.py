@@ -42,6 +42,17 @@ def test_rules_equal_sequential_replay(spark, request, monkeypatch, which, block
     got = {r.request_id: (r.accepted, r.reason, r.price_after) for r in dec.collect()}
     assert got == replay.prices(products, reqs)
 
+    items = pd.read_parquet(f"{d}/order_items.parquet")
+    out = RU.cancel_orders(x.shop_orders, x.order_items, x.products, x.shop_requests)
+    got = {r.request_id: (r.accepted, r.reason, r.units_restocked)
+           for r in out["decisions"].collect()}
+    assert got == replay.cancels(orders, items, reqs)
+
+    out = RU.remove_order_items(x.order_items, x.shop_orders, x.products, x.shop_requests)
+    got = {r.request_id: (r.accepted, r.reason, r.order_id, r.order_total_after)
+           for r in out["decisions"].collect()}
+    assert got == replay.removals(orders, items, reqs)
+
     log, _ = RU.audit_order_changes(x.shop_orders, x.shop_requests)
     got = {r.request_id: (r.old_status, r.new_status, r.old_total, r.new_total) for r in log.collect()}
     q = Decimal("0.01")
