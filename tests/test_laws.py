@@ -93,3 +93,15 @@ def test_refresh_publishes_the_live_result(spark, small_dir):
     stored = job("refresh_best_sellers")(spark, small_dir).drop("refreshed_as_of")
     live = job("recent_best_sellers")(spark, small_dir)
     assert row_set(stored.collect()) == row_set(live.collect())
+
+
+def test_random_sample_is_repeatable_and_eligible(spark, small_dir):
+    eligible = job("orders_by_item_count")(spark, small_dir)
+    pick = O.random_order_sample(eligible, 5, 42)
+    again = O.random_order_sample(eligible, 5, 42)
+    other = O.random_order_sample(eligible, 5, 7)
+    rows = row_set(pick.collect())
+    assert rows == row_set(again.collect())
+    assert len(rows) == min(5, eligible.count())
+    assert set(rows) <= set(row_set(eligible.collect()))
+    assert rows != row_set(other.collect()) or eligible.count() <= 5
