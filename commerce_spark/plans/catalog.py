@@ -31,25 +31,33 @@ def seed_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def classify_product_kind(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each product's spec shape from its category and the first keyword in its name."""
     x = Extracts(spark, data_dir)
     return C.classify_product_kind(x.products, x.categories).select("product_id", "category", "kind")
 
 
 def catalog_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Catalog documents per category against store products per category, with the
+    difference."""
     x = Extracts(spark, data_dir)
     return C.catalog_reconcile(x.catalog_docs, x.products, x.categories)
 
 
 def enrich_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every distinct order line with catalog name, category and spec summary (placeholders
+    without a document)."""
     x = Extracts(spark, data_dir)
     return C.enrich_order_lines(x.order_items, x.catalog_docs)
 
 
 def spec_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One short spec line per catalog document."""
     return D.spec_summary(Extracts(spark, data_dir).catalog_docs)
 
 
 def order_receipts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Receipts of shipped/delivered orders with two to four lines: header, enriched lines,
+    '$1,234.50' total."""
     x = Extracts(spark, data_dir)
     eligible = O.orders_by_item_count(x.shop_orders, x.customers, x.order_items, 2, 4)
     lines = C.enrich_order_lines(x.order_items.join(eligible.select("order_id"), "order_id",
@@ -58,10 +66,13 @@ def order_receipts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sparse_spec_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Chosen catalog spec fields as typed columns (null when the JSON type differs)."""
     return D.sparse_spec_columns(Extracts(spark, data_dir).catalog_docs)
 
 
 def catalog_to_eav(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Catalog specs as (product, attribute, text value) rows, values as written in the
+    JSON."""
     return D.catalog_to_eav(Extracts(spark, data_dir).catalog_docs)
 
 
@@ -74,44 +85,55 @@ def merge_spec_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def eav_pivot_filter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five dearest components with at least 8 GB VRAM, from the attribute table."""
     x = Extracts(spark, data_dir)
     return A.eav_pivot_filter(x.products, x.product_attributes)
 
 
 def spec_table_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten cheapest products under 300 with RAM, pages per minute and colour printing
+    beside them."""
     x = Extracts(spark, data_dir)
     return A.spec_table_join(x.products, x.product_attributes)
 
 
 def doc_count_active_under(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count of active catalog documents priced below 500, and of all documents."""
     return D.doc_count_active_under(Extracts(spark, data_dir).catalog_docs)
 
 
 def doc_first_per_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One sample document (lowest product id) per catalog category."""
     return D.doc_first_per_category(Extracts(spark, data_dir).catalog_docs)
 
 
 def doc_spec_filter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Catalog documents whose specs.ram_gb is a JSON number of at least 16."""
     return D.doc_spec_filter(Extracts(spark, data_dir).catalog_docs)
 
 
 def doc_array_contains(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Catalog documents whose specs.ports equals 'HDMI 2.1' or is an array holding it."""
     return D.doc_array_contains(Extracts(spark, data_dir).catalog_docs)
 
 
 def doc_price_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count and mean/min/max price of active catalog documents per category."""
     return D.doc_price_stats(Extracts(spark, data_dir).catalog_docs)
 
 
 def doc_discounted_laptops(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three cheapest active laptops with a 10 % discounted price and their RAM."""
     return D.doc_discounted_laptops(Extracts(spark, data_dir).catalog_docs)
 
 
 def doc_unwind_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monitor documents per port value, unwinding the ports array."""
     return D.doc_unwind_counts(Extracts(spark, data_dir).catalog_docs)
 
 
 def doc_categories_over(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Catalog categories holding at least the mean number of documents per category."""
     return D.doc_categories_over(Extracts(spark, data_dir).catalog_docs)
 
 
@@ -123,8 +145,10 @@ def doc_add_backlit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def spec_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents able to fill the laptop, monitor and mouse pages, and their total."""
     return D.spec_coverage(Extracts(spark, data_dir).catalog_docs)
 
 
 def product_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five cheapest active laptops, monitors and mice with each page's spec fields."""
     return D.product_pages(Extracts(spark, data_dir).catalog_docs)

@@ -16,6 +16,7 @@ def _counts(spark: SparkSession, rows: list[tuple[str, int, int]], a: str, b: st
 
 
 def delete_empty_cancelled(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the orders without cancelled orders that have no lines; return them."""
     x = Extracts(spark, data_dir)
     return TableStore(spark, data_dir).publish(M.delete_empty_cancelled(x.shop_orders, x.order_items),
                                      "shop_orders")
@@ -79,6 +80,8 @@ def purge_customers(spark: SparkSession, data_dir: str,
 
 
 def archive_delivered(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish delivered orders older than 90 days before 2027-01-01 as an archive and the
+    rest as the live table; return the archived orders."""
     x = Extracts(spark, data_dir)
     archived, live = M.archive_delivered(x.shop_orders)
     store = TableStore(spark, data_dir)
@@ -88,6 +91,8 @@ def archive_delivered(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def recompute_order_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recompute each order's total from its distinct lines (0.00 without lines), publish
+    the orders and report stale totals."""
     x = Extracts(spark, data_dir)
     judged = M.recompute_order_totals(x.shop_orders, x.order_items).checkpoint()
     TableStore(spark, data_dir).publish(

@@ -78,34 +78,44 @@ class MigrationSteps:
 
 
 def extract_categories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Category table of the migration: distinct flat-export category names, numbered in
+    name order."""
     return MigrationSteps(spark, data_dir).categories
 
 
 def rekey_flat_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flat products with the inline category name replaced by its migrated id."""
     return MigrationSteps(spark, data_dir).products
 
 
 def extract_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customer table of the migration: one per email, name and phone from its earliest
+    order."""
     return MigrationSteps(spark, data_dir).customers
 
 
 def extract_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Address table of the migration: distinct addresses each migrated customer used."""
     return MigrationSteps(spark, data_dir).addresses
 
 
 def rekey_wide_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Migrated order headers; publishes rejected wide rows with their reason."""
     steps = MigrationSteps(spark, data_dir)
     TableStore(spark, data_dir).publish(steps.rejected_orders, "rejected_orders")
     return steps.orders
 
 
 def unpivot_order_slots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order lines of the migration from the wide export's product slots; publishes
+    rejected slots."""
     steps = MigrationSteps(spark, data_dir)
     TableStore(spark, data_dir).publish(steps.rejected_slots, "rejected_slots")
     return steps.lines
 
 
 def reconcile_migration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order counts, revenue and product slots before and after the migration."""
     return MigrationSteps(spark, data_dir).reconciliation
 
 
@@ -179,20 +189,27 @@ def partial_batch_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def redundancy_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct customer emails against rows of the wide export."""
     return MG.redundancy_profile(Extracts(spark, data_dir).wide_orders)
 
 
 def redundancy_profile_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same redundancy measure from a fixed-memory distinct-count sketch."""
     return MG.redundancy_profile_approx(Extracts(spark, data_dir).wide_orders)
 
 
 def most_repeated_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten emails with the most rows in the wide export."""
     return MG.most_repeated_customers(Extracts(spark, data_dir).wide_orders)
 
 
 def anomaly_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per email of the wide export: rows an update must touch, distinct
+    names/phones/addresses, and whether deleting cancelled orders would erase the customer."""
     return MG.anomaly_impact(Extracts(spark, data_dir).wide_orders)
 
 
 def dependency_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Left-hand values of the wide export's functional dependencies that have several
+    right-hand values."""
     return MG.dependency_violations(Extracts(spark, data_dir).wide_orders)

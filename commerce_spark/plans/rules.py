@@ -33,6 +33,8 @@ def ingest_request_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def apply_status_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Apply status requests in feed order ('cancelled' is final; only the five statuses
+    are valid); publish orders and rejects; return one decision per request."""
     x = Extracts(spark, data_dir)
     decisions, orders = RU.apply_status_changes(x.shop_orders, x.shop_requests)
     decisions = decisions.checkpoint()
@@ -43,6 +45,9 @@ def apply_status_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def add_order_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Apply line-addition requests in feed order (open order, active product, stock that
+    refused requests leave untouched); publish added lines, lowered stock, recomputed
+    totals and rejects; return one decision per request."""
     x = Extracts(spark, data_dir)
     out = RU.add_order_items(x.shop_orders, x.products, x.order_items, x.shop_requests)
     decisions = out["decisions"].checkpoint()
@@ -55,6 +60,9 @@ def add_order_items(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cancel_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Apply cancellations (not delivered, not already cancelled), restocking each
+    cancelled order's lines; publish orders, products and rejects; return one decision per
+    request."""
     x = Extracts(spark, data_dir)
     out = RU.cancel_orders(x.shop_orders, x.order_items, x.products, x.shop_requests)
     decisions = out["decisions"].checkpoint()
@@ -66,6 +74,8 @@ def cancel_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def remove_order_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Apply line removals (first request per line), restocking and recomputing totals;
+    publish lines, products and orders; return decisions with the order total after each."""
     x = Extracts(spark, data_dir)
     out = RU.remove_order_items(x.order_items, x.shop_orders, x.products, x.shop_requests)
     decisions = out["decisions"].checkpoint()
@@ -78,6 +88,8 @@ def remove_order_items(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def price_drop_guard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Apply price changes in feed order, refusing prices below half the current price;
+    publish products and rejects; return one decision per request."""
     x = Extracts(spark, data_dir)
     decisions, products = RU.price_drop_guard(x.products, x.shop_requests)
     decisions = decisions.checkpoint()
@@ -88,6 +100,8 @@ def price_drop_guard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def transfer_stock(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Apply stock transfers in feed order, both legs or neither; publish products and
+    rejects; return decisions."""
     x = Extracts(spark, data_dir)
     decisions, products = RU.transfer_stock(x.products, x.shop_requests)
     store = TableStore(spark, data_dir)

@@ -10,10 +10,13 @@ from ..sources.store import TableStore
 
 
 def substring_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products whose name or description contains 'laptop', case-insensitively."""
     return SE.substring_search(Extracts(spark, data_dir).products)
 
 
 def fulltext_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whole-word search for 'laptop' in product name and description (case, accents and
+    plurals folded)."""
     return SE.fulltext_search(Extracts(spark, data_dir).products)
 
 

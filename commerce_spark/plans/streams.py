@@ -14,13 +14,17 @@ def _feed(data_dir: str) -> str:
 
 
 def stream_request_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingest the request feed as files arrive: request table plus quarantine, each request
+    once."""
     return FD.stream_request_ingest(spark, _feed(data_dir))
 
 
 def stream_audit_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep the order audit log current as order updates arrive on the feed."""
     return FD.stream_audit_log(spark, _feed(data_dir), Extracts(spark, data_dir).shop_orders)
 
 
 def stream_stock_levels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep running stock per product current as line additions and removals arrive."""
     x = Extracts(spark, data_dir)
     return FD.stream_stock_levels(spark, _feed(data_dir), x.products, x.order_items)
