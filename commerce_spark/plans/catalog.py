@@ -25,15 +25,15 @@ def seed_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = C.seed_catalog(x.products, x.categories, x.product_attributes)
     store = TableStore(spark, data_dir)
     written = store.publish(docs, "catalog")
-    docs_text = written.select("doc")
-    docs_text.write.text(f"{store.path('catalog_jsonl')}/v={store.latest_path('catalog').rsplit('v=', 1)[1]}")
+    store.publish_text(written.select("doc"), "catalog_jsonl")
     return written.drop("doc")
 
 
 def classify_product_kind(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product's spec shape from its category and the first keyword in its name."""
     x = Extracts(spark, data_dir)
-    return C.classify_product_kind(x.products, x.categories).select("product_id", "category", "kind")
+    kinds = C.classify_product_kind(x.products, x.categories)
+    return kinds.select("product_id", "category", "kind")
 
 
 def catalog_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:

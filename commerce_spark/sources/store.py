@@ -74,6 +74,13 @@ class TableStore:
         writer.parquet(target)
         return self.spark.read.parquet(target)
 
+    def publish_text(self, lines: DataFrame, name: str) -> str:
+        """Write a one-column string DataFrame as a new version of a text table (for
+        example JSON lines) and return the version's folder."""
+        target = f"{self.path(name)}/v={_stamp()}"
+        lines.write.mode("errorifexists").text(target)
+        return target
+
     def read(self, name: str) -> DataFrame:
         versions = _committed_children(self.spark, self.path(name), "v=")
         if not versions:
