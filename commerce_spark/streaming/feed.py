@@ -9,7 +9,9 @@ replayed after a stop or an executor loss changes nothing twice:
 
 * appends are keyed by the micro-batch id and skipped when already committed;
 * derived tables are recomputed for the keys a batch touches and published as
-  new generations tagged with the batch id, and readers take the latest one.
+  new generations tagged with the batch id, and readers take the latest one;
+* per-order history for the audit log lives in keyed streaming state
+  (``applyInPandasWithState``), checkpointed with the stream.
 
 Results are independent of arrival order: late files and redelivered copies give
 the same final tables as the batch jobs over the whole feed.
@@ -25,10 +27,9 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from ..operators import rules as RU
 from ..operators.common import distinct_lines
-from ..sources.extracts import SCHEMAS
+from ..sources.extracts import ORDER_STATUSES, SCHEMAS
 from ..sources.store import TableStore
 
-RECEIVED = "received_requests"
 
 
 def read_feed(spark: SparkSession, feed_path: str, files_per_batch: int | None = None) -> DataFrame:
@@ -65,14 +66,6 @@ def _run(spark: SparkSession, job: str, feed_path: str, handle, files_per_batch=
     return store
 
 
-def _received(store: TableStore, name: str) -> DataFrame:
-    return store.read_appended(f"{name}/{RECEIVED}", SCHEMAS["shop_requests"])
-
-
-def _receive(store: TableStore, name: str, new: DataFrame, epoch: int) -> None:
-    store.append(new.select(*SCHEMAS["shop_requests"].names), f"{name}/{RECEIVED}", epoch)
-
-
 # request ingest -----------------------------------------------------------------
 def stream_request_ingest(spark: SparkSession, feed_path: str, files_per_batch=None) -> DataFrame:
     """Append valid requests to the request table and invalid ones to quarantine as
@@ -91,30 +84,84 @@ def stream_request_ingest(spark: SparkSession, feed_path: str, files_per_batch=N
 
 
 # audit log ----------------------------------------------------------------------
+AUDIT_SCHEMA = ("order_id bigint, request_id bigint, old_status string, new_status string, "
+                "old_total decimal(10,2), new_total decimal(10,2), changed_at timestamp_ntz")
+
+
+def _order_audit_state(key, batches, state):
+    """Keyed state for one order: every update received so far (one per request id),
+    kept as JSON text. Each time updates arrive, the order's whole log is re-derived
+    from them in request order, so a late, earlier update corrects what followed it;
+    a marker row without request_id stands for an empty log."""
+    import json
+    from decimal import Decimal
+
+    import pandas as pd
+
+    order_id = int(key[0])
+    updates = json.loads(state.get[0]) if state.exists else {}
+    stored = None
+    for pdf in batches:
+        for r in pdf.itertuples(index=False):
+            stored = (r.stored_status, None if pd.isna(r.stored_total) else str(r.stored_total))
+            updates.setdefault(str(r.request_id), [
+                None if pd.isna(r.new_status) else r.new_status,
+                None if pd.isna(r.new_total) else str(r.new_total),
+                r.requested_at.isoformat()])
+            updates.setdefault("_stored", list(stored))
+    state.update((json.dumps(updates),))
+    status, total = updates["_stored"]
+    status = None if status is None or (isinstance(status, float) and pd.isna(status)) else status
+    rows = []
+    for rid in sorted((k for k in updates if k != "_stored"), key=int):
+        new_status, new_total, at = updates[rid]
+        old_s, old_t = status, total
+        status = new_status if new_status is not None else status
+        total = new_total if new_total is not None else total
+        if ((old_s is not None and status is not None and old_s != status)
+                or (old_t is not None and total is not None and Decimal(old_t) != Decimal(total))):
+            rows.append((order_id, int(rid), old_s, status,
+                         None if old_t is None else Decimal(old_t),
+                         None if total is None else Decimal(total), pd.Timestamp(at)))
+    rows.append((order_id, None, None, None, None, None, None))
+    yield pd.DataFrame(rows, columns=["order_id", "request_id", "old_status", "new_status",
+                                      "old_total", "new_total", "changed_at"])
+
+
 def stream_audit_log(spark: SparkSession, feed_path: str, shop_orders: DataFrame,
                      files_per_batch=None) -> DataFrame:
-    """Keep the order audit log current. Each batch recomputes the log of the orders
-    it touches from every update received so far and appends it as that order's
-    newest generation (an empty generation is marked by a row without request_id)."""
-    def handle(store, name, batch, epoch):
-        received = _received(store, name)
-        new = batch.where(F.col("kind") == "order_update").checkpoint()
-        touched = new.select("order_id").distinct()
-        updates = (received.where(F.col("kind") == "order_update").unionByName(new)
-                   .join(touched, "order_id", "left_semi"))
-        log, _ = RU.audit_order_changes(shop_orders.join(touched, "order_id", "left_semi"), updates)
-        marker = touched.select("order_id", *[F.lit(None).cast(f.dataType).alias(f.name)
-                                              for f in log.schema.fields if f.name != "order_id"])
-        generation = (log.unionByName(marker.select(*log.columns))
-                      .withColumn("_gen", F.lit(epoch).cast("bigint")))
-        store.append(generation, f"{name}/audit_generations", epoch)
-        _receive(store, name, new, epoch)
-
-    store = _run(spark, "audit_log", feed_path, handle, files_per_batch)
+    """Keep the order audit log current as order updates arrive.
+
+    Updates of known orders with a valid or absent new status are joined to the
+    stored order (a stream-static join) and grouped by order into keyed state. Each
+    batch appends, per touched order, its re-derived log as the newest generation
+    tagged with the batch id; readers take each order's latest generation."""
+    store = TableStore(spark, feed_path)
     name = _stream_name("audit_log", feed_path)
-    schema = StructType(RU.audit_order_changes(
-        shop_orders.limit(0), spark.createDataFrame([], SCHEMAS["shop_requests"]))[0].schema.fields
-        + [StructField("_gen", LongType())])
+    orders = shop_orders.select("order_id", F.col("status").alias("stored_status"),
+                                F.col("total").alias("stored_total"))
+    updates = (read_feed(spark, feed_path, files_per_batch)
+               .where((F.col("kind") == "order_update")
+                      & (F.col("new_status").isNull()
+                         | F.col("new_status").isin(*ORDER_STATUSES)))
+               .join(orders, "order_id")
+               .select("order_id", "request_id", "new_status", "new_total", "requested_at",
+                       "stored_status", "stored_total"))
+    logs = updates.groupBy("order_id").applyInPandasWithState(
+        _order_audit_state, AUDIT_SCHEMA, "updates string", "append", "NoTimeout")
+
+    def handle(batch, epoch):
+        store.append(batch.withColumn("_gen", F.lit(epoch).cast("bigint")),
+                     f"{name}/audit_generations", epoch)
+
+    query = (logs.writeStream
+             .option("checkpointLocation", store.path(f"{name}/checkpoint"))
+             .foreachBatch(handle)
+             .trigger(availableNow=True)
+             .start())
+    query.awaitTermination()
+    schema = StructType(spark.createDataFrame([], AUDIT_SCHEMA).schema.fields
+                        + [StructField("_gen", LongType())])
     gens = store.read_appended(f"{name}/audit_generations", schema)
     latest = gens.groupBy("order_id").agg(F.max("_gen").alias("_gen"))
     return (gens.join(latest, ["order_id", "_gen"], "left_semi")
