@@ -6,6 +6,8 @@ read by path, so documents of any shape flow through the same plan."""
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -215,14 +217,8 @@ def doc_add_backlit(catalog_docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     collection with every other document's text unchanged."""
     d = with_variant(catalog_docs)
     kb = F.coalesce(is_keyboard(F.col("v")), F.lit(False))
-    top = F.from_json(F.col("doc"), "map<string,variant>")
-    specs = F.from_json(F.get_json_object(F.col("doc"), "$.specs"), "map<string,variant>")
-    new_specs = F.map_concat(F.map_filter(specs, lambda k, _: k != "backlit"),
-                             F.create_map(F.lit("backlit"), F.parse_json(F.lit("true"))))
-    new_doc = F.to_json(F.transform_values(
-        top, lambda k, val: F.when(k == "specs", F.parse_json(F.to_json(new_specs)))
-        .otherwise(val)))
-    collection = d.select("product_id", F.when(kb, new_doc).otherwise(F.col("doc")).alias("doc"))
+    collection = doc_update_many(catalog_docs, is_keyboard(F.col("v")),
+                                 specs={"backlit": F.lit(True)})
     keyboards = (envelope(d).where(kb)
                  .select("product_id", "name",
                          as_written(F.col("doc"), "$.specs.switch_type").alias("switch_type"),
@@ -274,3 +270,126 @@ def product_pages(catalog_docs: DataFrame, k: int = 5) -> DataFrame:
     for p in pages[1:]:
         out = out.unionByName(p)
     return out
+
+
+# Generic collection operations ---------------------------------------------------------
+def doc_find(docs: DataFrame, predicate: Column | None = None, fields: list[str] | None = None,
+             sort: list[Column] | None = None, k: int | None = None) -> DataFrame:
+    """Documents matching a predicate over envelope columns (``name``, ``price_num``,
+    ``category``, ``active``, ``v`` ...), projected, sorted and limited. With ``k`` the
+    sort must end with a unique key."""
+    d = envelope(with_variant(docs))
+    if predicate is not None:
+        d = d.where(F.coalesce(predicate, F.lit(False)))
+    if sort:
+        d = d.orderBy(*sort)
+    if k is not None:
+        d = d.limit(k)
+    return d.select(*(fields or ["product_id", "doc"]))
+
+
+def doc_find_one(docs: DataFrame, predicate: Column | None = None,
+                 per: str | None = None) -> DataFrame:
+    """One matching document (the lowest product_id), or one per value of ``per``."""
+    d = envelope(with_variant(docs))
+    if predicate is not None:
+        d = d.where(F.coalesce(predicate, F.lit(False)))
+    if per is None:
+        return d.orderBy("product_id").limit(1).select("product_id", "doc")
+    return (d.where(F.col(per).isNotNull()).groupBy(per)
+            .agg(F.min(F.struct("product_id", "doc")).alias("m"))
+            .select(per, "m.product_id", "m.doc"))
+
+
+def doc_exists(v: Column, path: str) -> Column:
+    """True when the field exists, also when it holds JSON null."""
+    return F.variant_get(v, path, "variant").isNotNull()
+
+
+def doc_in(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """Documents whose product_id is in ``ids`` (a semi join, for id sets of any size)."""
+    return docs.join(ids.select("product_id"), "product_id", "left_semi")
+
+
+def doc_project(docs: DataFrame, paths: list[str], keep_id: bool = True) -> DataFrame:
+    """Chosen top-level or nested fields as written; absent fields stay absent (null)."""
+    cols = [F.get_json_object(F.col("doc"), f"$.{p}").alias(p.replace(".", "_")) for p in paths]
+    return docs.select(*(["product_id"] if keep_id else []), *cols)
+
+
+def doc_count(docs: DataFrame, predicate: Column | None = None) -> DataFrame:
+    d = envelope(with_variant(docs))
+    cond = F.lit(True) if predicate is None else F.coalesce(predicate, F.lit(False))
+    return d.agg(F.count_if(cond).alias("documents"))
+
+
+def doc_insert(docs: DataFrame, new_docs: DataFrame) -> DataFrame:
+    """The collection with new documents appended; ids must stay unique, so the job
+    fails when a new document reuses an existing or repeated id."""
+    clash = (new_docs.select("product_id").unionAll(docs.select("product_id"))
+             .groupBy("product_id").count().where(F.col("count") > 1))
+    if not clash.isEmpty():
+        raise ValueError("duplicate document ids: " +
+                         ", ".join(str(r.product_id) for r in clash.limit(5).collect()))
+    return docs.unionByName(new_docs.select("product_id", "doc"))
+
+
+def _json_value(value: Column) -> Column:
+    """A column value as a Variant holding the same JSON value (text stays text)."""
+    wrapped = F.to_json(F.array(value))
+    return F.parse_json(wrapped.substr(F.lit(2), F.length(wrapped) - 2))
+
+
+def set_fields(doc: Column, top: Mapping[str, Column] | None = None,
+               specs: Mapping[str, Column] | None = None,
+               inc: Mapping[str, Column] | None = None) -> Column:
+    """A document's JSON text with top-level fields set, ``specs`` fields set and
+    numeric top-level fields incremented; everything else is kept."""
+    fields = F.from_json(doc, "map<string,variant>")
+    changes = {name: _json_value(value) for name, value in (top or {}).items()}
+    for name, step in (inc or {}).items():
+        current = F.coalesce(F.try_variant_get(F.parse_json(doc), f"$.{name}", "double"),
+                             F.lit(0.0))
+        changes[name] = F.parse_json((current + step).cast("string"))
+    if specs:
+        spec_map_v = F.coalesce(F.from_json(F.get_json_object(doc, "$.specs"), "map<string,variant>"),
+                                F.create_map().cast("map<string,variant>"))
+        spec_changes = F.create_map(*[x for name, value in specs.items()
+                                      for x in (F.lit(name), _json_value(value))])
+        merged = F.map_concat(F.map_filter(spec_map_v, lambda k, _: ~k.isin(list(specs))),
+                              spec_changes)
+        changes["specs"] = F.parse_json(F.to_json(merged))
+    names = list(changes)
+    kept = F.map_filter(fields, lambda k, _: ~k.isin(names))
+    added = F.create_map(*[x for name in names for x in (F.lit(name), changes[name])])
+    return F.to_json(F.map_concat(kept, added))
+
+
+def doc_update_many(docs: DataFrame, predicate: Column, **changes) -> DataFrame:
+    """The collection with ``set_fields`` applied to every matching document (the
+    predicate may use the envelope columns)."""
+    d = envelope(with_variant(docs))
+    hit = F.coalesce(predicate, F.lit(False))
+    return d.select("product_id", F.when(hit, set_fields(F.col("doc"), **changes))
+                    .otherwise(F.col("doc")).alias("doc"))
+
+
+def doc_update_one(docs: DataFrame, predicate: Column, **changes) -> DataFrame:
+    """``set_fields`` on the first matching document (lowest product_id) only."""
+    d = envelope(with_variant(docs))
+    first = (d.where(F.coalesce(predicate, F.lit(False))).select(F.min("product_id").alias("_id")))
+    return (d.join(F.broadcast(first), F.col("product_id") == F.col("_id"), "left")
+            .select("product_id", F.when(F.col("_id").isNotNull(), set_fields(F.col("doc"), **changes))
+                    .otherwise(F.col("doc")).alias("doc")))
+
+
+def doc_delete_one(docs: DataFrame, predicate: Column) -> DataFrame:
+    """The collection without its first matching document (lowest product_id)."""
+    d = envelope(with_variant(docs))
+    first = d.where(F.coalesce(predicate, F.lit(False))).select(F.min("product_id").alias("product_id"))
+    return docs.join(first.where(F.col("product_id").isNotNull()), "product_id", "left_anti")
+
+
+def doc_to_json(col: Column) -> Column:
+    """Compact JSON text of a struct, map or Variant column."""
+    return F.to_json(col)

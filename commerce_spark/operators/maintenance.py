@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from ..functions.money import dec
 from .common import lines_per_order
+from .tables import cascade_delete, restrict_delete
 
 
 def _cutoff(as_of: str, days: int):
@@ -33,18 +34,15 @@ def cascade_delete_orders(shop_orders: DataFrame, order_items: DataFrame,
     deleted = (shop_orders.where((F.col("status") == "cancelled")
                                  & (F.col("ordered_at") < _cutoff(as_of, days)))
                .select("order_id"))
-    return (shop_orders.join(deleted, "order_id", "left_anti"),
-            order_items.join(deleted, "order_id", "left_anti"), deleted)
+    out = cascade_delete(shop_orders, "order_id", deleted, {"lines": (order_items, "order_id")})
+    return out["parents"], out["lines"], deleted
 
 
 def restrict_delete_products(products: DataFrame, order_items: DataFrame) -> DataFrame:
     """Inactive products, each deleted unless an order line still names it."""
     cand = products.where(F.col("active") == F.lit(False)).select("product_id")
-    referenced = order_items.select("product_id").distinct().withColumn("_ref", F.lit(True))
-    judged = cand.join(referenced, "product_id", "left")
-    return judged.select("product_id", F.col("_ref").isNull().alias("deleted"),
-                         F.when(F.col("_ref").isNotNull(), F.lit("referenced_by_order_items"))
-                         .alias("reason"))
+    return restrict_delete(products, "product_id", cand,
+                           {"order_items": (order_items, "product_id")})
 
 
 def archive_delivered(shop_orders: DataFrame, as_of: str = "2027-01-01",

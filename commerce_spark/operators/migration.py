@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from ..sources.extracts import ORDER_STATUSES
 from .common import dense_ids, top_k
+from .tables import first_per_key
 
 SLOTS = (1, 2, 3)
 
@@ -39,13 +40,11 @@ def rekey_flat_products(flat_products: DataFrame, categories: DataFrame) -> Data
 
 def extract_customers(wide_orders: DataFrame) -> DataFrame:
     """One customer per distinct email; name and phone from its earliest order."""
-    first = F.struct(F.col("ordered_at").isNull().alias("undated"), "ordered_at", "order_id",
-                     "customer_name", "customer_phone")
-    per_email = (wide_orders.where(F.col("customer_email").isNotNull())
-                 .groupBy(F.col("customer_email").alias("email"))
-                 .agg(F.min(first).alias("f"))
-                 .select("email", F.col("f.customer_name").alias("name"),
-                         F.col("f.customer_phone").alias("phone")))
+    rows = wide_orders.where(F.col("customer_email").isNotNull()).select(
+        F.col("customer_email").alias("email"), F.col("customer_name").alias("name"),
+        F.col("customer_phone").alias("phone"), "ordered_at", "order_id")
+    per_email = first_per_key(rows, ["email"], [F.col("ordered_at").isNull(), F.col("ordered_at"),
+                                                F.col("order_id")]).select("email", "name", "phone")
     return dense_ids(per_email, ["email"], "customer_id").select("customer_id", "name", "email",
                                                                   "phone")
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ..functions.money import dec, mean_half_up
 from .common import top_k
+from .tables import update_where
 
 
 def price_range(products: DataFrame, lo=100, hi=500) -> DataFrame:
@@ -121,10 +122,8 @@ def category_stockouts(categories: DataFrame, products: DataFrame) -> DataFrame:
 def deactivate_sold_out(products: DataFrame) -> DataFrame:
     """All products, with active false where stock is 0, and whether that changed it."""
     out = F.col("stock") == 0
-    return products.select(
-        "product_id", "name", "description", "price", "stock", "category_id", "created_at",
-        F.when(out, F.lit(False)).otherwise(F.col("active")).alias("active"),
-        F.coalesce(out & F.coalesce(F.col("active"), F.lit(True)), F.lit(False)).alias("changed"))
+    changed = F.coalesce(out & F.coalesce(F.col("active"), F.lit(True)), F.lit(False))
+    return update_where(products.withColumn("changed", changed), out, {"active": F.lit(False)})
 
 
 def filtered_counts(products: DataFrame, wide_orders: DataFrame, term: str = "laptop",
