@@ -4,9 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
-# Settings every job relies on: UTC wall clock for timestamp_ntz arithmetic,
-# adaptive execution for runtime re-planning of joins and skewed shuffles.
+# Settings the jobs are designed for: UTC wall clock, adaptive execution for runtime
+# re-planning of joins and skewed shuffles, and a disk-backed state store, since the
+# request streams remember every request id they have seen.
 RECOMMENDED_CONF = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
