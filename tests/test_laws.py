@@ -105,3 +105,12 @@ def test_random_sample_is_repeatable_and_eligible(spark, small_dir):
     assert len(rows) == min(5, eligible.count())
     assert set(rows) <= set(row_set(eligible.collect()))
     assert rows != row_set(other.collect()) or eligible.count() <= 5
+
+
+def test_request_job_decides_every_request_once(spark, odd_dir):
+    decisions = job("apply_request_feed")(spark, odd_dir)
+    reqs = Extracts(spark, odd_dir).shop_requests
+    assert decisions.count() == reqs.select("request_id").distinct().count()
+    assert decisions.select("request_id").distinct().count() == decisions.count()
+    assert decisions.where(F.col("accepted") & F.col("reason").isNotNull()).count() == 0
+    assert decisions.where(~F.col("accepted") & F.col("reason").isNull()).count() == 0

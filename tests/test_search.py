@@ -45,3 +45,33 @@ def test_substring_case_and_null_description(spark):
     accents = {r.product_id for r in SE.substring_search(products, "portatil").collect()}
     assert ci == {1, 2} and cs == {2} and accents == set()
     assert {r.product_id for r in SE.substring_search(products, "").collect()} == {1, 2, 3, 4}
+
+
+def _normalize(word):
+    import unicodedata
+    w = "".join(c for c in unicodedata.normalize("NFD", word.lower()) if not unicodedata.combining(c))
+    if len(w) > 4 and w.endswith("es"):
+        return w[:-2]
+    if len(w) > 3 and w.endswith("s"):
+        return w[:-1]
+    return w
+
+
+@pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
+@pytest.mark.parametrize("term", ["laptop", "Ratón", "ssd", "portátiles", "monitor"])
+def test_fulltext_matches_plain_python(spark, request, which, term):
+    import re
+
+    import pandas as pd
+    d = request.getfixturevalue(which)
+    products = pd.read_parquet(f"{d}/products.parquet")
+    target = _normalize(term)
+    expected = set()
+    for pid, name, desc in zip(products.product_id, products.name, products.description):
+        if desc is None or name is None:
+            continue
+        words = re.findall(r"[^\W_]+", f"{name} {desc}")
+        if any(_normalize(w) == target for w in words):
+            expected.add(int(pid))
+    got = {r.product_id for r in SE.fulltext_search(Extracts(spark, d).products, term).collect()}
+    assert got == expected
