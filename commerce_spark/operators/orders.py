@@ -174,13 +174,16 @@ def _product_lists(lines: DataFrame) -> DataFrame:
 
 def order_product_list(shop_orders: DataFrame, customers: DataFrame, order_items: DataFrame,
                        products: DataFrame) -> DataFrame:
-    """Per order with complete lines: one text of its products and quantities."""
+    """Per order with complete lines: one text of its products and quantities.
+
+    Lines with a known product are listed per order first; the inner join with the
+    order headers of known customers then drops lists of unknown orders, so orders
+    and customers are read once."""
     lines = (distinct_lines(order_items)
              .join(products.select("product_id", F.col("name").alias("product_name")),
                    "product_id"))
     orders = shop_orders.join(customers.select("customer_id", F.col("name").alias("customer")),
                               "customer_id")
-    lines = lines.join(orders.select("order_id"), "order_id", "left_semi")
     return (orders.join(_product_lists(lines), "order_id")
             .select("order_id", "customer", "status", "total", "products"))
 

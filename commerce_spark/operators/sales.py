@@ -31,7 +31,11 @@ def category_sales(categories: DataFrame, products: DataFrame, order_items: Data
     Lines are first reduced per (product, order) and per product, then mapped to
     categories: distinct order counts need the order ids, so the pre-aggregation
     keeps (category, order) pairs and counts them in a second aggregate."""
-    lines = distinct_lines(order_items)
+    # Partitioned once on (product, order): the copy removal and the first aggregate
+    # both run inside that partitioning (an item belongs to one product and order).
+    lines = (order_items.select("item_id", "order_id", "product_id", "quantity", "subtotal")
+             .repartition("product_id", "order_id")
+             .dropDuplicates(["product_id", "order_id", "item_id"]))
     prod_cat = products.select("product_id", "category_id").where(F.col("category_id").isNotNull())
     by_cat_order = (lines.groupBy("product_id", "order_id")
                     .agg(F.sum("quantity").alias("q"), F.sum("subtotal").alias("s"))
