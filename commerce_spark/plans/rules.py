@@ -140,17 +140,31 @@ def apply_request_feed(spark: SparkSession, data_dir: str) -> DataFrame:
         decisions.append(df.select("request_id", F.lit(kind).alias("kind"), "accepted", "reason"))
 
     orders, lines, products = x.shop_orders, x.order_items, x.products
-    status_dec, orders = RU.apply_status_changes(orders, valid)
-    status_dec, orders = status_dec.checkpoint(), orders.checkpoint()
+    requested = valid.select("request_id", F.col("requested_at").alias("changed_at")).dropDuplicates(
+        ["request_id"])
+    status_dec, after_status = RU.apply_status_changes(orders, valid)
+    status_dec, after_status = status_dec.checkpoint(), after_status.checkpoint()
     keep(status_dec, "status")
+    trail = [_status_trail(status_dec, orders, requested)]
+    orders = after_status
     audit, orders = RU.audit_order_changes(orders, valid)
     audit, orders = audit.checkpoint(), orders.checkpoint()
+    trail.append(audit.select("request_id", "order_id", F.lit("order_update").alias("kind"),
+                              "old_status", "new_status", "old_total", "new_total", "changed_at"))
     keep(valid.where(F.col("kind") == "order_update").dropDuplicates(["request_id"])
          .join(audit.select("request_id", F.lit(True).alias("_logged")), "request_id", "left")
          .select("request_id", F.lit(True).alias("accepted"),
                  F.lit(None).cast("string").alias("reason")), "order_update")
     out = RU.cancel_orders(orders, lines, products, valid)
-    keep(out["decisions"].checkpoint(), "cancel")
+    cancel_dec = out["decisions"].checkpoint()
+    keep(cancel_dec, "cancel")
+    trail.append(cancel_dec.where("accepted")
+                 .join(orders.select("order_id", F.col("status").alias("old_status"),
+                                     F.col("total").alias("old_total")), "order_id")
+                 .join(requested, "request_id")
+                 .select("request_id", "order_id", F.lit("cancel").alias("kind"), "old_status",
+                         F.lit("cancelled").alias("new_status"), "old_total",
+                         F.col("old_total").alias("new_total"), "changed_at"))
     orders, products = out["orders"].checkpoint(), out["products"].checkpoint()
     out = RU.add_order_items(orders, products, lines, valid)
     keep(out["decisions"].checkpoint(), "add_item")
@@ -173,6 +187,26 @@ def apply_request_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     store.publish(orders, "feed/shop_orders")
     store.publish(lines, "feed/order_items")
     store.publish(products, "feed/products")
-    store.publish(audit, "feed/order_audit")
+    audit_trail = trail[0]
+    for t in trail[1:]:
+        audit_trail = audit_trail.unionByName(t)
+    store.publish(audit_trail, "feed/order_audit")
     store.publish(all_decisions.where(~F.col("accepted")), "feed/rejected_requests")
     return all_decisions
+
+
+def _status_trail(decisions: DataFrame, orders: DataFrame, requested: DataFrame) -> DataFrame:
+    """Audit rows of accepted status changes that moved an order to another status:
+    the status before a request is the status after the order's previous request,
+    or the stored one."""
+    from ..operators.sequence import running_last
+    known = decisions.where(F.col("status_after").isNotNull())
+    before = running_last(known, "order_id", "request_id", "status_after", "_before")
+    stored = orders.select("order_id", F.col("status").alias("_stored"), F.col("total").alias("_total"))
+    return (before.where("accepted").join(stored, "order_id").join(requested, "request_id")
+            .select("request_id", "order_id", F.lit("status").alias("kind"),
+                    F.coalesce("_before", "_stored").alias("old_status"),
+                    F.col("status_after").alias("new_status"),
+                    F.col("_total").alias("old_total"), F.col("_total").alias("new_total"),
+                    "changed_at")
+            .where(F.coalesce(F.col("old_status") != F.col("new_status"), F.lit(False))))
