@@ -65,11 +65,17 @@ def greedy_accept(candidates: DataFrame, budgets: DataFrame, key: str, order: st
     within the budget; the first request past it is refused and the next round
     starts after it with the smaller budget. Requests larger than the remaining
     budget can never fit later, so each round only looks at smaller ones and the
-    refused quantity strictly decreases from round to round."""
-    cands = candidates.select(key, order, qty).checkpoint()
-    state = budgets.select(key, F.lit(-1).cast("bigint").alias("_p"),
-                           F.col(budget).cast("bigint").alias("_r")).where(F.col("_r").isNotNull())
-    accepted = []
+    refused quantity strictly decreases from round to round. Keys whose total demand
+    fits their budget skip the rounds entirely."""
+    budget_by_key = budgets.select(key, F.col(budget).cast("bigint").alias("_r")) \
+        .where(F.col("_r").isNotNull())
+    # Keys whose whole demand fits accept every request without any ordering work.
+    demand = candidates.groupBy(key).agg(F.sum(qty).alias("_demand"))
+    fits = demand.join(budget_by_key, key).where(F.col("_demand") <= F.col("_r")).select(key)
+    accepted = [candidates.join(fits, key, "left_semi").select(key, order)]
+    cands = candidates.select(key, order, qty).join(fits, key, "left_anti").checkpoint()
+    state = (budget_by_key.join(cands.select(key).distinct(), key, "left_semi")
+             .select(key, F.lit(-1).cast("bigint").alias("_p"), "_r"))
     while True:
         c = (cands.join(state, key)
              .where((F.col(order) > F.col("_p")) & (F.col(qty) <= F.col("_r"))))
