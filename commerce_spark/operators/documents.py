@@ -200,9 +200,10 @@ def doc_categories_over(catalog_docs: DataFrame, min_count: float | None = None)
               .groupBy("category").agg(F.count(F.lit(1)).alias("total")))
     if min_count is not None:
         return counts.where(F.col("total") >= F.lit(min_count))
-    everything = counts.select(F.sum("total")).scalar()
-    groups = counts.select(F.count(F.lit(1))).scalar()
-    return counts.where(F.col("total") * groups >= everything).select("category", "total")
+    overall = counts.select(F.struct(F.sum("total").alias("all"),
+                                     F.count(F.lit(1)).alias("groups"))).scalar()
+    return (counts.where(F.col("total") * overall["groups"] >= overall["all"])
+            .select("category", "total"))
 
 
 def is_keyboard(v: Column) -> Column:

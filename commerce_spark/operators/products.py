@@ -33,10 +33,9 @@ def above_average_price(products: DataFrame) -> DataFrame:
     """Products priced strictly above the exact mean price of all products.
 
     ``price > sum/count`` is compared as ``price * count > sum`` so the mean is
-    never rounded; sum and count are scalar subqueries evaluated once."""
-    total = products.select(F.sum("price")).scalar()
-    count = products.select(F.count("price")).scalar()
-    return (products.where(F.col("price") * count > total)
+    never rounded; sum and count come from one scalar subquery evaluated once."""
+    stats = products.select(F.struct(F.sum("price").alias("s"), F.count("price").alias("n"))).scalar()
+    return (products.where(F.col("price") * stats["n"] > stats["s"])
             .select("product_id", "name", "price"))
 
 
