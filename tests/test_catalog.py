@@ -121,3 +121,41 @@ def test_seeded_documents(spark, small_dir):
                 assert s == int(v)
             else:
                 assert isinstance(s, (str, int, float))
+
+
+def test_backlit_keyboards_and_attribute_merge(spark, odd_dir):
+    from commerce_spark.operators import documents as D
+    from commerce_spark.operators.attributes import merge_spec_attributes
+    x = Extracts(spark, odd_dir)
+    f = _frames(odd_dir)
+    docs = {}
+    for pid, text in zip(f["catalog_docs"].product_id, f["catalog_docs"].doc):
+        try:
+            docs[int(pid)] = json.loads(text)
+        except ValueError:
+            docs[int(pid)] = None
+    expected = {}
+    for pid, doc in docs.items():
+        specs = doc.get("specs") if isinstance(doc, dict) else None
+        if isinstance(doc, dict) and doc.get("category") == "Peripherals" and isinstance(specs, dict) \
+                and "switch_type" in specs:
+            st = specs["switch_type"]
+            name = doc.get("name") if isinstance(doc.get("name"), str) else None
+            expected[pid] = (name, None if st is None else st if isinstance(st, str) else json.dumps(st))
+    keyboards, collection = D.doc_add_backlit(x.catalog_docs)
+    assert {r.product_id: (r.name, r.switch_type) for r in keyboards.collect()} == expected
+    for r in collection.collect():
+        if r.product_id in expected:
+            assert json.loads(r.doc)["specs"]["backlit"] is True
+
+    attrs = pd.read_parquet(f"{odd_dir}/product_attributes.parquet")
+    existing = {(int(p), a): v for p, a, v in zip(attrs.product_id, attrs.attribute, attrs.value)}
+    known = set(int(p) for p in f["products"].product_id)
+    eav = {(r.product_id, r.attribute): r.value for r in D.catalog_to_eav(x.catalog_docs).collect()}
+    expected = {k: (v, "existing") for k, v in existing.items()}
+    for k, v in eav.items():
+        if k[0] in known and k not in existing:
+            expected[k] = (v, "inserted")
+    merged = merge_spec_attributes(x.product_attributes, D.catalog_to_eav(x.catalog_docs), x.products)
+    got = {(r.product_id, r.attribute): (r.value, r.source) for r in merged.collect()}
+    assert got == expected
