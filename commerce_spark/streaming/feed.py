@@ -11,7 +11,8 @@ replayed after a stop or an executor loss changes nothing twice:
 * derived tables are recomputed for the keys a batch touches and published as
   new generations tagged with the batch id, and readers take the latest one;
 * per-order history for the audit log lives in keyed streaming state
-  (``applyInPandasWithState``), checkpointed with the stream.
+  (``applyInPandasWithState``) and per-product stock changes in a streaming
+  aggregation, both checkpointed with the stream.
 
 Results are independent of arrival order: late files and redelivered copies give
 the same final tables as the batch jobs over the whole feed.
@@ -184,39 +185,42 @@ def stream_stock_levels(spark: SparkSession, feed_path: str, products: DataFrame
     """Maintain running stock per product: valid line additions lower it, the first
     removal request of an existing line raises it by the line's quantity.
 
-    The state store keeps one key per counted event (request, or removed item), so
-    each micro-batch holds exactly the new events. Each batch publishes a new level
-    table tagged with its batch id; a replayed batch is skipped."""
-    lines = distinct_lines(order_items).select("item_id", "product_id", "quantity")
-    level_schema = "product_id bigint, level bigint, _epoch bigint"
-
-    def handle(store, name, batch, epoch):
-        levels_name = f"{name}/levels"
-        current = (store.read(levels_name) if store.exists(levels_name)
-                   else spark.createDataFrame([], level_schema))
-        done = current.agg(F.max("_epoch")).collect()[0][0]
-        if done is not None and done >= epoch:
-            return
-        adds = (batch.where((F.col("kind") == "add_item") & (F.col("quantity") >= 1))
-                .join(products.select("product_id"), "product_id", "left_semi")
-                .select("product_id", (-F.col("quantity")).cast("bigint").alias("d")))
-        removes = (batch.where(F.col("kind") == "remove_item").select("item_id")
-                   .join(lines, "item_id")
-                   .select("product_id", F.col("quantity").cast("bigint").alias("d")))
-        deltas = adds.unionByName(removes).groupBy("product_id").agg(F.sum("d").alias("d"))
-        start = products.select("product_id", F.col("stock").cast("bigint").alias("_stock"))
-        merged = (current.select("product_id", "level")
-                  .join(deltas, "product_id", "full")
-                  .join(start, "product_id")
-                  .select("product_id",
-                          F.when(F.col("_stock").isNull(), F.lit(None).cast("bigint"))
-                          .otherwise(F.coalesce("level", "_stock") + F.coalesce("d", F.lit(0)))
-                          .alias("level"),
-                          F.lit(epoch).cast("bigint").alias("_epoch")))
-        store.publish(merged, levels_name)
-
-    store = _run(spark, "stock_levels", feed_path, handle, files_per_batch, stock_event_key())
+    One stateful ``dropDuplicates`` keeps exactly the events that count; a stream-static
+    join gives each event its product and signed quantity; a streaming aggregation keeps
+    each product's running change in state (update mode). Each micro-batch appends the
+    current level of the products it touched, keyed by batch id; readers take the
+    latest row per product."""
+    store = TableStore(spark, feed_path)
     name = _stream_name("stock_levels", feed_path)
-    if not store.exists(f"{name}/levels"):
-        return spark.createDataFrame([], "product_id bigint, level bigint")
-    return store.read(f"{name}/levels").select("product_id", "level")
+    lines = distinct_lines(order_items).select(
+        "item_id", F.col("product_id").alias("_line_product"), F.col("quantity").alias("_line_qty"))
+    stock = products.select("product_id", F.col("stock").cast("bigint").alias("_stock"))
+    events = (read_feed(spark, feed_path, files_per_batch)
+              .withColumn("_dedupe", stock_event_key()).dropDuplicates(["_dedupe"])
+              .join(lines, "item_id", "left"))
+    add = (F.col("kind") == "add_item") & (F.col("quantity") >= 1)
+    remove = F.col("kind") == "remove_item"
+    changes = (events.select(
+        F.when(add, F.col("product_id")).when(remove, F.col("_line_product")).alias("product_id"),
+        F.when(add, -F.col("quantity").cast("bigint")).when(remove, F.col("_line_qty").cast("bigint"))
+        .alias("d"))
+        .where(F.col("product_id").isNotNull())
+        .join(products.select("product_id"), "product_id", "left_semi")
+        .groupBy("product_id").agg(F.sum("d").alias("_change")))
+
+    def handle(batch, epoch):
+        levels = batch.join(stock, "product_id").select(
+            "product_id", (F.col("_stock") + F.col("_change")).alias("level"),
+            F.lit(epoch).cast("bigint").alias("_gen"))
+        store.append(levels, f"{name}/level_generations", epoch)
+
+    query = (changes.writeStream.outputMode("update")
+             .option("checkpointLocation", store.path(f"{name}/checkpoint"))
+             .foreachBatch(handle)
+             .trigger(availableNow=True)
+             .start())
+    query.awaitTermination()
+    gens = store.read_appended(f"{name}/level_generations",
+                               "product_id bigint, level bigint, _gen bigint")
+    latest = gens.groupBy("product_id").agg(F.max("_gen").alias("_gen"))
+    return gens.join(latest, ["product_id", "_gen"], "left_semi").select("product_id", "level")
