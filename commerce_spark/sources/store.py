@@ -42,6 +42,12 @@ def _committed_children(spark: SparkSession, folder: str, prefix: str) -> list[s
     return sorted(names)
 
 
+# Version of the folder layout under the storage root. Raise it whenever a job changes
+# what it keeps there (table names, stream state, checkpoints), so outputs and stream
+# checkpoints written by an older layout are never resumed by newer code.
+LAYOUT_VERSION = 2
+
+
 def _stamp() -> str:
     # Sortable by time; the random suffix keeps concurrent writers apart.
     return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
@@ -56,7 +62,7 @@ class TableStore:
         self.spark = spark
         base = (root or f"{storage_root(spark)}/commerce_tables").rstrip("/")
         tag = hashlib.sha1(scope.encode()).hexdigest()[:12] if scope else "default"
-        self.root = f"{base}/{tag}"
+        self.root = f"{base}/layout-{LAYOUT_VERSION}/{tag}"
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
