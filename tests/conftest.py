@@ -12,13 +12,15 @@ def data_root() -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    scratch = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     session = build_session("local[4]", "commerce_spark_tests", {
         "spark.sql.shuffle.partitions": "4",
-        "spark.checkpoint.dir": f"{scratch}/checkpoints",
         "spark.driver.memory": "4g",
     })
     session.sparkContext.setLogLevel("ERROR")
+    sc = session.sparkContext
+    if not (sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()):
+        # no shared folder configured: give this test session its own scratch folder
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="run-", dir="/tmp"))
     yield session
     session.stop()
 
