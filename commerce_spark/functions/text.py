@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import unicodedata
+from functools import cache
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -11,14 +12,17 @@ from pyspark.sql import functions as F
 WORD_PATTERN = r"[\p{L}\p{N}]+"
 
 
+@cache
 def _accent_table() -> tuple[str, str]:
     """Characters whose canonical decomposition is one base character plus
     combining marks, paired with that base character (so 'á' -> 'a', 'ñ' -> 'n').
 
-    Derived from the Unicode database rather than listed by hand.
+    Derived from the whole Unicode database on first use rather than listed by hand.
     """
     src, dst = [], []
-    for cp in range(0x00C0, 0x3000):
+    for cp in range(0x00C0, 0x110000):
+        if 0xD800 <= cp <= 0xDFFF:
+            continue
         ch = chr(cp)
         decomposed = unicodedata.normalize("NFD", ch)
         if decomposed == ch:
@@ -30,13 +34,11 @@ def _accent_table() -> tuple[str, str]:
     return "".join(src), "".join(dst)
 
 
-_ACCENTED, _BASES = _accent_table()
-
-
 def fold_accents(col: Column) -> Column:
     """Remove accents: map precomposed letters to their base letter and drop
     any combining marks already present in the text."""
-    return F.regexp_replace(F.translate(col, _ACCENTED, _BASES), r"\p{M}+", "")
+    accented, bases = _accent_table()
+    return F.regexp_replace(F.translate(col, accented, bases), r"\p{M}+", "")
 
 
 def normalize_word(word: Column) -> Column:
@@ -55,7 +57,8 @@ def _strip_plural(w: Column) -> Column:
 def folded_text(text: Column) -> Column:
     """Lower-cased text with precomposed accented letters mapped to their base letter.
     Both steps map letters to letters, so word boundaries are unchanged."""
-    return F.translate(F.lower(text), _ACCENTED, _BASES)
+    accented, bases = _accent_table()
+    return F.translate(F.lower(text), accented, bases)
 
 
 def normalized_words(text: Column) -> Column:
