@@ -114,3 +114,13 @@ def test_request_job_decides_every_request_once(spark, odd_dir):
     assert decisions.select("request_id").distinct().count() == decisions.count()
     assert decisions.where(F.col("accepted") & F.col("reason").isNotNull()).count() == 0
     assert decisions.where(~F.col("accepted") & F.col("reason").isNull()).count() == 0
+
+
+def test_approximate_redundancy_is_within_five_percent(spark, small_dir, odd_dir):
+    for d in (small_dir, odd_dir):
+        exact = job("redundancy_profile")(spark, d).first()
+        approx = job("redundancy_profile_approx")(spark, d).first()
+        assert approx.total_rows == exact.total_rows
+        assert abs(approx.distinct_customers_est - exact.distinct_customers) <= \
+            0.05 * exact.distinct_customers
+        assert approx.redundant_rows_est == approx.total_rows - approx.distinct_customers_est
