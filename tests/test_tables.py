@@ -101,3 +101,14 @@ def test_collection_operations(spark):
     assert sorted(r.product_id for r in D.doc_delete_one(docs, F.col("price_num") > 0).collect()) == [2, 3]
     ids = spark.createDataFrame([(2,), (5,)], "product_id long")
     assert [r.product_id for r in D.doc_in(docs, ids).collect()] == [2]
+
+
+def test_values_that_would_not_load(spark):
+    from commerce_spark.operators.quality import check_convertible
+    # made-up export rows: clean numbers, text where a number is meant, an oversized amount
+    rows = spark.createDataFrame([(1, "16", "12.50"), (2, "16GB", "99999999999.99"),
+                                  (3, None, "N/A"), (4, "-3", None)],
+                                 "id long, ram string, price string")
+    got = {(r.row_id, r.column_name) for r in check_convertible(
+        rows, "id", {"ram": "int", "price": "decimal(10,2)"}).collect()}
+    assert got == {("2", "ram"), ("2", "price"), ("3", "price")}
