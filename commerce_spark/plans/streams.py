@@ -28,3 +28,9 @@ def stream_stock_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep running stock per product current as line additions and removals arrive."""
     x = Extracts(spark, data_dir)
     return FD.stream_stock_levels(spark, _feed(data_dir), x.products, x.order_items)
+
+
+def stream_status_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Decide status requests as they arrive on the feed, equal to apply_status_changes
+    over the whole feed."""
+    return FD.stream_status_changes(spark, _feed(data_dir), Extracts(spark, data_dir).shop_orders)

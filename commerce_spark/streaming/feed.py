@@ -224,3 +224,80 @@ def stream_stock_levels(spark: SparkSession, feed_path: str, products: DataFrame
                                "product_id bigint, level bigint, _gen bigint")
     latest = gens.groupBy("product_id").agg(F.max("_gen").alias("_gen"))
     return gens.join(latest, ["product_id", "_gen"], "left_semi").select("product_id", "level")
+
+
+# status changes -------------------------------------------------------------------
+STATUS_DECISIONS = ("order_id bigint, request_id bigint, accepted boolean, reason string, "
+                    "status_after string")
+
+
+def stream_status_changes(spark: SparkSession, feed_path: str, shop_orders: DataFrame,
+                          files_per_batch=None) -> DataFrame:
+    """Decide status requests as they arrive, equal to the batch rule over the whole
+    feed: 'cancelled' is final and only the five statuses are valid.
+
+    Requests are joined to the stored order (stream-static) and grouped by order into
+    keyed state holding that order's requests; each batch re-derives the touched
+    orders' decisions in request order and appends them as the newest generation, so
+    a late, earlier request corrects the decisions after it."""
+    statuses = list(ORDER_STATUSES)
+
+    # Defined here so it is shipped to the Python workers with the query.
+    def decide(key, batches, state):
+        import json
+
+        import pandas as pd
+        order_id = None if key[0] is None or pd.isna(key[0]) else int(key[0])
+        saved = json.loads(state.get[0]) if state.exists else {"known": False, "stored": None,
+                                                               "requests": {}}
+        for pdf in batches:
+            for r in pdf.itertuples(index=False):
+                saved["known"] = bool(r.known)
+                saved["stored"] = None if pd.isna(r.stored_status) else r.stored_status
+                saved["requests"].setdefault(str(r.request_id),
+                                             None if pd.isna(r.new_status) else r.new_status)
+        state.update((json.dumps(saved),))
+        rows, status = [], saved["stored"]
+        for rid in sorted(saved["requests"], key=int):
+            new = saved["requests"][rid]
+            if not saved["known"]:
+                rows.append((order_id, int(rid), False, "unknown_order", None))
+                continue
+            if status == "cancelled":
+                reason = "already_cancelled"
+            elif new not in statuses:
+                reason = "invalid_status"
+            else:
+                reason, status = None, new
+            rows.append((order_id, int(rid), reason is None, reason, status))
+        yield pd.DataFrame(rows, columns=["order_id", "request_id", "accepted", "reason",
+                                          "status_after"])
+
+    store = TableStore(spark, feed_path)
+    name = _stream_name("status_changes", feed_path)
+    orders = shop_orders.select("order_id", F.col("status").alias("stored_status"),
+                                F.lit(True).alias("known"))
+    requests = (read_feed(spark, feed_path, files_per_batch)
+                .where(F.col("kind") == "status")
+                .join(orders, "order_id", "left")
+                .select("order_id", "request_id", "new_status", "stored_status",
+                        F.coalesce("known", F.lit(False)).alias("known")))
+    decisions = requests.groupBy("order_id").applyInPandasWithState(
+        decide, STATUS_DECISIONS, "requests string", "append", "NoTimeout")
+
+    def handle(batch, epoch):
+        store.append(batch.withColumn("_gen", F.lit(epoch).cast("bigint")),
+                     f"{name}/decision_generations", epoch)
+
+    query = (decisions.writeStream
+             .option("checkpointLocation", store.path(f"{name}/checkpoint"))
+             .foreachBatch(handle)
+             .trigger(availableNow=True)
+             .start())
+    query.awaitTermination()
+    gens = store.read_appended(f"{name}/decision_generations", STATUS_DECISIONS + ", _gen bigint")
+    latest = gens.groupBy("order_id").agg(F.max("_gen").alias("_latest"))
+    current = gens.join(latest, gens["order_id"].eqNullSafe(latest["order_id"])
+                        & (gens["_gen"] == latest["_latest"]), "left_semi")
+    return (current.dropDuplicates(["request_id"])
+            .select("request_id", "order_id", "accepted", "reason", "status_after"))

@@ -90,3 +90,11 @@ def test_stock_level_stream_equals_definition(spark, small_dir, staged_feed):
         stock = products.loc[pid, "stock"]
         expected[int(pid)] = None if pd.isna(stock) else int(stock) + delta[pid]
     assert {r.product_id: r.level for r in got.collect()} == expected
+
+
+def test_status_stream_equals_batch(spark, small_dir, staged_feed):
+    x = Extracts(spark, small_dir)
+    got = _run_in_two_steps(staged_feed,
+                            lambda p: FD.stream_status_changes(spark, p, x.shop_orders, 1))
+    batch, _ = RU.apply_status_changes(x.shop_orders, x.shop_requests)
+    assert row_set(got.collect()) == row_set(batch.select(*got.columns).collect())
