@@ -125,7 +125,7 @@ def set_signatures(docs: DataFrame, n: int, percent: int, common: np.ndarray) ->
 
 
 def ngram_sets_of(docs: DataFrame, nodes: DataFrame, n: int, common: np.ndarray) -> DataFrame:
-    """The whole n-gram sets of the given nodes, once each: node, shingles. A bit table of fixed size
+    """The whole n-gram sets of the given nodes (id, node), once each: id, shingles. A bit table of fixed size
     keeps most other texts from leaving their task; the join drops the rest."""
     position = F.conv(F.hex(F.substring("node", 1, 3)), 16, 10).cast("int").alias("position")
     known = np.zeros(1 << FILTER_BITS, bool)
@@ -158,7 +158,7 @@ def ngram_sets_of(docs: DataFrame, nodes: DataFrame, n: int, common: np.ndarray)
                         ["node", "shingles"])
 
     return docs.select(F.col("text").cast("string")).mapInArrow(run, "node binary, shingles array<long>") \
-        .join(nodes, "node", "left_semi").dropDuplicates(["node"])
+        .join(nodes, "node").select("id", "shingles").dropDuplicates(["id"])
 
 
 def _differing_bits(a: str, b: str) -> Column:
@@ -166,20 +166,36 @@ def _differing_bits(a: str, b: str) -> Column:
     return sum(words[1:], words[0])
 
 
-def _verified(pairs: DataFrame, sets: DataFrame, docs: DataFrame, n: int, percent: int, common: np.ndarray) -> DataFrame:
-    """Of the pairs (a, b) of nodes, those whose whole n-gram sets are similar enough."""
+def _bounded(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) that their sizes and sketches allow, with the number of differing bits."""
     for side in "ab":
-        pairs = pairs.join(sets.select(F.col("node").alias(side), F.col("n_shingles").alias(f"n_{side}"),
+        pairs = pairs.join(sets.select(F.col("id").alias(side), F.col("n_shingles").alias(f"n_{side}"),
                                        F.col("sketch").alias(f"sketch_{side}")), side)
-    total = F.col("n_a") + F.col("n_b")
-    close = pairs.where((100 + percent) * _differing_bits("sketch_a", "sketch_b") <= (100 - percent) * total) \
-        .select("a", "b", "n_a", "n_b").checkpoint()
-    nodes = close.select(F.col("a").alias("node")).union(close.select("b")).distinct()
-    whole = ngram_sets_of(docs, nodes, n, common)
+    return pairs.withColumn("total", F.col("n_a") + F.col("n_b")) \
+        .withColumn("differing", _differing_bits("sketch_a", "sketch_b")) \
+        .where((100 + percent) * F.col("differing") <= (100 - percent) * F.col("total")) \
+        .select("a", "b", "total", "differing")
+
+
+def _similar(pairs: DataFrame, whole: DataFrame, percent: int) -> DataFrame:
+    """The pairs whose whole n-gram sets are similar enough."""
     for side in "ab":
-        close = close.join(whole.select(F.col("node").alias(side), F.col("shingles").alias(f"set_{side}")), side)
+        pairs = pairs.join(whole.select(F.col("id").alias(side), F.col("shingles").alias(f"set_{side}")), side)
     overlap = F.size(F.array_intersect("set_a", "set_b"))
-    return close.where(100 * overlap >= percent * (total - overlap)).select("a", "b").checkpoint()
+    return pairs.where(100 * overlap >= percent * (F.col("total") - overlap)).select("a", "b")
+
+
+def _grouped(rows: DataFrame, groups: DataFrame, column: str, name: str) -> DataFrame:
+    """``rows`` with the group of the given column as ``name``; what has no link is its own group."""
+    own = groups.select(F.col("node").alias(column), F.col("component").alias("_group"))
+    return rows.join(own, column, "left").withColumn(name, F.coalesce("_group", column)).drop("_group")
+
+
+def _merged(groups: DataFrame, links: DataFrame) -> DataFrame:
+    """Groups after adding links (a, b) between groups."""
+    wider = connected_components(links)
+    return _grouped(groups, wider, "component", "component").unionByName(
+        wider.join(groups.select("node"), "node", "left_anti")).checkpoint()
 
 
 def ngram_jaccard_groups(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
@@ -194,37 +210,45 @@ def ngram_jaccard_groups(docs: DataFrame, n: int = 5, percent: int = 80) -> Data
     signatures = set_signatures(docs, n, percent, common).checkpoint()
     sets = signatures.where("node IS NOT NULL").groupBy("node").agg(
         F.min("doc_id").alias("least"), F.first("n_shingles").alias("n_shingles"),
-        F.first("prefix").alias("prefix"), F.first("sketch").alias("sketch")).checkpoint()
+        F.first("prefix").alias("prefix"), F.first("sketch").alias("sketch")).checkpoint() \
+        .withColumn("id", F.monotonically_increasing_id())
 
-    columns = sets.select("node", "n_shingles", F.posexplode("prefix").alias("place", "gram"))
-    shared = columns.groupBy("gram").agg(F.min("node").alias("anchor"), F.count("*").alias("n")).where("n > 1").drop("n")
+    def whole_sets(pairs: DataFrame) -> DataFrame:
+        ids = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
+        nodes = sets.select("id", "node").join(ids, "id")
+        return ngram_sets_of(docs, nodes, n, common).checkpoint()
+
+    columns = sets.select("id", "n_shingles", F.posexplode("prefix").alias("place", "gram"))
+    shared = columns.groupBy("gram").agg(F.min("id").alias("anchor"), F.count("*").alias("n")).where("n > 1").drop("n")
     columns = columns.join(shared, "gram").checkpoint()
-    nearest = columns.where("node != anchor").groupBy("node", "anchor").count() \
-        .groupBy("node").agg(F.max_by("anchor", F.struct("count", "anchor")).alias("anchor"))
-    links = _verified(nearest.select(F.col("node").alias("b"), F.col("anchor").alias("a")), sets, docs, n, percent, common)
-    groups = connected_components(links).checkpoint()
+    nearest = columns.where("id != anchor").groupBy("id", "anchor").count() \
+        .groupBy("id").agg(F.max_by("anchor", F.struct("count", "anchor")).alias("a")).withColumnRenamed("id", "b")
+    close = _bounded(nearest, sets, percent).checkpoint()
+    groups = connected_components(_similar(close, whole_sets(close), percent)).checkpoint()
 
-    columns = columns.drop("anchor").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    columns = _grouped(columns.drop("anchor"), groups, "id", "component")
     blocks = columns.groupBy("gram", "component").count().groupBy("gram").agg(
         F.max_by("component", F.struct("count", "component")).alias("largest"), F.count("*").alias("n")).where("n > 1").drop("n")
     columns = columns.join(blocks, "gram").checkpoint()
     one, two = columns.where("component != largest").alias("x"), columns.alias("y")
     bound = F.least(F.expr("x.n_shingles - x.place"), F.expr("y.n_shingles - y.place"))
     across = one.join(two, (F.col("x.gram") == F.col("y.gram")) & (F.col("x.component") != F.col("y.component"))
-                      & ((F.col("y.component") == F.col("y.largest")) | (F.col("x.node") < F.col("y.node")))
+                      & ((F.col("y.component") == F.col("y.largest")) | (F.col("x.id") < F.col("y.id")))
                       & ((100 + percent) * bound >= percent * (F.col("x.n_shingles") + F.col("y.n_shingles")))) \
-        .select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct()
-    bridges = _verified(across, sets, docs, n, percent, common)
-    # Bridges join whole groups, so only groups are contracted further.
-    for side in "ab":
-        bridges = bridges.join(groups.select(F.col("node").alias(side), F.col("component").alias("c")), side, "left") \
-            .withColumn(side, F.coalesce("c", side)).drop("c")
-    joined = connected_components(bridges)
-
-    component = sets.select("node", "least").join(groups, "node", "left") \
-        .select("node", "least", F.coalesce("component", "node").alias("group")) \
-        .join(joined.select(F.col("node").alias("group"), "component"), "group", "left") \
-        .select("node", "least", F.coalesce("component", "group").alias("group"))
+        .select(F.col("x.id").alias("a"), F.col("y.id").alias("b")).distinct()
+    close = _bounded(across, sets, percent).checkpoint()
+    whole = whole_sets(close)
+    # The closest pair of two groups mostly joins them, which spares the others; then all that is left.
+    for closest in (True, False):
+        pairs = _grouped(_grouped(close, groups, "a", "group_a"), groups, "b", "group_b").where("group_a != group_b")
+        if closest:
+            pair = F.struct("a", "b", "total")
+            pairs = pairs.groupBy(F.least("group_a", "group_b").alias("group_a"), F.greatest("group_a", "group_b").alias("group_b")) \
+                .agg(F.min_by(pair, F.struct("differing", pair)).alias("pair")).select("group_a", "group_b", "pair.*")
+        links = _similar(pairs.select("a", "b", "total"), whole, percent)
+        groups = _merged(groups, _grouped(_grouped(links, groups, "a", "a"), groups, "b", "b"))
+
+    component = _grouped(sets.select("id", "node", "least"), groups, "id", "group")
     least = component.groupBy("group").agg(F.min("least").alias("component_id"))
     ids = component.join(least, "group").select("node", "component_id")
     alone = signatures.where("node IS NULL").select("doc_id", "n_shingles", F.col("doc_id").alias("component_id"))
