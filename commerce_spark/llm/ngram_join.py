@@ -10,7 +10,7 @@ can reach the threshold:
   whole n-gram sets, and give most of the groups.
 * What is left to multiply are blocks (columns) that hold rows of several groups. Every pair across
   groups is bounded by the sizes of both rows, the places of the column in them, and a parity
-  sketch (each n-gram flips one of 1024 bits, so differing bits bound the difference from below).
+  sketch (each n-gram flips one of at least 2 n bits, so differing bits bound the difference from below).
   Pairs that pass are verified as well.
 
 So no link that joins two groups is lost, and no pairs are made within a group.
@@ -32,7 +32,7 @@ from commerce_spark.llm.components import connected_components
 ORDER_SAMPLE = 4000
 ORDER_SIZE = 1 << 16
 FILTER_BITS = 24
-_SKETCH_BITS = 1024
+_LEAST_BITS = 1024
 
 
 def _ngram_sets(data: np.ndarray, bounds: np.ndarray, n: int, common: np.ndarray):
@@ -108,16 +108,17 @@ def set_signatures(docs: DataFrame, n: int, percent: int, common: np.ndarray) ->
                 rows[full] = np.arange(len(full))
                 take = pa.array(rows, mask=rows < 0)
                 keys = _set_keys(of, grams, starts[full]) if len(full) else np.empty(0, "V16")
-                bits = np.bincount(of * _SKETCH_BITS + (hashing.mix(grams) >> np.uint64(54)).astype(np.int64),
-                                   minlength=size * _SKETCH_BITS).astype(np.uint8) & 1
-                sketch = np.packbits(bits.reshape(size, _SKETCH_BITS), axis=1).view(np.int64)
+                width = _LEAST_BITS << np.ceil(np.log2(np.maximum(1, 2 * counts / _LEAST_BITS))).astype(np.int64)
+                ends = np.concatenate([[0], np.cumsum(width)])
+                flips = ends[of] + (hashing.mix(grams) & (width[of] - 1).astype(np.uint64)).astype(np.int64)
+                sketch = np.packbits(np.bincount(flips, minlength=ends[-1]).astype(np.uint8) & 1, bitorder="little")
                 length = np.where(counts > 0, counts - (percent * counts + 99) // 100 + 1, 0)
                 prefix = np.arange(len(of)) - starts[of] < length[of]
                 yield pa.RecordBatch.from_arrays([
                     batch.column("doc_id").slice(first, size), pa.array(counts.astype(np.int64)),
                     _binary(keys, 16).take(take),
                     pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum(length)]).astype(np.int32), grams[prefix].view(np.int64)),
-                    pa.ListArray.from_arrays(np.arange(size + 1, dtype=np.int32) * 16, sketch.ravel())],
+                    pa.ListArray.from_arrays((ends // 64).astype(np.int32), sketch.view(np.int64))],
                     ["doc_id", "n_shingles", "node", "prefix", "sketch"])
 
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
@@ -125,8 +126,8 @@ def set_signatures(docs: DataFrame, n: int, percent: int, common: np.ndarray) ->
 
 
 def ngram_sets_of(docs: DataFrame, nodes: DataFrame, n: int, common: np.ndarray) -> DataFrame:
-    """The whole n-gram sets of the given nodes (id, node), once each: id, shingles. A bit table of fixed size
-    keeps most other texts from leaving their task; the join drops the rest."""
+    """Whole n-gram sets, once each: node, shingles. A bit table of fixed size keeps most texts but
+    those of the given nodes from leaving their task."""
     position = F.conv(F.hex(F.substring("node", 1, 3)), 16, 10).cast("int").alias("position")
     known = np.zeros(1 << FILTER_BITS, bool)
     known[nodes.select(position).distinct().toPandas()["position"].to_numpy()] = True
@@ -158,29 +159,38 @@ def ngram_sets_of(docs: DataFrame, nodes: DataFrame, n: int, common: np.ndarray)
                         ["node", "shingles"])
 
     return docs.select(F.col("text").cast("string")).mapInArrow(run, "node binary, shingles array<long>") \
-        .join(nodes, "node").select("id", "shingles").dropDuplicates(["id"])
+        .dropDuplicates(["node"])
+
+
+def _folded(sketch: str, length: Column) -> Column:
+    """A sketch of ``length`` words from one as long or twice as long."""
+    longer = F.zip_with(F.slice(sketch, F.lit(1), length), F.slice(sketch, length + 1, length), lambda x, y: x.bitwiseXOR(y))
+    return F.when(F.size(sketch) > length, longer).otherwise(F.col(sketch))
 
 
 def _differing_bits(a: str, b: str) -> Column:
-    words = [F.bit_count(F.col(a)[i].bitwiseXOR(F.col(b)[i])) for i in range(_SKETCH_BITS // 64)]
-    return sum(words[1:], words[0])
+    length = F.least(F.size(a), F.size(b))
+    return F.aggregate(F.zip_with(_folded(a, length), _folded(b, length), lambda x, y: F.bit_count(x.bitwiseXOR(y))),
+                       F.lit(0), lambda total, bits: total + bits)
 
 
 def _bounded(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) that their sizes and sketches allow, with the number of differing bits."""
     for side in "ab":
-        pairs = pairs.join(sets.select(F.col("id").alias(side), F.col("n_shingles").alias(f"n_{side}"),
-                                       F.col("sketch").alias(f"sketch_{side}")), side)
-    return pairs.withColumn("total", F.col("n_a") + F.col("n_b")) \
+        pairs = pairs.join(sets.select(F.col("id").alias(side), F.col("node").alias(f"node_{side}"),
+                                       F.col("n_shingles").alias(f"n_{side}"), F.col("sketch").alias(f"sketch_{side}")), side)
+    return pairs.where(100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b")) \
+        .withColumn("total", F.col("n_a") + F.col("n_b")) \
         .withColumn("differing", _differing_bits("sketch_a", "sketch_b")) \
         .where((100 + percent) * F.col("differing") <= (100 - percent) * F.col("total")) \
-        .select("a", "b", "total", "differing")
+        .select("a", "b", "node_a", "node_b", "total", "differing").checkpoint()
 
 
-def _similar(pairs: DataFrame, whole: DataFrame, percent: int) -> DataFrame:
-    """The pairs whose whole n-gram sets are similar enough."""
+def _similar(pairs: DataFrame, docs: DataFrame, n: int, percent: int, common: np.ndarray) -> DataFrame:
+    """Of bounded pairs, those whose whole n-gram sets are similar enough."""
+    whole = ngram_sets_of(docs, pairs.select(F.col("node_a").alias("node")).union(pairs.select("node_b")), n, common)
     for side in "ab":
-        pairs = pairs.join(whole.select(F.col("id").alias(side), F.col("shingles").alias(f"set_{side}")), side)
+        pairs = pairs.join(whole.select(F.col("node").alias(f"node_{side}"), F.col("shingles").alias(f"set_{side}")), f"node_{side}")
     overlap = F.size(F.array_intersect("set_a", "set_b"))
     return pairs.where(100 * overlap >= percent * (F.col("total") - overlap)).select("a", "b")
 
@@ -200,7 +210,7 @@ def _merged(groups: DataFrame, links: DataFrame) -> DataFrame:
 
 def ngram_jaccard_groups(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
     """Per row of ``docs`` (doc_id, text): doc_id, n_shingles and component_id, the smallest doc_id
-    reachable over links of Jaccard similarity >= percent / 100.
+    reachable over links of Jaccard similarity >= percent / 100 (percent: 50 to 100).
 
     Words are runs of non-space characters, A-Z lower-cased; a text with fewer than n words is one
     n-gram. Null and empty texts link with nothing and are their own group. Repeated rows each get
@@ -213,18 +223,12 @@ def ngram_jaccard_groups(docs: DataFrame, n: int = 5, percent: int = 80) -> Data
         F.first("prefix").alias("prefix"), F.first("sketch").alias("sketch")).checkpoint() \
         .withColumn("id", F.monotonically_increasing_id())
 
-    def whole_sets(pairs: DataFrame) -> DataFrame:
-        ids = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
-        nodes = sets.select("id", "node").join(ids, "id")
-        return ngram_sets_of(docs, nodes, n, common).checkpoint()
-
     columns = sets.select("id", "n_shingles", F.posexplode("prefix").alias("place", "gram"))
     shared = columns.groupBy("gram").agg(F.min("id").alias("anchor"), F.count("*").alias("n")).where("n > 1").drop("n")
     columns = columns.join(shared, "gram").checkpoint()
     nearest = columns.where("id != anchor").groupBy("id", "anchor").count() \
         .groupBy("id").agg(F.max_by("anchor", F.struct("count", "anchor")).alias("a")).withColumnRenamed("id", "b")
-    close = _bounded(nearest, sets, percent).checkpoint()
-    groups = connected_components(_similar(close, whole_sets(close), percent)).checkpoint()
+    groups = connected_components(_similar(_bounded(nearest, sets, percent), docs, n, percent, common)).checkpoint()
 
     columns = _grouped(columns.drop("anchor"), groups, "id", "component")
     blocks = columns.groupBy("gram", "component").count().groupBy("gram").agg(
@@ -236,16 +240,18 @@ def ngram_jaccard_groups(docs: DataFrame, n: int = 5, percent: int = 80) -> Data
                       & ((F.col("y.component") == F.col("y.largest")) | (F.col("x.id") < F.col("y.id")))
                       & ((100 + percent) * bound >= percent * (F.col("x.n_shingles") + F.col("y.n_shingles")))) \
         .select(F.col("x.id").alias("a"), F.col("y.id").alias("b")).distinct()
-    close = _bounded(across, sets, percent).checkpoint()
-    whole = whole_sets(close)
+    close = _bounded(across, sets, percent)
     # The closest pair of two groups mostly joins them, which spares the others; then all that is left.
     for closest in (True, False):
         pairs = _grouped(_grouped(close, groups, "a", "group_a"), groups, "b", "group_b").where("group_a != group_b")
         if closest:
-            pair = F.struct("a", "b", "total")
-            pairs = pairs.groupBy(F.least("group_a", "group_b").alias("group_a"), F.greatest("group_a", "group_b").alias("group_b")) \
-                .agg(F.min_by(pair, F.struct("differing", pair)).alias("pair")).select("group_a", "group_b", "pair.*")
-        links = _similar(pairs.select("a", "b", "total"), whole, percent)
+            pair = F.struct("differing", *close.columns[:-1])
+            pairs = pairs.groupBy(F.least("group_a", "group_b"), F.greatest("group_a", "group_b")) \
+                .agg(F.min(pair).alias("pair")).select("pair.*")
+        pairs = pairs.select(close.columns).checkpoint()
+        if pairs.isEmpty():
+            break
+        links = _similar(pairs, docs, n, percent, common)
         groups = _merged(groups, _grouped(_grouped(links, groups, "a", "a"), groups, "b", "b"))
 
     component = _grouped(sets.select("id", "node", "least"), groups, "id", "group")
