@@ -17,9 +17,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     edges = _downward(links).checkpoint()
     state = None
     while True:
-        both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        least = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
-        large = both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
+        upward = edges.select(F.col("b").alias("a"), F.col("a").alias("b"))
+        least = edges.unionByName(upward).groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
+        large = upward.join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
         least = large.groupBy("a").agg(F.min("b").alias("m"))
         small = large.join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b")).where("a != b")
         edges = small.unionByName(least.select("a", F.col("m").alias("b"))).distinct().checkpoint()

@@ -29,7 +29,7 @@ from commerce_spark.llm import hashing
 from commerce_spark.llm.components import connected_components
 
 #: Documents that tell which n-grams are common. This sets the order of columns, hence speed, never the result.
-ORDER_SAMPLE = 4000
+ORDER_SAMPLE = 16000
 ORDER_SIZE = 1 << 16
 FILTER_BITS = 24
 _LEAST_BITS = 1024
@@ -201,9 +201,18 @@ def _grouped(rows: DataFrame, groups: DataFrame, column: str, name: str) -> Data
     return rows.join(own, column, "left").withColumn(name, F.coalesce("_group", column)).drop("_group")
 
 
+def _mixed_blocks(columns: DataFrame, groups: DataFrame) -> DataFrame:
+    """The entries of columns that hold rows of several groups, with the largest of these and its last row."""
+    columns = _grouped(columns, groups, "id", "component")
+    blocks = columns.groupBy("gram", "component").agg(F.count("*").alias("n"), F.max("id").alias("last")).groupBy("gram").agg(
+        F.max_by(F.struct(F.col("component").alias("largest"), "last"), F.struct("n", "component")).alias("top"),
+        F.count("*").alias("n")).where("n > 1").select("gram", "top.*")
+    return columns.join(blocks, "gram").checkpoint()
+
+
 def _merged(groups: DataFrame, links: DataFrame) -> DataFrame:
-    """Groups after adding links (a, b) between groups."""
-    wider = connected_components(links)
+    """Groups after adding links (a, b) between their members."""
+    wider = connected_components(_grouped(_grouped(links, groups, "a", "a"), groups, "b", "b"))
     return _grouped(groups, wider, "component", "component").unionByName(
         wider.join(groups.select("node"), "node", "left_anti")).checkpoint()
 
@@ -230,11 +239,15 @@ def ngram_jaccard_groups(docs: DataFrame, n: int = 5, percent: int = 80) -> Data
         .groupBy("id").agg(F.max_by("anchor", F.struct("count", "anchor")).alias("a")).withColumnRenamed("id", "b")
     groups = connected_components(_similar(_bounded(nearest, sets, percent), docs, n, percent, common)).checkpoint()
 
-    columns = _grouped(columns.drop("anchor"), groups, "id", "component")
-    blocks = columns.groupBy("gram", "component").count().groupBy("gram").agg(
-        F.max_by("component", F.struct("count", "component")).alias("largest"), F.count("*").alias("n")).where("n > 1").drop("n")
-    columns = columns.join(blocks, "gram").checkpoint()
-    one, two = columns.where("component != largest").alias("x"), columns.alias("y")
+    # Rows that missed the group of their column's first row may be near to its last one.
+    mixed = _mixed_blocks(columns.drop("anchor"), groups)
+    last = _bounded(mixed.where("component != largest").select(F.col("id").alias("a"), F.col("last").alias("b")).distinct(), sets, percent)
+    nearest = last.groupBy("a").agg(F.min(F.struct("differing", *[c for c in last.columns if c not in ("a", "differing")])).alias("pair")) \
+        .select("a", "pair.*").select(last.columns).checkpoint()
+    groups = _merged(groups, _similar(nearest, docs, n, percent, common))
+
+    mixed = _mixed_blocks(mixed.drop("component", "largest", "last"), groups)
+    one, two = mixed.where("component != largest").alias("x"), mixed.alias("y")
     bound = F.least(F.expr("x.n_shingles - x.place"), F.expr("y.n_shingles - y.place"))
     across = one.join(two, (F.col("x.gram") == F.col("y.gram")) & (F.col("x.component") != F.col("y.component"))
                       & ((F.col("y.component") == F.col("y.largest")) | (F.col("x.id") < F.col("y.id")))
@@ -251,8 +264,7 @@ def ngram_jaccard_groups(docs: DataFrame, n: int = 5, percent: int = 80) -> Data
         pairs = pairs.select(close.columns).checkpoint()
         if pairs.isEmpty():
             break
-        links = _similar(pairs, docs, n, percent, common)
-        groups = _merged(groups, _grouped(_grouped(links, groups, "a", "a"), groups, "b", "b"))
+        groups = _merged(groups, _similar(pairs, docs, n, percent, common))
 
     component = _grouped(sets.select("id", "node", "least"), groups, "id", "group")
     least = component.groupBy("group").agg(F.min("least").alias("component_id"))

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from commerce_spark.llm import decontamination, ngram_join
+from commerce_spark.llm import decontamination, ngram_join, secrets, sharding
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -20,3 +21,18 @@ def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
 def near_copy_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share at least 90 % of their three-word shingles."""
     return ngram_join.ngram_jaccard_groups(_table(spark, folder, "documents"), n=3, percent=90)
+
+
+def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each document holds credentials: counts by pattern, a digest of these spans, and all spans."""
+    found = secrets.find_secrets(_table(spark, folder, "documents"))
+    known = F.filter("spans", lambda s: s["kind"] != "entropy")
+    count = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    return found.select("doc_id", count("assign"), count("access"), count("hex"),
+                        F.sha2(secrets.span_text(known), 256).alias("base_sha256"), secrets.span_text(F.col("spans")).alias("spans"))
+
+
+def byte_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """A shard and a slot in it for each document, with shards of nearly equal bytes."""
+    return sharding.shard_documents(_table(spark, folder, "documents")).select(
+        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
