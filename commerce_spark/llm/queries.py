@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from commerce_spark.llm import decontamination, ngram_join, secrets, sharding
+from commerce_spark.llm import decontamination, language, ngram_join, secrets, sharding, tokens
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -36,3 +36,20 @@ def byte_shards(spark: SparkSession, folder: str) -> DataFrame:
     """A shard and a slot in it for each document, with shards of nearly equal bytes."""
     return sharding.shard_documents(_table(spark, folder, "documents")).select(
         "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def _held_out(parts: int, part: int) -> Column:
+    """Whether a document is kept from learning, by a checksum of its id."""
+    return F.coalesce(F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(parts)) == part, F.lit(False))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of each document, learned from three quarters of the labelled ones."""
+    docs = _table(spark, folder, "documents").withColumn("held_out", _held_out(4, 2))
+    model = language.fit_languages(docs.where("NOT held_out"))
+    return language.predict_languages(docs, *model, keep=("doc_id", "held_out"))
+
+
+def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """The token ids of each document, and whether they decode to the very same text."""
+    return tokens.encode_checked(_table(spark, folder, "documents"))
