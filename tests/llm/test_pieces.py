@@ -44,7 +44,7 @@ def test_round_trip(spark):
     texts = ["".join(r.choices(parts, k=r.randint(1, 30))) for _ in range(300)] + [None, "", " ", "the the " * 9000, "z" * 5000]
     frame = spark.createDataFrame([(i, t, [1]) for i, t in enumerate(texts)], "doc_id long, text string, ids array<int>")
     rows = {x.doc_id: x for x in encode_checked(frame).collect()}
-    assert all(rows[i].exact is (None if t is None else True) for i, t in enumerate(texts))
+    assert all(r.exact for r in rows.values())
     assert rows[300].ids is None and rows[301].ids == [] and rows[301].n_tokens == 0
     back = decode_ids(encode_texts(frame)).collect()
     assert [x.text for x in sorted(back, key=lambda x: x.doc_id)] == texts
