@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from commerce_spark.llm import decontamination, language, ngram_join, secrets, sharding, tokens
+from commerce_spark.llm import decontamination, language, ngram_join, personal_data, secrets, sharding, tokens, toxicity
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -53,3 +53,21 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """The token ids of each document, and whether they decode to the very same text."""
     return tokens.encode_checked(_table(spark, folder, "documents"))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """A toxicity score for each document, learned from two thirds of the labelled ones."""
+    docs = _table(spark, folder, "documents").withColumn("held_out", _held_out(3, 1))
+    grammar = toxicity.learn_grammar(toxicity.labelled_documents(docs.where("NOT held_out"), _table(spark, folder, "labels")))
+    return toxicity.score_toxicity(docs.select("doc_id", "held_out", "text"), *grammar).select(
+        "doc_id", "held_out", F.col("toxicity").alias("score"), (F.col("toxicity") >= toxicity.THRESHOLD).cast("int").alias("predicted"))
+
+
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each document holds personal data: counts by kind, a digest of what its form gives away, and all spans."""
+    kinds = F.lit(list(personal_data.KINDS))
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", F.get(kinds, s["rank"]), s["start"], s["end"])), ",")
+    count = lambda rank, kind: F.size(F.filter("spans", lambda s: s["rank"] == rank)).cast("long").alias(f"n_{kind}")
+    return personal_data.find_personal_data(_table(spark, folder, "documents")).select(
+        "doc_id", *[count(rank, kind) for rank, kind in enumerate(personal_data.KINDS)],
+        F.sha2(listed(F.col("spans")), 256).alias("base_sha256"), listed(F.array_sort(F.concat("spans", "revealed"))).alias("spans"))
