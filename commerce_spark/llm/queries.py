@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from commerce_spark.llm import decontamination, language, ngram_join, personal_data, secrets, sharding, tokens, toxicity
+from commerce_spark.llm import (decontamination, embedding_dedup, language, main_text, ngram_join, personal_data,
+                                secrets, sharding, tokens, toxicity)
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -71,3 +72,13 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
     return personal_data.find_personal_data(_table(spark, folder, "documents")).select(
         "doc_id", *[count(rank, kind) for rank, kind in enumerate(personal_data.KINDS)],
         F.sha2(listed(F.col("spans")), 256).alias("base_sha256"), listed(F.array_sort(F.concat("spans", "revealed"))).alias("spans"))
+
+
+def embedding_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of embeddings with the same label that are nearly alike."""
+    return embedding_dedup.group_embeddings(_table(spark, folder, "embeddings"))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of each web page."""
+    return main_text.extract_main_text(_table(spark, folder, "pages")).withColumn("n_chars", F.length("text").cast("long"))
