@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 #: A branch is judged once so many different pages of its host have it.
 LEAST_PAGES, LEAST_IMPORTANCE = 5, 0.4
+SPREAD = 64
 
 RAW = {"script", "style", "noscript", "template", "textarea", "title", "iframe", "xmp"}
 DROPPED = {"head", "nav", "header", "footer", "aside", "form", "button", "select", "menu", "dialog", "svg", "object", "canvas", "audio", "video"}
@@ -137,5 +138,8 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(texts, pa.string())], ["page_id", "url", "text"])
 
     rows = pages.select("page_id", "url", F.col("html").cast("string").alias("html"), _host("url").alias("host"))
-    rows = rows.join(unimportant_branches(pages), "host", "left").select("page_id", "url", "html", "branches")
+    # One host may hold a large share of all pages, so its pages are spread over many tasks.
+    spread = F.pmod(F.xxhash64("html"), F.lit(SPREAD)).alias("part")
+    branches = unimportant_branches(pages).withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))).cast("long"))
+    rows = rows.withColumn("part", spread).join(branches, ["host", "part"], "left").select("page_id", "url", "html", "branches")
     return rows.mapInArrow(run, rows.select("page_id", "url").schema.add("text", "string"))
