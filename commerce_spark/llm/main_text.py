@@ -140,6 +140,6 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     rows = pages.select("page_id", "url", F.col("html").cast("string").alias("html"), _host("url").alias("host"))
     # One host may hold a large share of all pages, so its pages are spread over many tasks.
     spread = F.pmod(F.xxhash64("html"), F.lit(SPREAD)).alias("part")
-    branches = unimportant_branches(pages).withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))).cast("long"))
+    branches = unimportant_branches(pages).withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(SPREAD - 1).cast("long"))))
     rows = rows.withColumn("part", spread).join(branches, ["host", "part"], "left").select("page_id", "url", "html", "branches")
     return rows.mapInArrow(run, rows.select("page_id", "url").schema.add("text", "string"))
