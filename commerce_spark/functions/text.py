@@ -34,6 +34,12 @@ def _accent_table() -> tuple[str, str]:
     return "".join(src), "".join(dst)
 
 
+def lower(text: Column) -> Column:
+    """Lower case, one character for each: Spark alone would make two of 'İ' and look at what
+    follows a 'Σ'."""
+    return F.lower(F.translate(text, "İΣ", "iσ"))
+
+
 def fold_accents(col: Column) -> Column:
     """Remove accents: map precomposed letters to their base letter and drop
     any combining marks already present in the text."""
@@ -44,7 +50,7 @@ def fold_accents(col: Column) -> Column:
 def normalize_word(word: Column) -> Column:
     """Lower-case, fold accents, then strip a plural ending: a final 'es' when the
     word is longer than 4 characters, else a final 's' when longer than 3."""
-    return _strip_plural(fold_accents(F.lower(word)))
+    return _strip_plural(fold_accents(lower(word)))
 
 
 def _strip_plural(w: Column) -> Column:
@@ -58,7 +64,7 @@ def folded_text(text: Column) -> Column:
     """Lower-cased text with precomposed accented letters mapped to their base letter.
     Both steps map letters to letters, so word boundaries are unchanged."""
     accented, bases = _accent_table()
-    return F.translate(F.lower(text), accented, bases)
+    return F.translate(lower(text), accented, bases)
 
 
 def normalized_words(text: Column) -> Column:

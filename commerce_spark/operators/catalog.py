@@ -55,7 +55,7 @@ def _kind_rules(category: Column, lname: Column) -> Column:
 
 
 def _category_names(products: DataFrame, categories: DataFrame) -> DataFrame:
-    cats = F.broadcast(categories.select("category_id", F.col("name").alias("category")))
+    cats = categories.select("category_id", F.col("name").alias("category"))
     return products.join(cats, "category_id", "left")
 
 
@@ -71,9 +71,12 @@ def _typed_attribute_json(value: Column) -> Column:
     """JSON text of an attribute value: booleans, integers and decimal numbers keep
     their type; anything else becomes a JSON string."""
     as_string = F.to_json(F.array(value)).substr(F.lit(2), F.length(F.to_json(F.array(value))) - 2)
+    # JSON allows neither leading zeros nor a point without digits on both sides.
+    number = F.regexp_replace(value, r"^(-?)0+(?=[0-9])", "$1")
+    number = F.regexp_replace(F.regexp_replace(number, r"^(-?)\.", "$10."), r"\.(?![0-9])", ".0")
     return (F.when(value.isin("true", "false"), value)
-            .when(value.rlike(r"^-?[0-9]+$"), value)
-            .when(value.rlike(r"^-?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][-+]?[0-9]+)?$"), value)
+            .when(value.rlike(r"^-?[0-9]+$"), number)
+            .when(value.rlike(r"^-?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][-+]?[0-9]+)?$"), number)
             .otherwise(as_string))
 
 

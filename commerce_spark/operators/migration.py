@@ -229,7 +229,7 @@ def partial_batch_load(flat_products: DataFrame, categories: DataFrame) -> DataF
     """Judge daily chunks of flat products: a chunk loads only if every row passes.
     Returns the rows with their chunk date, pass flag and chunk acceptance."""
     known = categories.select("category_id").withColumn("_known", F.lit(True))
-    p = flat_products.join(F.broadcast(known), "category_id", "left")
+    p = flat_products.join(known, "category_id", "left")
     passes = (F.col("name").isNotNull() & F.col("price").isNotNull() & (F.col("price") > 0)
               & (F.col("stock").isNull() | (F.col("stock") >= 0))
               & (F.col("category_id").isNull() | F.col("_known").isNotNull()))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.money import dec, mean_half_up
+from ..functions.text import lower
 from .common import distinct_lines, lines_per_order, status_is, top_k
 
 
@@ -71,7 +72,7 @@ def top_customers_by_orders(customers: DataFrame, shop_orders: DataFrame, k: int
 
 def customers_without_orders(customers: DataFrame, shop_orders: DataFrame) -> DataFrame:
     """Customers named by no order (anti join)."""
-    return (customers.join(shop_orders.select("customer_id"), "customer_id", "left_anti")
+    return (customers.join(shop_orders.select("customer_id").distinct(), "customer_id", "left_anti")
             .select("customer_id", "name", "email", "registered_at"))
 
 
@@ -218,7 +219,7 @@ def order_lines_with_category(order_items: DataFrame, shop_orders: DataFrame,
                               customers: DataFrame, products: DataFrame,
                               categories: DataFrame) -> DataFrame:
     """order_lines restricted to products of a known category, with its name."""
-    cats = F.broadcast(categories.select("category_id", F.col("name").alias("category")))
+    cats = categories.select("category_id", F.col("name").alias("category"))
     return (order_lines(order_items, shop_orders, customers, products)
             .join(cats, "category_id")
             .select("item_id", "order_id", "customer", "category", "product", "quantity",
@@ -241,20 +242,20 @@ def items_of_customers(customers: DataFrame, shop_orders: DataFrame, order_items
     """Distinct lines of the orders of customers with the given exact emails."""
     who = customers.where(F.col("email").isin(list(emails))).select("customer_id")
     orders = shop_orders.join(who, "customer_id", "left_semi").select("order_id")
-    return (distinct_lines(order_items).join(orders, "order_id", "left_semi")
+    return (distinct_lines(order_items.join(orders, "order_id", "left_semi"))
             .select("item_id", "order_id", "product_id", "quantity", "unit_price", "subtotal"))
 
 
 def addresses_of_shipped_customers(addresses: DataFrame, shop_orders: DataFrame) -> DataFrame:
     """All addresses of customers with at least one shipped order (semi join)."""
-    shipped = shop_orders.where(F.col("status") == "shipped").select("customer_id")
+    shipped = shop_orders.where(F.col("status") == "shipped").select("customer_id").distinct()
     return (addresses.join(shipped, "customer_id", "left_semi")
             .select("address_id", "customer_id", "street", "city", "postal_code"))
 
 
 def email_lookup(customers: DataFrame, email: str = "VENTAS@orvalle.example") -> DataFrame:
     """Customers whose lower-cased email equals the lower-cased parameter."""
-    return (customers.where(F.lower(F.col("email")) == F.lower(F.lit(email)))
+    return (customers.where(lower(F.col("email")) == lower(F.lit(email)))
             .select("customer_id", "name", "email"))
 
 

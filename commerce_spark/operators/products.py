@@ -86,7 +86,7 @@ def what_if_reprice(products: DataFrame, factor="0.01") -> DataFrame:
 
 def available_products(products: DataFrame, categories: DataFrame) -> DataFrame:
     """Active, in-stock products with a known category, with its name."""
-    cats = F.broadcast(categories.select("category_id", F.col("name").alias("category")))
+    cats = categories.select("category_id", F.col("name").alias("category"))
     return (products.where((F.col("active") == F.lit(True)) & (F.col("stock") > 0))
             .join(cats, "category_id")
             .select("product_id", "name", "category", "price", "stock", "description"))
@@ -94,7 +94,7 @@ def available_products(products: DataFrame, categories: DataFrame) -> DataFrame:
 
 def sold_out_products(products: DataFrame, categories: DataFrame) -> DataFrame:
     """Products with stock exactly 0, with their category name (null if unknown)."""
-    cats = F.broadcast(categories.select("category_id", F.col("name").alias("category")))
+    cats = categories.select("category_id", F.col("name").alias("category"))
     return (products.where(F.col("stock") == 0)
             .join(cats, "category_id", "left")
             .select("product_id", "name", "category", "price"))
@@ -102,7 +102,7 @@ def sold_out_products(products: DataFrame, categories: DataFrame) -> DataFrame:
 
 def never_sold_products(products: DataFrame, order_items: DataFrame) -> DataFrame:
     """Products that appear on no order line (an anti join, not left join + IS NULL)."""
-    sold = order_items.select("product_id").where(F.col("product_id").isNotNull())
+    sold = order_items.select("product_id").where(F.col("product_id").isNotNull()).distinct()
     return (products.join(sold, "product_id", "left_anti")
             .select("product_id", "name", "stock", "active"))
 

@@ -16,7 +16,7 @@ def top_products(order_items: DataFrame, products: DataFrame, categories: DataFr
     combined map-side instead of being shipped to one task."""
     per_product = (distinct_lines(order_items).groupBy("product_id")
                    .agg(F.sum("quantity").alias("units"), F.sum("subtotal").alias("revenue")))
-    cats = F.broadcast(categories.select("category_id", F.col("name").alias("category")))
+    cats = categories.select("category_id", F.col("name").alias("category"))
     ranked = (per_product.join(products.select("product_id", "name", "category_id"), "product_id")
               .join(cats, "category_id"))
     return top_k(ranked, k, [F.col("units").desc(), F.col("product_id").asc()]).select(
@@ -60,7 +60,7 @@ def recent_best_sellers(order_items: DataFrame, shop_orders: DataFrame, products
     lines are aggregated per product before meeting the product table."""
     cutoff = F.to_timestamp_ntz(F.lit(as_of)) - F.make_dt_interval(F.lit(days))
     recent = shop_orders.where(F.col("ordered_at") > cutoff).select("order_id")
-    per_product = (distinct_lines(order_items).join(recent, "order_id", "left_semi")
+    per_product = (distinct_lines(order_items.join(recent, "order_id", "left_semi"))
                    .groupBy("product_id")
                    .agg(F.count(F.lit(1)).alias("num_sales"),
                         F.sum("quantity").alias("total_units")))

@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.text import folded_text, normalize_word, normalized_words, trigrams
+from ..functions.text import folded_text, lower, normalize_word, normalized_words, trigrams
 
 
 def substring_search(products: DataFrame, term: str = "laptop",
@@ -14,8 +14,8 @@ def substring_search(products: DataFrame, term: str = "laptop",
     """Products whose name or description contains the term (null description never
     matches); case-insensitive by lower-casing both sides."""
     def fold(c):
-        return c if case_sensitive else F.lower(c)
-    t = F.lit(term) if case_sensitive else F.lower(F.lit(term))
+        return c if case_sensitive else lower(c)
+    t = F.lit(term) if case_sensitive else lower(F.lit(term))
     hit = (F.coalesce(fold(F.col("name")).contains(t), F.lit(False))
            | F.coalesce(fold(F.col("description")).contains(t), F.lit(False)))
     return products.where(hit).select("product_id", "name", "price")
@@ -43,7 +43,7 @@ def term_postings(products: DataFrame) -> DataFrame:
     return (products.where(F.col("description").isNotNull())
             .select("product_id", F.explode(F.array_distinct(normalized_words(_document_text())))
                     .alias("term"))
-            .select("term", "product_id").distinct())
+            .select("term", "product_id"))
 
 
 def search_terms(postings: DataFrame, products: DataFrame, term: str = "laptop") -> DataFrame:
@@ -54,18 +54,18 @@ def search_terms(postings: DataFrame, products: DataFrame, term: str = "laptop")
 
 def trigram_postings(products: DataFrame) -> DataFrame:
     """Distinct (trigram, product) pairs of lower-cased name and description."""
-    grams = F.array_union(trigrams(F.lower(F.col("name"))),
-                          F.coalesce(trigrams(F.lower(F.col("description"))),
+    grams = F.array_union(trigrams(lower(F.col("name"))),
+                          F.coalesce(trigrams(lower(F.col("description"))),
                                      F.array().cast("array<string>")))
     return (products.select("product_id", F.explode(F.array_distinct(grams)).alias("trigram"))
-            .select("trigram", "product_id").distinct())
+            .select("trigram", "product_id"))
 
 
 def search_substring_indexed(postings: DataFrame, products: DataFrame,
                              term: str = "laptop") -> DataFrame:
     """Case-insensitive substring search: candidates holding every trigram of the term,
     rechecked against the text. Terms under three characters fall back to the scan."""
-    needle = term.lower()
+    needle = term.replace("İ", "i").replace("Σ", "σ").lower()
     grams = sorted({needle[i:i + 3] for i in range(len(needle) - 2)})
     if not grams:
         return substring_search(products, term, case_sensitive=False)

@@ -20,9 +20,9 @@ def clustered_product_layout(spark: SparkSession, data_dir: str) -> DataFrame:
     category-then-price and date filters skip files and row groups."""
     x = Extracts(spark, data_dir)
     store = TableStore(spark, data_dir)
-    products = store.publish(x.products.repartitionByRange("category_id", "price"),
+    products = store.publish(x.products.repartitionByRange("category_id", "price", "product_id"),
                              "products_clustered", sort_within=["category_id", "price"])
-    store.publish(x.shop_orders.repartitionByRange("ordered_at"), "orders_clustered",
+    store.publish(x.shop_orders.repartitionByRange("ordered_at", "order_id"), "orders_clustered",
                   sort_within=["ordered_at"])
     return products
 

@@ -170,7 +170,8 @@ def atomic_order_intake(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def partial_batch_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Append fully valid daily chunks to the product table; set failing chunks aside."""
+    """Append fully valid daily chunks to the product table; set failing chunks aside.
+    Products that an earlier run has loaded are not loaded again."""
     x = Extracts(spark, data_dir)
     rows = MG.partial_batch_load(x.flat_products, x.categories).checkpoint()
     chunks = (rows.groupBy("chunk_date")
@@ -182,7 +183,9 @@ def partial_batch_load(spark: SparkSession, data_dir: str) -> DataFrame:
                                   F.col("r.chunk_date").eqNullSafe(F.col("c.chunk_date")))
     cols = [f"r.{c}" for c in x.flat_products.columns]
     store = TableStore(spark, data_dir)
-    store.append(judged.where("c.accepted").select(*cols), "loaded_products")
+    loaded = store.read_appended("loaded_products", x.flat_products.schema).select("product_id").distinct()
+    store.append(judged.where("c.accepted").select(*cols).join(loaded, "product_id", "left_anti").select(x.flat_products.columns),
+                 "loaded_products")
     store.publish(judged.where(~F.col("c.accepted")).select(*cols, "r.row_ok"),
                   "failed_product_chunks")
     return chunks.select("chunk_date", "rows", "bad_rows", "accepted")

@@ -24,29 +24,30 @@ def build_term_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the word -> product posting table, range-partitioned and sorted by
     term so a lookup reads only the row groups whose term range holds the word."""
     postings = SE.term_postings(Extracts(spark, data_dir).products)
-    return TableStore(spark, data_dir).publish(postings.repartitionByRange("term"), "term_index",
+    return TableStore(spark, data_dir).publish(postings.repartitionByRange("term", "product_id"), "term_index",
                                      sort_within=["term", "product_id"])
 
 
 def build_trigram_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the trigram -> product posting table, laid out by trigram."""
     postings = SE.trigram_postings(Extracts(spark, data_dir).products)
-    return TableStore(spark, data_dir).publish(postings.repartitionByRange("trigram"), "trigram_index",
+    return TableStore(spark, data_dir).publish(postings.repartitionByRange("trigram", "product_id"), "trigram_index",
                                      sort_within=["trigram", "product_id"])
 
 
 def search_by_term_index(spark: SparkSession, data_dir: str, term: str = "laptop") -> DataFrame:
-    """Whole-word search served by the stored posting table (built first if absent)."""
+    """Whole-word search served by the stored posting table (built first if absent or
+    older than the products)."""
     store = TableStore(spark, data_dir)
-    postings = store.read("term_index") if store.exists("term_index") \
+    postings = store.read("term_index") if store.is_current("term_index", f"{data_dir}/products.parquet") \
         else build_term_index(spark, data_dir)
     return SE.search_terms(postings, Extracts(spark, data_dir).products, term)
 
 
 def search_by_trigram_index(spark: SparkSession, data_dir: str, term: str = "laptop") -> DataFrame:
     """Substring search served by the stored trigram table plus a recheck (the table
-    is built first if absent)."""
+    is built first if absent or older than the products)."""
     store = TableStore(spark, data_dir)
-    postings = store.read("trigram_index") if store.exists("trigram_index") \
+    postings = store.read("trigram_index") if store.is_current("trigram_index", f"{data_dir}/products.parquet") \
         else build_trigram_index(spark, data_dir)
     return SE.search_substring_indexed(postings, Extracts(spark, data_dir).products, term)

@@ -96,6 +96,14 @@ class TableStore:
     def exists(self, name: str) -> bool:
         return bool(_committed_children(self.spark, self.path(name), "v="))
 
+    def is_current(self, name: str, source: str) -> bool:
+        """Whether ``name`` exists and was published after ``source`` last changed."""
+        if not self.exists(name):
+            return False
+        published_ns = int(self.latest_path(name).rsplit("v=", 1)[1].split("-")[0])
+        fs, path = _fs(self.spark, source)
+        return published_ns // 1_000_000 > fs.getFileStatus(path).getModificationTime()
+
     def latest_path(self, name: str) -> str:
         versions = _committed_children(self.spark, self.path(name), "v=")
         return f"{self.path(name)}/{versions[-1]}"

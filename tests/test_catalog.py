@@ -159,3 +159,14 @@ def test_backlit_keyboards_and_attribute_merge(spark, odd_dir):
     merged = merge_spec_attributes(x.product_attributes, D.catalog_to_eav(x.catalog_docs), x.products)
     got = {(r.product_id, r.attribute): (r.value, r.source) for r in merged.collect()}
     assert got == expected
+
+
+def test_attribute_numbers_become_valid_json(spark):
+    import json
+
+    from pyspark.sql import functions as F
+
+    from commerce_spark.operators.catalog import _typed_attribute_json
+    values = {"007": 7, "-00": 0, ".5": 0.5, "5.": 5.0, "-.5e2": -50.0, "12": 12, "16GB": "16GB", "true": True, "0.10": 0.1}
+    got = spark.createDataFrame([(v,) for v in values], "v string").select("v", _typed_attribute_json(F.col("v")).alias("j")).collect()
+    assert {r.v: json.loads(r.j) for r in got} == values

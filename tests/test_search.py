@@ -75,3 +75,11 @@ def test_fulltext_matches_plain_python(spark, request, which, term):
             expected.add(int(pid))
     got = {r.product_id for r in SE.fulltext_search(Extracts(spark, d).products, term).collect()}
     assert got == expected
+
+
+def test_lower_case_keeps_one_character_for_each(spark):
+    from commerce_spark.operators.search import substring_search
+    rows = [(1, "Mapa de İstanbul", None, None), (2, "ΟΔΟΣ 5", None, None), (3, "otro", None, None)]
+    products = spark.createDataFrame(rows, "product_id long, name string, description string, price decimal(10,2)")
+    assert [r.product_id for r in substring_search(products, "istanbul").collect()] == [1]
+    assert [r.product_id for r in substring_search(products, "οδοσ").collect()] == [2]
