@@ -12,22 +12,27 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     Each round hangs the larger neighbours of every node under its smallest neighbour, then the
     smaller ones, which halves the depth of the trees; the number of links never grows. Rounds
-    end when nothing changes. Each round is checkpointed, so a lost executor costs one round.
+    end when every node hangs right under the smallest of its component, which links to a common
+    partner mostly do from the start. Each round is checkpointed, so a lost executor costs one round.
     """
     edges = _downward(links).checkpoint()
-    state = None
-    while True:
+    while not _all_direct(edges):
         upward = edges.select(F.col("b").alias("a"), F.col("a").alias("b"))
         least = edges.unionByName(upward).groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
         large = upward.join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
         least = large.groupBy("a").agg(F.min("b").alias("m"))
         small = large.join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b")).where("a != b")
         edges = small.unionByName(least.select("a", F.col("m").alias("b"))).distinct().checkpoint()
-        now = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if now == state:
-            return edges.select(F.col("a").alias("node"), F.col("b").alias("component")) \
-                .unionByName(edges.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct())
-        state = now
+    return edges.select(F.col("a").alias("node"), F.col("b").alias("component")) \
+        .unionByName(edges.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct())
+
+
+def _all_direct(edges: DataFrame) -> bool:
+    """Whether every node with a smaller neighbour has just one, which itself has none."""
+    ends = edges.select(F.col("a").alias("node"), F.lit(1).alias("smaller"), F.lit(0).alias("larger")) \
+        .unionByName(edges.select(F.col("b").alias("node"), F.lit(0).alias("smaller"), F.lit(1).alias("larger")))
+    return ends.groupBy("node").agg(F.sum("smaller").alias("smaller"), F.max("larger").alias("larger")) \
+        .where("smaller > 1 OR smaller = 1 AND larger = 1").isEmpty()
 
 
 def _downward(links: DataFrame) -> DataFrame:
