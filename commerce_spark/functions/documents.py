@@ -2,8 +2,8 @@
 
 Two readings of each document are used together: a parsed Variant for JSON
 types (is this a number, a string, an array?) and the raw text for values
-"as written" (``get_json_object`` keeps numbers like ``14.0`` and the key order
-of nested objects, which the Variant encoding normalizes away).
+"as written" (numbers like ``1.50`` or ``1e2`` and the key order of nested
+objects, which the Variant encoding normalizes away).
 """
 
 from __future__ import annotations
@@ -11,6 +11,10 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Stands around numbers while JSON functions, which would reformat them, handle them as
+# strings. Unicode reserves it for use inside a program, so texts do not hold it.
+_MARK = "\ufdd0"
+_STRING_OR_NUMBER = r'("[^"\\]*+(?:\\.[^"\\]*+)*+")|(-?[0-9]++(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?)'
 
 
 def json_type(v: Column, path: str) -> Column:
@@ -47,13 +51,31 @@ def typed(v: Column, path: str, kind: str, spark_type: str) -> Column:
     return F.when(match, F.try_variant_get(v, path, spark_type))
 
 
+def _mark_numbers(doc: Column) -> Column:
+    """JSON text with every number turned into a marked string. Strings are matched too, so
+    that digits inside them stay as they are."""
+    found = F.regexp_replace(doc, _STRING_OR_NUMBER, f"$1{_MARK}$2{_MARK}")
+    return F.regexp_replace(F.replace(found, F.lit(_MARK * 2), F.lit("")), f"{_MARK}([^{_MARK}]+){_MARK}", f'"{_MARK}$1{_MARK}"')
+
+
+def _unmark_numbers(value: Column) -> Column:
+    return F.regexp_replace(value, f'"?{_MARK}"?', "")
+
+
 def as_written(doc: Column, path: str) -> Column:
     """Text of the value at ``path`` of the JSON text ``doc``: strings without quotes,
-    numbers, booleans, arrays and objects as compact JSON; null for JSON null/absent."""
-    return F.get_json_object(doc, path)
+    numbers as they stand there, booleans, arrays and objects as compact JSON; null for
+    JSON null/absent."""
+    return _unmark_numbers(F.get_json_object(_mark_numbers(doc), path))
+
+
+def elements_as_written(doc: Column, path: str) -> Column:
+    """Elements of the array at ``path``, each as written."""
+    return F.transform(F.from_json(F.get_json_object(_mark_numbers(doc), path), "array<string>"), _unmark_numbers)
 
 
 def spec_map(doc: Column) -> Column:
     """The ``specs`` object as a map of field -> value as written (JSON null -> null);
     null unless specs is an object."""
-    return F.from_json(F.get_json_object(doc, "$.specs"), "map<string,string>")
+    fields = F.from_json(F.get_json_object(_mark_numbers(doc), "$.specs"), "map<string,string>")
+    return F.transform_values(fields, lambda _, value: _unmark_numbers(value))

@@ -11,7 +11,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.documents import as_written, is_number, json_type, spec_map, typed
+from ..functions.documents import as_written, elements_as_written, is_number, json_type, spec_map, typed
 from .common import top_k
 
 
@@ -187,9 +187,9 @@ def doc_unwind_counts(catalog_docs: DataFrame) -> DataFrame:
     """Monitors per port value: array elements count per occurrence, a scalar once."""
     d = envelope(with_variant(catalog_docs)).where(F.col("category") == "Monitors")
     kind = json_type(F.col("v"), "$.specs.ports")
-    raw = F.get_json_object(F.col("doc"), "$.specs.ports")
-    values = (F.when(kind == "array", F.from_json(raw, "array<string>"))
-              .when(kind.isNotNull() & (kind != "null"), F.array(raw)))
+    ports = F.col("doc"), "$.specs.ports"
+    values = (F.when(kind == "array", elements_as_written(*ports))
+              .when(kind.isNotNull() & (kind != "null"), F.array(as_written(*ports))))
     return (d.select(F.explode(values).alias("port"))
             .groupBy("port").agg(F.count(F.lit(1)).alias("monitors")))
 
@@ -314,7 +314,7 @@ def doc_in(docs: DataFrame, ids: DataFrame) -> DataFrame:
 
 def doc_project(docs: DataFrame, paths: list[str], keep_id: bool = True) -> DataFrame:
     """Chosen top-level or nested fields as written; absent fields stay absent (null)."""
-    cols = [F.get_json_object(F.col("doc"), f"$.{p}").alias(p.replace(".", "_")) for p in paths]
+    cols = [as_written(F.col("doc"), f"$.{p}").alias(p.replace(".", "_")) for p in paths]
     return docs.select(*(["product_id"] if keep_id else []), *cols)
 
 

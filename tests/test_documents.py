@@ -243,3 +243,13 @@ def test_product_pages(spark, small_dir):
     got = {(r.page, r.rank): (r.product_id, r.price, dict(r.fields))
            for r in D.product_pages(Extracts(spark, small_dir).catalog_docs).collect()}
     assert got == exp
+
+
+def test_numbers_come_out_as_written(spark):
+    doc = ('{"category":"Monitors","specs":{"a":1.50,"b":1e2,"c":12345678901234567890.123,"d":"x 1.50 \\" 7",'
+           '"e":[1.0,2.50,"z3"],"o":{"k":-0.10,"t":"5"},"ports":[1.50,"HDMI 2.1"],"n":null}}')
+    docs = spark.createDataFrame([(1, doc), (2, None), (3, '{"specs":{}}')], "product_id long, doc string")
+    assert {r.attribute: r.value for r in D.catalog_to_eav(docs).collect()} == {
+        "a": "1.50", "b": "1e2", "c": "12345678901234567890.123", "d": 'x 1.50 " 7', "e": '[1.0,2.50,"z3"]',
+        "o": '{"k":-0.10,"t":"5"}', "ports": '[1.50,"HDMI 2.1"]'}
+    assert {r.port for r in D.doc_unwind_counts(docs).collect()} == {"1.50", "HDMI 2.1"}
