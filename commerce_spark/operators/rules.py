@@ -97,9 +97,12 @@ def apply_status_changes(shop_orders: DataFrame, shop_requests: DataFrame) -> tu
 
 
 def add_order_items(shop_orders: DataFrame, products: DataFrame, order_items: DataFrame,
-                    shop_requests: DataFrame) -> dict[str, DataFrame]:
+                    shop_requests: DataFrame, stored_lines: DataFrame | None = None) -> dict[str, DataFrame]:
     """Line additions: decisions, new lines, products with lowered stock, orders
-    with recomputed totals."""
+    with recomputed totals.
+
+    ``stored_lines`` (request_id, item_id) names lines that an earlier run has stored: they keep
+    their ids, and other lines are numbered after them."""
     reqs = distinct_requests(shop_requests, "add_item").select("request_id", "order_id",
                                                                "product_id", "quantity")
     orders = shop_orders.select("order_id", F.col("status").alias("_ostatus"),
@@ -134,12 +137,18 @@ def add_order_items(shop_orders: DataFrame, products: DataFrame, order_items: Da
     decisions = r.select("request_id", "order_id", "product_id", "accepted", "reason",
                          F.when(F.col("accepted"), F.col("_price")).alias("unit_price"),
                          (F.col("_stock") - F.col("_cum")).cast("int").alias("stock_after"))
-    base_item = order_items.select(F.coalesce(F.max("item_id"), F.lit(0))).scalar()
+    item_ids = order_items.select("item_id")
+    if stored_lines is not None:
+        item_ids = item_ids.unionByName(stored_lines.select("item_id"))
+    base_item = item_ids.select(F.coalesce(F.max("item_id"), F.lit(0))).scalar()
     added = dense_ids(r.where("accepted").select("request_id", "order_id", "product_id",
                                                  "quantity", F.col("_price").alias("unit_price")),
-                      ["request_id"], "_n")
+                      ["request_id"], "_n").withColumn("item_id", base_item + F.col("_n"))
+    if stored_lines is not None:
+        stored = stored_lines.select("request_id", F.col("item_id").alias("_stored_id"))
+        added = added.join(stored, "request_id", "left").withColumn("item_id", F.coalesce("_stored_id", "item_id"))
     new_lines = (added
-                 .select((base_item + F.col("_n")).alias("item_id"), "order_id", "product_id",
+                 .select("request_id", "item_id", "order_id", "product_id",
                          "quantity", "unit_price",
                          (F.col("quantity") * F.col("unit_price")).cast("decimal(10,2)")
                          .alias("subtotal")))
@@ -148,7 +157,7 @@ def add_order_items(shop_orders: DataFrame, products: DataFrame, order_items: Da
                     .withColumn("stock", (F.col("stock") - F.coalesce("_u", F.lit(0))).cast("int"))
                     .select(*products.columns))
     touched = new_lines.select("order_id").distinct()
-    all_lines = order_items.unionByName(new_lines).join(touched, "order_id", "left_semi")
+    all_lines = order_items.unionByName(new_lines.drop("request_id")).join(touched, "order_id", "left_semi")
     totals = lines_per_order(all_lines).select("order_id", "lines_total")
     new_orders = (shop_orders.join(totals, "order_id", "left")
                   .withColumn("total", F.coalesce(F.col("lines_total"), F.col("total"))

@@ -141,8 +141,7 @@ def migrate_wide_orders(spark: SparkSession, data_dir: str) -> DataFrame:
               "orders": steps.orders, "order_items": steps.lines,
               "rejected_orders": steps.rejected_orders, "rejected_slots": steps.rejected_slots}
     counts = []
-    for name, df in tables.items():
-        written = store.publish(df, f"migration/{name}")
+    for name, written in store.publish_together(tables, "migration").items():
         counts.append(written.agg(F.count(F.lit(1)).alias("row_count"))
                       .select(F.lit(name).alias("table_name"), "row_count"))
     out = counts[0]
@@ -157,15 +156,14 @@ def atomic_order_intake(spark: SparkSession, data_dir: str) -> DataFrame:
     x = Extracts(spark, data_dir)
     judged = MG.atomic_order_intake(x.wide_orders, x.flat_products).checkpoint()
     ok = judged.where("accepted")
-    store = TableStore(spark, data_dir)
-    store.publish(ok.select("customer_email", "customer_name", "customer_phone").distinct(),
-                  "intake/customers")
-    store.publish(ok.select("customer_email", "customer_address", "customer_city",
-                            "customer_postal_code").distinct(), "intake/addresses")
-    store.publish(ok.select("order_id", "customer_email", "ordered_at", "total",
-                            MG.clean_status(F.col("status")).alias("status")), "intake/orders")
-    store.publish(MG.slots(ok), "intake/order_items")
-    store.publish(judged.where(~F.col("accepted")).select("order_id", "reason"), "intake/rejected")
+    TableStore(spark, data_dir).publish_together({
+        "customers": ok.select("customer_email", "customer_name", "customer_phone").distinct(),
+        "addresses": ok.select("customer_email", "customer_address", "customer_city",
+                               "customer_postal_code").distinct(),
+        "orders": ok.select("order_id", "customer_email", "ordered_at", "total",
+                            MG.clean_status(F.col("status")).alias("status")),
+        "order_items": MG.slots(ok),
+        "rejected": judged.where(~F.col("accepted")).select("order_id", "reason")}, "intake")
     return judged.select("order_id", "accepted", "reason")
 
 

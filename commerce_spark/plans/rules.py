@@ -47,12 +47,13 @@ def apply_status_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 def add_order_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply line-addition requests in feed order (open order, active product, stock that
     refused requests leave untouched); publish added lines, lowered stock, recomputed
-    totals and rejects; return one decision per request."""
+    totals and rejects; return one decision per request. A rerun stores no line twice."""
     x = Extracts(spark, data_dir)
-    out = RU.add_order_items(x.shop_orders, x.products, x.order_items, x.shop_requests)
-    decisions = out["decisions"].checkpoint()
     store = TableStore(spark, data_dir)
-    store.append(out["lines"], "added_order_items")
+    stored = store.read_appended("added_order_items", "request_id bigint, item_id bigint")
+    out = RU.add_order_items(x.shop_orders, x.products, x.order_items, x.shop_requests, stored)
+    decisions = out["decisions"].checkpoint()
+    store.append(out["lines"].join(stored, "request_id", "left_anti"), "added_order_items")
     store.publish(out["products"], "products")
     store.publish(out["orders"], "shop_orders")
     store.publish(_rejects(decisions), "rejected_add_item_requests")
@@ -168,7 +169,7 @@ def apply_request_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     orders, products = out["orders"].checkpoint(), out["products"].checkpoint()
     out = RU.add_order_items(orders, products, lines, valid)
     keep(out["decisions"].checkpoint(), "add_item")
-    lines = lines.unionByName(out["lines"]).checkpoint()
+    lines = lines.unionByName(out["lines"].drop("request_id")).checkpoint()
     orders, products = out["orders"].checkpoint(), out["products"].checkpoint()
     out = RU.remove_order_items(lines, orders, products, valid)
     keep(out["decisions"].checkpoint(), "remove_item")

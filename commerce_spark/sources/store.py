@@ -45,7 +45,7 @@ def _committed_children(spark: SparkSession, folder: str, prefix: str) -> list[s
 # Version of the folder layout under the storage root. Raise it whenever a job changes
 # what it keeps there (table names, stream state, checkpoints), so outputs and stream
 # checkpoints written by an older layout are never resumed by newer code.
-LAYOUT_VERSION = 2
+LAYOUT_VERSION = 3
 
 
 def _stamp() -> str:
@@ -80,6 +80,16 @@ class TableStore:
         writer.parquet(target)
         return self.spark.read.parquet(target)
 
+    def publish_together(self, parts: dict[str, DataFrame], name: str) -> dict[str, DataFrame]:
+        """Write several tables as one version of ``name``, committed once all are complete,
+        so a reader sees either all of them or none. Returns them read back."""
+        target = f"{self.path(name)}/v={_stamp()}"
+        for part, df in parts.items():
+            df.write.mode("errorifexists").parquet(f"{target}/{part}")
+        fs, marker = _fs(self.spark, f"{target}/_SUCCESS")
+        fs.create(marker).close()
+        return {part: self.spark.read.parquet(f"{target}/{part}") for part in parts}
+
     def publish_text(self, lines: DataFrame, name: str) -> str:
         """Write a one-column string DataFrame as a new version of a text table (for
         example JSON lines) and return the version's folder."""
@@ -87,11 +97,12 @@ class TableStore:
         lines.write.mode("errorifexists").text(target)
         return target
 
-    def read(self, name: str) -> DataFrame:
+    def read(self, name: str, part: str = "") -> DataFrame:
+        """The newest version of ``name``; ``part`` picks one of the tables published together."""
         versions = _committed_children(self.spark, self.path(name), "v=")
         if not versions:
             raise FileNotFoundError(f"table {name} has no committed version under {self.root}")
-        return self.spark.read.parquet(f"{self.path(name)}/{versions[-1]}")
+        return self.spark.read.parquet(f"{self.path(name)}/{versions[-1]}/{part}")
 
     def exists(self, name: str) -> bool:
         return bool(_committed_children(self.spark, self.path(name), "v="))

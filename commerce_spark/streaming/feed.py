@@ -187,9 +187,9 @@ def stream_stock_levels(spark: SparkSession, feed_path: str, products: DataFrame
 
     One stateful ``dropDuplicates`` keeps exactly the events that count; a stream-static
     join gives each event its product and signed quantity; a streaming aggregation keeps
-    each product's running change in state (update mode). Each micro-batch appends the
-    current level of the products it touched, keyed by batch id; readers take the
-    latest row per product."""
+    each product's running change in state (update mode). Each micro-batch publishes the
+    level table anew, with one current row per product; levels are whole values, so a
+    repeated micro-batch changes nothing."""
     store = TableStore(spark, feed_path)
     name = _stream_name("stock_levels", feed_path)
     lines = distinct_lines(order_items).select(
@@ -208,11 +208,16 @@ def stream_stock_levels(spark: SparkSession, feed_path: str, products: DataFrame
         .join(products.select("product_id"), "product_id", "left_semi")
         .groupBy("product_id").agg(F.sum("d").alias("_change")))
 
+    table = f"{name}/levels"
+
+    def current_levels():
+        return store.read(table) if store.exists(table) else spark.createDataFrame([], "product_id bigint, level bigint")
+
     def handle(batch, epoch):
-        levels = batch.join(stock, "product_id").select(
-            "product_id", (F.col("_stock") + F.col("_change")).alias("level"),
-            F.lit(epoch).cast("bigint").alias("_gen"))
-        store.append(levels, f"{name}/level_generations", epoch)
+        touched = batch.join(stock, "product_id").select(
+            "product_id", (F.col("_stock") + F.col("_change")).alias("_level"), F.lit(True).alias("_touched"))
+        store.publish(current_levels().join(touched, "product_id", "full_outer").select(
+            "product_id", F.when(F.col("_touched"), F.col("_level")).otherwise(F.col("level")).alias("level")), table)
 
     query = (changes.writeStream.outputMode("update")
              .option("checkpointLocation", store.path(f"{name}/checkpoint"))
@@ -220,10 +225,7 @@ def stream_stock_levels(spark: SparkSession, feed_path: str, products: DataFrame
              .trigger(availableNow=True)
              .start())
     query.awaitTermination()
-    gens = store.read_appended(f"{name}/level_generations",
-                               "product_id bigint, level bigint, _gen bigint")
-    latest = gens.groupBy("product_id").agg(F.max("_gen").alias("_gen"))
-    return gens.join(latest, ["product_id", "_gen"], "left_semi").select("product_id", "level")
+    return current_levels()
 
 
 # status changes -------------------------------------------------------------------
