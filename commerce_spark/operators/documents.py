@@ -65,12 +65,15 @@ def _render(value: Column) -> Column:
     return F.coalesce(value, F.lit("None"))
 
 
-def spec_summary_expr(specs: Column, category: Column) -> Column:
+def spec_summary_expr(specs_map: Column, category: Column) -> Column:
     """One short specs line, templated for laptops, monitors, GPUs and storage.
 
-    ``specs`` is the specs object as a map of values as written (``specs_map`` of
-    ``envelope``), computed once per document; every template field is a lookup."""
+    ``specs_map`` is the specs object as a map of values as written. It is bound once
+    through a one-element array, so that no template field works it out again."""
+    return F.transform(F.array(specs_map), lambda specs: _summary(specs, category))[0]
 
+
+def _summary(specs: Column, category: Column) -> Column:
     def f(name: str) -> Column:
         return _render(F.try_element_at(specs, F.lit(name)))
 
