@@ -97,12 +97,14 @@ def apply_status_changes(shop_orders: DataFrame, shop_requests: DataFrame) -> tu
 
 
 def add_order_items(shop_orders: DataFrame, products: DataFrame, order_items: DataFrame,
-                    shop_requests: DataFrame, stored_lines: DataFrame | None = None) -> dict[str, DataFrame]:
+                    shop_requests: DataFrame, stored_lines: DataFrame | None = None,
+                    status_at: DataFrame | None = None) -> dict[str, DataFrame]:
     """Line additions: decisions, new lines, products with lowered stock, orders
     with recomputed totals.
 
     ``stored_lines`` (request_id, item_id) names lines that an earlier run has stored: they keep
-    their ids, and other lines are numbered after them."""
+    their ids, and other lines are numbered after them. ``status_at`` (request_id, status) gives
+    the order's status when each request came, where it is not the stored one."""
     reqs = distinct_requests(shop_requests, "add_item").select("request_id", "order_id",
                                                                "product_id", "quantity")
     orders = shop_orders.select("order_id", F.col("status").alias("_ostatus"),
@@ -114,7 +116,10 @@ def add_order_items(shop_orders: DataFrame, products: DataFrame, order_items: Da
            .when(~F.coalesce(F.col("_ostatus").isin(*OPEN_STATUSES), F.lit(False)), "order_not_open")
            .when(F.col("_pknown").isNull() | ~F.coalesce(F.col("_active"), F.lit(False)),
                  "unknown_or_inactive_product"))
-    r = (reqs.join(orders, "order_id", "left").join(prods, "product_id", "left")
+    known = reqs.join(orders, "order_id", "left")
+    if status_at is not None:
+        known = known.drop("_ostatus").join(status_at.withColumnRenamed("status", "_ostatus"), "request_id", "left")
+    r = (known.join(prods, "product_id", "left")
          .withColumn("_pre", pre).checkpoint())
     q = F.col("quantity")
     cands = r.where(F.col("_pre").isNull() & (q >= 1) & F.col("_stock").isNotNull())
@@ -167,9 +172,19 @@ def add_order_items(shop_orders: DataFrame, products: DataFrame, order_items: Da
             "orders": new_orders}
 
 
+def restocked(products: DataFrame, lines: DataFrame) -> DataFrame:
+    """Products with the quantities of ``lines`` back in stock; unknown stock stays unknown."""
+    back = lines.groupBy("product_id").agg(F.sum("quantity").alias("_back"))
+    return (products.join(back, "product_id", "left")
+            .withColumn("stock", (F.col("stock") + F.coalesce("_back", F.lit(0))).cast("int"))
+            .select(*products.columns))
+
+
 def cancel_orders(shop_orders: DataFrame, order_items: DataFrame, products: DataFrame,
                   shop_requests: DataFrame) -> dict[str, DataFrame]:
-    """Cancellations: decisions, orders with new statuses, products restocked."""
+    """Cancellations: decisions, orders with new statuses, products restocked.
+
+    Lines of unknown products restock nothing and do not count as restocked units."""
     reqs = distinct_requests(shop_requests, "cancel").select("request_id", "order_id")
     orders = shop_orders.select("order_id", F.col("status").alias("_stored"),
                                 F.lit(True).alias("_known"))
@@ -183,21 +198,18 @@ def cancel_orders(shop_orders: DataFrame, order_items: DataFrame, products: Data
               .when(was_cancelled | (F.col("request_id") != F.col("_first")), "already_cancelled"))
     r = r.withColumn("reason", reason).withColumn("accepted", F.col("reason").isNull()).checkpoint()
     cancelled = r.where("accepted").select("order_id")
-    lines = distinct_lines(order_items).join(cancelled, "order_id", "left_semi")
+    lines = distinct_lines(order_items.join(cancelled, "order_id", "left_semi")) \
+        .join(products.select("product_id"), "product_id", "left_semi")
     units = lines.groupBy("order_id").agg(F.sum("quantity").alias("_units"))
     decisions = (r.join(units, "order_id", "left")
                  .select("request_id", "order_id", "accepted", "reason",
                          F.when(F.col("accepted"), F.coalesce("_units", F.lit(0)))
                          .cast("bigint").alias("units_restocked")))
-    back = lines.groupBy("product_id").agg(F.sum("quantity").alias("_back"))
-    new_products = (products.join(back, "product_id", "left")
-                    .withColumn("stock", (F.col("stock") + F.coalesce("_back", F.lit(0))).cast("int"))
-                    .select(*products.columns))
     new_orders = (shop_orders.join(cancelled.withColumn("_c", F.lit(True)), "order_id", "left")
                   .withColumn("status", F.when(F.col("_c").isNotNull(), F.lit("cancelled"))
                               .otherwise(F.col("status")))
                   .select(*shop_orders.columns))
-    return {"decisions": decisions, "orders": new_orders, "products": new_products}
+    return {"decisions": decisions, "orders": new_orders, "products": restocked(products, lines)}
 
 
 def remove_order_items(order_items: DataFrame, shop_orders: DataFrame, products: DataFrame,
@@ -229,10 +241,7 @@ def remove_order_items(order_items: DataFrame, shop_orders: DataFrame, products:
     removed = r.where("accepted").select("item_id", F.col("_order").alias("order_id"),
                                          "product_id", "quantity")
     remaining_lines = order_items.join(removed.select("item_id"), "item_id", "left_anti")
-    back = removed.groupBy("product_id").agg(F.sum("quantity").alias("_back"))
-    new_products = (products.join(back, "product_id", "left")
-                    .withColumn("stock", (F.col("stock") + F.coalesce("_back", F.lit(0))).cast("int"))
-                    .select(*products.columns))
+    new_products = restocked(products, removed)
     touched = removed.select("order_id").distinct()
     totals = (lines_per_order(remaining_lines.join(touched, "order_id", "left_semi"))
               .select("order_id", "lines_total"))

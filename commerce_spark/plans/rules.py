@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import rules as RU
+from ..operators.common import distinct_lines
+from ..operators.order_changes import apply_order_changes, audit_trail
 from ..sources.extracts import SCHEMAS, Extracts
 from ..sources.store import TableStore
 
@@ -123,91 +125,63 @@ def audit_order_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return log
 
 
+def order_audit_by_kind(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One audit trail of what status, order_update and cancel requests, applied together in feed
+    order, changed; appends the rows not yet logged."""
+    x = Extracts(spark, data_dir)
+    decisions, _ = apply_order_changes(x.shop_orders, x.shop_requests)
+    log = audit_trail(decisions).checkpoint()
+    store = TableStore(spark, data_dir)
+    logged = store.read_appended("order_audit_by_kind", log.schema).select("request_id")
+    store.append(log.join(logged, "request_id", "left_anti").select(*log.columns), "order_audit_by_kind")
+    return log
+
+
 def apply_request_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The whole request job. Invalid requests are quarantined first; the valid ones
-    are routed by kind and applied phase by phase (status changes, order updates,
-    cancellations, line additions, line removals, price changes, transfers), each
-    phase in request_id order against the tables the previous phases produced.
-    Publishes the final orders, lines and products, one audit trail of order
-    changes and one reject table; returns every request's decision."""
+    """The whole request job: publishes the final orders, lines and products, one audit trail of
+    order changes and one reject table; returns every request's decision.
+
+    Invalid requests are refused first. Each other request is judged in feed order by the rule of
+    its kind:
+
+    * Status changes, order updates and cancellations see the order as earlier requests of all
+      three kinds left it, and lines are added only to orders that are open at that point.
+    * Additions draw on the stored stock at stored prices. What removals and cancellations give
+      back is in stock after the batch, each line once.
+    * Orders whose lines change get the sum of their lines as total.
+    * Price changes and transfers come last, as no other rule looks at them."""
     x = Extracts(spark, data_dir)
     judged = RU.ingest_request_feed(x.shop_requests).checkpoint()
     valid = x.shop_requests.join(judged.where("valid").select("request_id"), "request_id",
                                  "left_semi")
-    decisions = [judged.where(~F.col("valid")).select(
-        "request_id", "kind", F.lit(False).alias("accepted"), "reason")]
-
-    def keep(df: DataFrame, kind: str) -> None:
-        decisions.append(df.select("request_id", F.lit(kind).alias("kind"), "accepted", "reason"))
-
-    orders, lines, products = x.shop_orders, x.order_items, x.products
-    requested = valid.select("request_id", F.col("requested_at").alias("changed_at")).dropDuplicates(
-        ["request_id"])
-    status_dec, after_status = RU.apply_status_changes(orders, valid)
-    status_dec, after_status = status_dec.checkpoint(), after_status.checkpoint()
-    keep(status_dec, "status")
-    trail = [_status_trail(status_dec, orders, requested)]
-    orders = after_status
-    audit, orders = RU.audit_order_changes(orders, valid)
-    audit, orders = audit.checkpoint(), orders.checkpoint()
-    trail.append(audit.select("request_id", "order_id", F.lit("order_update").alias("kind"),
-                              "old_status", "new_status", "old_total", "new_total", "changed_at"))
-    keep(valid.where(F.col("kind") == "order_update").dropDuplicates(["request_id"])
-         .join(audit.select("request_id", F.lit(True).alias("_logged")), "request_id", "left")
-         .select("request_id", F.lit(True).alias("accepted"),
-                 F.lit(None).cast("string").alias("reason")), "order_update")
-    out = RU.cancel_orders(orders, lines, products, valid)
-    cancel_dec = out["decisions"].checkpoint()
-    keep(cancel_dec, "cancel")
-    trail.append(cancel_dec.where("accepted")
-                 .join(orders.select("order_id", F.col("status").alias("old_status"),
-                                     F.col("total").alias("old_total")), "order_id")
-                 .join(requested, "request_id")
-                 .select("request_id", "order_id", F.lit("cancel").alias("kind"), "old_status",
-                         F.lit("cancelled").alias("new_status"), "old_total",
-                         F.col("old_total").alias("new_total"), "changed_at"))
-    orders, products = out["orders"].checkpoint(), out["products"].checkpoint()
-    out = RU.add_order_items(orders, products, lines, valid)
-    keep(out["decisions"].checkpoint(), "add_item")
-    lines = lines.unionByName(out["lines"].drop("request_id")).checkpoint()
+    columns = ["request_id", "kind", "accepted", "reason"]
+    changes, orders = apply_order_changes(x.shop_orders, valid, watched=("add_item",))
+    changes, orders = changes.checkpoint(), orders.checkpoint()
+    decisions = judged.where(~F.col("valid")).withColumn("accepted", F.lit(False)).select(*columns) \
+        .unionByName(changes.where("kind != 'add_item'").select(*columns))
+
+    def decided(part: DataFrame, kind: str) -> DataFrame:
+        return decisions.unionByName(part.withColumn("kind", F.lit(kind)).select(*columns).checkpoint())
+
+    status_at = changes.where("kind = 'add_item'").select("request_id", F.col("old_status").alias("status"))
+    out = RU.add_order_items(orders, x.products, x.order_items, valid, status_at=status_at)
+    decisions = decided(out["decisions"], "add_item")
+    lines = x.order_items.unionByName(out["lines"].drop("request_id")).checkpoint()
     orders, products = out["orders"].checkpoint(), out["products"].checkpoint()
+
     out = RU.remove_order_items(lines, orders, products, valid)
-    keep(out["decisions"].checkpoint(), "remove_item")
-    lines, orders, products = (out["lines"].checkpoint(), out["orders"].checkpoint(),
-                               out["products"].checkpoint())
-    price_dec, products = RU.price_drop_guard(products, valid)
-    keep(price_dec.checkpoint(), "price")
-    products = products.checkpoint()
-    transfer_dec, products = RU.transfer_stock(products, valid)
-    keep(transfer_dec.checkpoint(), "transfer")
-
-    all_decisions = decisions[0]
-    for d in decisions[1:]:
-        all_decisions = all_decisions.unionByName(d)
-    store = TableStore(spark, data_dir)
-    store.publish(orders, "feed/shop_orders")
-    store.publish(lines, "feed/order_items")
-    store.publish(products, "feed/products")
-    audit_trail = trail[0]
-    for t in trail[1:]:
-        audit_trail = audit_trail.unionByName(t)
-    store.publish(audit_trail, "feed/order_audit")
-    store.publish(all_decisions.where(~F.col("accepted")), "feed/rejected_requests")
-    return all_decisions
-
-
-def _status_trail(decisions: DataFrame, orders: DataFrame, requested: DataFrame) -> DataFrame:
-    """Audit rows of accepted status changes that moved an order to another status:
-    the status before a request is the status after the order's previous request,
-    or the stored one."""
-    from ..operators.sequence import running_last
-    known = decisions.where(F.col("status_after").isNotNull())
-    before = running_last(known, "order_id", "request_id", "status_after", "_before")
-    stored = orders.select("order_id", F.col("status").alias("_stored"), F.col("total").alias("_total"))
-    return (before.where("accepted").join(stored, "order_id").join(requested, "request_id")
-            .select("request_id", "order_id", F.lit("status").alias("kind"),
-                    F.coalesce("_before", "_stored").alias("old_status"),
-                    F.col("status_after").alias("new_status"),
-                    F.col("_total").alias("old_total"), F.col("_total").alias("new_total"),
-                    "changed_at")
-            .where(F.coalesce(F.col("old_status") != F.col("new_status"), F.lit(False))))
+    decisions = decided(out["decisions"], "remove_item")
+    lines, orders = out["lines"].checkpoint(), out["orders"].checkpoint()
+    cancelled = changes.where("accepted AND kind = 'cancel'").select("order_id").distinct()
+    returned = distinct_lines(lines.join(cancelled, "order_id", "left_semi"))
+    products = RU.restocked(out["products"], returned).checkpoint()
+
+    prices, products = RU.price_drop_guard(products, valid)
+    decisions = decided(prices, "price")
+    transfers, products = RU.transfer_stock(products.checkpoint(), valid)
+    decisions = decided(transfers, "transfer")
+
+    TableStore(spark, data_dir).publish_together({
+        "shop_orders": orders, "order_items": lines, "products": products,
+        "order_audit": audit_trail(changes), "rejected_requests": _rejects(decisions)}, "feed")
+    return decisions

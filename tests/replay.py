@@ -129,9 +129,10 @@ def audit(orders: pd.DataFrame, requests: pd.DataFrame) -> dict[int, tuple]:
     return out
 
 
-def cancels(orders: pd.DataFrame, items: pd.DataFrame, requests: pd.DataFrame) -> dict[int, tuple]:
+def cancels(orders: pd.DataFrame, items: pd.DataFrame, products: pd.DataFrame, requests: pd.DataFrame) -> dict[int, tuple]:
     status = {o["order_id"]: o["status"] for o in rows(orders)}
     lines = items.drop_duplicates("item_id")
+    lines = lines[lines["product_id"].isin(products["product_id"])]
     units = lines.groupby("order_id")["quantity"].sum().to_dict()
     out = {}
     for r in distinct_kind(requests, "cancel"):
@@ -166,3 +167,30 @@ def removals(orders: pd.DataFrame, items: pd.DataFrame, requests: pd.DataFrame)
                         Decimal("0.00"))
         out[r["request_id"]] = (True, None, oid, total)
     return out
+
+
+def order_changes(orders: pd.DataFrame, requests: pd.DataFrame) -> tuple[dict, dict]:
+    """Status, order_update and cancel requests together: reason and the values before and after
+    each request, and the final (status, total) of every order."""
+    state = {o["order_id"]: (o["status"], o["total"]) for o in rows(orders)}
+    out = {}
+    kinds = requests[requests["kind"].isin(["status", "order_update", "cancel"])]
+    for r in rows(kinds.drop_duplicates("request_id").sort_values("request_id")):
+        oid, kind, new = r["order_id"], r["kind"], r["new_status"]
+        if oid not in state:
+            out[r["request_id"]] = ("unknown_order", None, None, None, None)
+            continue
+        status, total = state[oid]
+        reason = None
+        if kind == "cancel":
+            reason = {"delivered": "delivered", "cancelled": "already_cancelled"}.get(status)
+            new = "cancelled"
+        elif kind == "status" and status == "cancelled":
+            reason = "already_cancelled"
+        elif new not in STATUSES and not (kind == "order_update" and new is None):
+            reason = "invalid_status"
+        if reason is None:
+            new_total = r["new_total"] if kind == "order_update" and r["new_total"] is not None else total
+            state[oid] = (status if new is None else new, new_total)
+        out[r["request_id"]] = (reason, status, state[oid][0], total, state[oid][1])
+    return out, state

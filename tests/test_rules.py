@@ -46,7 +46,7 @@ def test_rules_equal_sequential_replay(spark, request, monkeypatch, which, block
     out = RU.cancel_orders(x.shop_orders, x.order_items, x.products, x.shop_requests)
     got = {r.request_id: (r.accepted, r.reason, r.units_restocked)
            for r in out["decisions"].collect()}
-    assert got == replay.cancels(orders, items, reqs)
+    assert got == replay.cancels(orders, items, products, reqs)
 
     out = RU.remove_order_items(x.order_items, x.shop_orders, x.products, x.shop_requests)
     got = {r.request_id: (r.accepted, r.reason, r.order_id, r.order_total_after)
