@@ -51,14 +51,14 @@ def typed(v: Column, path: str, kind: str, spark_type: str) -> Column:
     return F.when(match, F.try_variant_get(v, path, spark_type))
 
 
-def _mark_numbers(doc: Column) -> Column:
+def mark_numbers(doc: Column) -> Column:
     """JSON text with every number turned into a marked string. Strings are matched too, so
     that digits inside them stay as they are."""
     found = F.regexp_replace(doc, _STRING_OR_NUMBER, f"$1{_MARK}$2{_MARK}")
     return F.regexp_replace(F.replace(found, F.lit(_MARK * 2), F.lit("")), f"{_MARK}([^{_MARK}]+){_MARK}", f'"{_MARK}$1{_MARK}"')
 
 
-def _unmark_numbers(value: Column) -> Column:
+def unmark_numbers(value: Column) -> Column:
     return F.regexp_replace(value, f'"?{_MARK}"?', "")
 
 
@@ -66,16 +66,16 @@ def as_written(doc: Column, path: str) -> Column:
     """Text of the value at ``path`` of the JSON text ``doc``: strings without quotes,
     numbers as they stand there, booleans, arrays and objects as compact JSON; null for
     JSON null/absent."""
-    return _unmark_numbers(F.get_json_object(_mark_numbers(doc), path))
+    return unmark_numbers(F.get_json_object(mark_numbers(doc), path))
 
 
 def elements_as_written(doc: Column, path: str) -> Column:
     """Elements of the array at ``path``, each as written."""
-    return F.transform(F.from_json(F.get_json_object(_mark_numbers(doc), path), "array<string>"), _unmark_numbers)
+    return F.transform(F.from_json(F.get_json_object(mark_numbers(doc), path), "array<string>"), unmark_numbers)
 
 
 def spec_map(doc: Column) -> Column:
     """The ``specs`` object as a map of field -> value as written (JSON null -> null);
     null unless specs is an object."""
-    fields = F.from_json(F.get_json_object(_mark_numbers(doc), "$.specs"), "map<string,string>")
-    return F.transform_values(fields, lambda _, value: _unmark_numbers(value))
+    fields = F.from_json(F.get_json_object(mark_numbers(doc), "$.specs"), "map<string,string>")
+    return F.transform_values(fields, lambda _, value: unmark_numbers(value))

@@ -6,9 +6,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..functions.documents import json_type, typed
 from ..functions.money import money_text
 from .common import distinct_lines
-from .documents import envelope, spec_summary_expr, with_variant
+from .documents import envelope, is_object, replace_fields, spec_summary_expr, with_variant
 
 # Spec shape per category: (kind, name keywords) tried top to bottom on the
 # lower-cased product name; an empty keyword list is the category's fallback.
@@ -156,3 +157,34 @@ def order_receipts(receipt_orders: DataFrame, enriched_lines: DataFrame) -> Data
                     F.coalesce("lines", F.array().cast(lines.schema["lines"].dataType))
                     .alias("lines"),
                     money_text(F.col("total")).alias("total_text")))
+
+
+def sync_catalog(products: DataFrame, categories: DataFrame, product_attributes: DataFrame,
+                 catalog_docs: DataFrame) -> DataFrame:
+    """What brings each catalog document in line with the store: product_id, action ('inserted',
+    'updated', 'deleted', 'unchanged'), changed_fields and the resulting ``doc`` (null if deleted).
+
+    A missing field, JSON null and a stored null are the same; numbers compare by value."""
+    store = seed_catalog(products.where("product_id IS NOT NULL").dropDuplicates(["product_id"]), categories, product_attributes) \
+        .select("product_id", F.struct("name", "price", "stock", "active", "category").alias("stored"), F.col("doc").alias("new_doc"))
+    docs = with_variant(catalog_docs.where("product_id IS NOT NULL").groupBy("product_id").agg(F.min("doc").alias("doc")))
+    kinds = {"name": "string", "price": "number", "stock": "number", "active": "boolean", "category": "string"}
+    types = {"string": "string", "number": "decimal(38,18)", "boolean": "boolean"}
+
+    def differs(name: str, kind: str) -> Column:
+        found = typed(F.col("v"), f"$.{name}", kind, types[kind])
+        is_null = F.coalesce(json_type(F.col("v"), f"$.{name}"), F.lit("null")) == "null"
+        stored = F.col(f"stored.{name}")
+        return F.when(is_null, stored.isNotNull()).otherwise(~F.coalesce(found == stored, F.lit(False)))
+
+    changed = F.filter(F.array(*[F.when(differs(name, kind), F.lit(name)) for name, kind in kinds.items()]),
+                       lambda name: name.isNotNull())
+    action = (F.when(F.col("stored").isNull(), "deleted").when(~is_object(F.col("v")), "inserted")
+              .when(F.size("changed") > 0, "updated").otherwise("unchanged"))
+    judged = docs.join(store, "product_id", "full").withColumn("changed", changed).withColumn("action", action)
+    updated = replace_fields(F.col("doc"), F.col("changed"), {name: F.col(f"stored.{name}") for name in kinds})
+    return judged.select(
+        "product_id", "action",
+        F.when(F.col("action") == "updated", F.col("changed")).otherwise(F.array().cast("array<string>")).alias("changed_fields"),
+        F.when(F.col("action") == "inserted", F.col("new_doc")).when(F.col("action") == "updated", updated)
+        .when(F.col("action") == "unchanged", F.col("doc")).alias("doc"))

@@ -11,7 +11,8 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.documents import as_written, elements_as_written, is_number, json_type, spec_map, typed
+from ..functions.documents import (as_written, elements_as_written, is_number, json_type, mark_numbers, spec_map,
+                                   typed, unmark_numbers)
 from .common import top_k
 
 
@@ -348,15 +349,16 @@ def set_fields(doc: Column, top: Mapping[str, Column] | None = None,
                specs: Mapping[str, Column] | None = None,
                inc: Mapping[str, Column] | None = None) -> Column:
     """A document's JSON text with top-level fields set, ``specs`` fields set and
-    numeric top-level fields incremented; everything else is kept."""
-    fields = F.from_json(doc, "map<string,variant>")
+    numeric top-level fields incremented; everything else is kept as written."""
+    marked = mark_numbers(doc)
+    fields = F.from_json(marked, "map<string,variant>")
     changes = {name: _json_value(value) for name, value in (top or {}).items()}
     for name, step in (inc or {}).items():
         current = F.coalesce(F.try_variant_get(F.parse_json(doc), f"$.{name}", "double"),
                              F.lit(0.0))
         changes[name] = F.parse_json((current + step).cast("string"))
     if specs:
-        spec_map_v = F.coalesce(F.from_json(F.get_json_object(doc, "$.specs"), "map<string,variant>"),
+        spec_map_v = F.coalesce(F.from_json(F.get_json_object(marked, "$.specs"), "map<string,variant>"),
                                 F.create_map().cast("map<string,variant>"))
         spec_changes = F.create_map(*[x for name, value in specs.items()
                                       for x in (F.lit(name), _json_value(value))])
@@ -366,7 +368,15 @@ def set_fields(doc: Column, top: Mapping[str, Column] | None = None,
     names = list(changes)
     kept = F.map_filter(fields, lambda k, _: ~k.isin(names))
     added = F.create_map(*[x for name in names for x in (F.lit(name), changes[name])])
-    return F.to_json(F.map_concat(kept, added))
+    return unmark_numbers(F.to_json(F.map_concat(kept, added)))
+
+
+def replace_fields(doc: Column, names: Column, values: Mapping[str, Column]) -> Column:
+    """A document's JSON text with those top-level fields set that the array ``names`` lists."""
+    fields = F.from_json(mark_numbers(doc), "map<string,variant>")
+    new = F.create_map(*[x for name, value in values.items() for x in (F.lit(name), _json_value(value))])
+    kept = F.map_filter(fields, lambda name, _: ~F.array_contains(names, name))
+    return unmark_numbers(F.to_json(F.map_concat(kept, F.map_filter(new, lambda name, _: F.array_contains(names, name)))))
 
 
 def doc_update_many(docs: DataFrame, predicate: Column, **changes) -> DataFrame:

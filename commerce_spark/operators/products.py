@@ -140,3 +140,15 @@ def filtered_counts(products: DataFrame, wide_orders: DataFrame, term: str = "la
     recent = wide_orders.select(F.count_if(F.col("ordered_at") > cutoff)).scalar()
     return prod.select("text_matches", "price_band", recent.alias("recent_orders"),
                        "category_in_stock")
+
+
+def product_ratings(products: DataFrame, reviews: DataFrame, customers: DataFrame) -> DataFrame:
+    """Reviews and mean rating per product. Ratings from 1 to 5 by known customers count, of each
+    customer only the earliest for a product."""
+    first = F.min_by("rating", F.struct(F.col("reviewed_at").isNull(), "reviewed_at", "review_id"))
+    rated = (reviews.where(F.col("rating").between(1, 5)).join(customers.select("customer_id"), "customer_id", "left_semi")
+             .groupBy("product_id", "customer_id").agg(first.alias("rating"))
+             .groupBy("product_id").agg(F.count("*").alias("n"), F.sum("rating").alias("total")))
+    return products.join(rated, "product_id", "left").select(
+        "product_id", "name", F.coalesce("n", F.lit(0)).cast("bigint").alias("reviews"),
+        mean_half_up(F.col("total"), F.col("n"), precision=3).alias("mean_rating"))

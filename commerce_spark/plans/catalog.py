@@ -152,3 +152,12 @@ def spec_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 def product_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five cheapest active laptops, monitors and mice with each page's spec fields."""
     return D.product_pages(Extracts(spark, data_dir).catalog_docs)
+
+
+def sync_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Insert missing documents, update stale fields and delete documents of products that are
+    gone; publish the whole collection; return what happened to each document."""
+    x = Extracts(spark, data_dir)
+    judged = C.sync_catalog(x.products, x.categories, x.product_attributes, x.catalog_docs).checkpoint()
+    TableStore(spark, data_dir).publish(judged.where("action != 'deleted'").select("product_id", "doc"), "catalog_docs")
+    return judged.drop("doc")

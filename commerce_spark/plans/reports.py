@@ -294,3 +294,9 @@ def deactivate_sold_out(spark: SparkSession, data_dir: str) -> DataFrame:
     written = TableStore(spark, data_dir).publish(updated.drop("changed"), "products")
     changed = updated.select("product_id", "changed")
     return written.join(changed, "product_id").select("product_id", "stock", "active", "changed")
+
+
+def product_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number of accepted reviews and their mean rating for every product."""
+    x = Extracts(spark, data_dir)
+    return P.product_ratings(x.products, x.reviews, x.customers)

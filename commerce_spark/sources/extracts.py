@@ -67,6 +67,11 @@ SCHEMAS: dict[str, StructType] = {
         ("ordered_at", TimestampNTZType()), ("total", MONEY), ("status", StringType())),
 }
 
+# Later deliveries of the two exports as plain text: all columns but the id are strings.
+for _export in ("flat_products", "wide_orders"):
+    _id, *_others = SCHEMAS[_export].fields
+    SCHEMAS[f"{_export}_text"] = _schema((_id.name, _id.dataType), *[(f.name, StringType()) for f in _others])
+
 # The five order statuses the store accepts.
 ORDER_STATUSES = ["pending", "processing", "shipped", "delivered", "cancelled"]
 

@@ -11,7 +11,7 @@ import duckdb
 from commerce_spark.sources.extracts import SCHEMAS
 
 PLAN_MODULES = ["reports", "catalog", "changes", "migration", "quality", "rules", "search",
-                "layout", "streams"]
+                "layout", "streams", "customers", "sql_functions"]
 
 
 def job(name: str):
