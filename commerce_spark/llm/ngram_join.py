@@ -188,7 +188,8 @@ def _bounded(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
 def _similar(pairs: DataFrame, docs: DataFrame, n: int, percent: int, common: np.ndarray) -> DataFrame:
     """Of bounded pairs, those whose whole n-gram sets are similar enough."""
-    whole = ngram_sets_of(docs, pairs.select(F.col("node_a").alias("node")).union(pairs.select("node_b")), n, common)
+    # Written first: the joins can then split a set that very many others are compared with.
+    whole = ngram_sets_of(docs, pairs.select(F.col("node_a").alias("node")).union(pairs.select("node_b")), n, common).checkpoint()
     for side in "ab":
         pairs = pairs.join(whole.select(F.col("node").alias(f"node_{side}"), F.col("shingles").alias(f"set_{side}")), f"node_{side}")
     overlap = F.size(F.array_intersect("set_a", "set_b"))
