@@ -3,23 +3,32 @@
 The pages of a host share their layout. Merged by element path, their trees show which branches say
 something new on each page and which repeat: the entropy of a branch's contents over the host's
 pages is its importance. Unimportant branches are removed, as are elements that say what they are
-(menus, headers, footers, adverts, forms, scripts, comments). What an article element holds is the
-page's own text, so repetition there is no reason to drop anything.
+(menus, headers, footers, adverts, forms, scripts, comments). Inside article and main elements each
+text is a branch of its own: it goes if many of the host's articles share it that have little else
+in common. What the versions of one article share is their own text and stays.
 """
 
 from __future__ import annotations
 
+import hashlib
 import html
 import re
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from commerce_spark.llm import hashing
+
 #: A branch is judged once so many different pages of its host have it.
 LEAST_PAGES, LEAST_IMPORTANCE = 5, 0.4
+#: A text inside articles is layout if so large a share of the host's articles has it, and their other contents differ so much.
+LEAST_SHARE, LEAST_VARIETY = 0.2, 0.6
 SPREAD = 64
+#: Stands for all articles of a host among its branches.
+ARTICLES = "articles"
 
 RAW = {"script", "style", "noscript", "template", "textarea", "title", "iframe", "xmp"}
 DROPPED = {"head", "nav", "header", "footer", "aside", "form", "button", "select", "menu", "dialog", "svg", "object", "canvas", "audio", "video"}
@@ -85,28 +94,75 @@ def page_blocks(page: str) -> list[tuple[str, bool, str]]:
     return blocks
 
 
+def _in_article(path: str, text: str) -> str:
+    """Names a text inside an article, wherever the article keeps it."""
+    return hashlib.blake2b(f"{_element(path)} {text}".encode(), digest_size=8).hexdigest()
+
+
+def _element(path: str) -> str:
+    return path[path.rfind("/") + 1:].partition(".")[0]
+
+
+def _sketches(texts: list[str]) -> np.ndarray:
+    """The least hash of each text's runs of three words, or of its words if it has fewer."""
+    found = [np.empty(0, np.uint64)]
+    for _, data, bounds in hashing.blocks(pa.array(texts, pa.string())):
+        least = np.full(len(bounds) - 1, np.iinfo(np.uint64).max)
+        of, words = hashing.word_hashes(data, bounds, hashing.NOT_SPACE)
+        grams = hashing.ngram_hashes(words, 3)
+        whole = np.flatnonzero(of[:len(grams)] == of[2:][:len(grams)])
+        np.minimum.at(least, of[whole], grams[whole])
+        short = np.bincount(of, minlength=len(least))[of] < 3
+        np.minimum.at(least, of[short], words[short])
+        found.append(least)
+    return np.concatenate(found)
+
+
+def kept_blocks(blocks: list[tuple[str, bool, str]], removed: set[str]) -> list[str]:
+    """The texts that remain without the removed branches: those of article and main elements, or else the others.
+    A heading that repeats stays if the text below it does."""
+    kept, below = [], False
+    for path, inside, text in reversed(blocks):
+        if inside:
+            stays = _in_article(path, text) not in removed
+            if stays or (below and re.fullmatch("h[1-6]", _element(path))):
+                kept.append(text)
+            below = stays
+    return kept[::-1] or [text for path, inside, text in blocks if not inside and path not in removed]
+
+
 def _host(url: str) -> F.Column:
     return F.coalesce(F.lower(F.regexp_extract(url, r"^[A-Za-z][A-Za-z0-9+.-]*://([^/?#]*)", 1)), F.lit(""))
 
 
 def unimportant_branches(pages: DataFrame) -> DataFrame:
-    """By host, the paths whose contents hardly differ between its pages: host, branches.
+    """By host, the paths whose contents hardly differ between its pages, and the texts that its articles share: host, branches.
 
     Importance is the entropy of a path's contents over the pages that have it, divided by its
-    greatest possible value. Equal pages count once, so copies don't make a text look like layout."""
+    greatest possible value. Equal pages count once, so copies don't make a text look like layout.
+    For a text inside articles, the same measure over what else these hold tells layout from versions of one article."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             hosts, keys, paths, texts = [], [], [], []
             for host, key, page in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), batch.column(2)):
                 own: dict[str, list[str]] = {}
+                article: dict[str, str] = {}
                 for path, main, text in page_blocks(page.as_py() or ""):
-                    if not main:
+                    if main:
+                        article[_in_article(path, text)] = text
+                    else:
                         own.setdefault(path, []).append(text)
-                hosts += [host] * len(own)
-                keys += [key] * len(own)
-                paths += own
-                texts += ["\n".join(t) for t in own.values()]
+                contents = {path: "\n".join(t) for path, t in own.items()}
+                if article:
+                    sketches = _sketches(list(article.values()))
+                    least = np.append(np.sort(sketches)[:2], 0)
+                    contents |= {name: str(least[int(sketch == least[0])]) for name, sketch in zip(article, sketches)}
+                    contents[ARTICLES] = ""
+                hosts += [host] * len(contents)
+                keys += [key] * len(contents)
+                paths += contents
+                texts += contents.values()
             yield pa.RecordBatch.from_arrays([pa.array(hosts, pa.string()), pa.array(keys, pa.int64()), pa.array(paths, pa.string()),
                                               pa.array(texts, pa.string())], ["host", "page", "path", "content"])
 
@@ -115,8 +171,13 @@ def unimportant_branches(pages: DataFrame) -> DataFrame:
         .select("host", "page", "path", F.xxhash64("content").alias("content")).distinct() \
         .groupBy("host", "path", "content").agg(F.count("*").alias("n"))
     n, total = F.col("n"), F.sum("n")
-    return contents.groupBy("host", "path").agg(total.alias("pages"), ((F.log(total) - F.sum(n * F.log(n)) / total) / F.log(total)).alias("importance")) \
-        .where((F.col("pages") >= LEAST_PAGES) & (F.col("importance") < LEAST_IMPORTANCE)) \
+    outside = F.col("path").startswith("/") | (F.col("path") == "")
+    judged = contents.groupBy("host", "path").agg(total.alias("pages"), ((F.log(total) - F.sum(n * F.log(n)) / total) / F.log(total)).alias("importance")) \
+        .where((F.col("pages") >= LEAST_PAGES) & ((F.col("path") == ARTICLES) | F.when(outside, F.col("importance") < LEAST_IMPORTANCE)
+                                                  .otherwise(F.col("importance") >= LEAST_VARIETY))).checkpoint()
+    articles = judged.where(F.col("path") == ARTICLES).select("host", F.col("pages").alias("articles"))
+    return judged.where(F.col("path") != ARTICLES).join(articles, "host", "left") \
+        .where(outside | (F.col("pages") >= LEAST_SHARE * F.col("articles"))) \
         .groupBy("host").agg(F.collect_set("path").alias("branches"))
 
 
@@ -124,17 +185,14 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     """Per row of ``pages`` (page_id, url, html): page_id, url and text.
 
     Character references are decoded, white space within a block becomes one space, and blocks are
-    joined by line ends in page order. A page with article or main elements gives what these hold,
-    any other page what its site's style tree leaves. Null and empty pages give an empty text."""
+    joined by line ends in page order. A page gives what its site's style tree leaves of its article
+    and main elements, or of the whole page if that is nothing. Null and empty pages give an empty text."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = []
             for page, branches in zip(batch.column(2), batch.column(3)):
-                blocks = page_blocks(page.as_py() or "")
-                removed = set(branches.as_py() or ())
-                main = [t for _, inside, t in blocks if inside]
-                texts.append("\n".join(main or [t for path, _, t in blocks if path not in removed]))
+                texts.append("\n".join(kept_blocks(page_blocks(page.as_py() or ""), set(branches.as_py() or ()))))
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(texts, pa.string())], ["page_id", "url", "text"])
 
     rows = pages.select("page_id", "url", F.col("html").cast("string").alias("html"), _host("url").alias("host"))

@@ -20,3 +20,14 @@ def test_site_without_article_elements(spark, prose):
     got = {r.page_id: r.text for r in extract_main_text(frame).collect()}
     assert got[7] == prose(7, 12) and got[150] == prose(3, 12) and got[500].startswith("Welcome")
     assert extract_main_text(frame.limit(0)).count() == 0
+
+
+def test_layout_inside_articles(spark, prose):
+    notice = "Read all of our stories for one coin a month"
+    page = lambda i, text: f"<main><h1>{prose(i, 3)}</h1><h2>Story</h2><p>{text}</p><h2>Offer</h2><p>{notice}</p></main><p>{prose(i + 900, 9)}</p>"
+    # The second host has versions of one article: what they share is no layout.
+    version = lambda i: f"<article><h1>Same title</h1><p>{prose(1, 80)}</p><p>{prose(2, 80)} {i}</p></article>"
+    rows = [(i, "https://news.example/", page(i, prose(i + 300, 30))) for i in range(20)] + [(100 + i, "https://copies.example/", version(i)) for i in range(20)]
+    got = {r.page_id: r.text for r in extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert all(got[i] == f"{prose(i, 3)}\nStory\n{prose(i + 300, 30)}" for i in range(20))
+    assert all(got[100 + i] == f"Same title\n{prose(1, 80)}\n{prose(2, 80)} {i}" for i in range(20))
