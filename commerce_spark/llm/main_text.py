@@ -4,7 +4,7 @@ The pages of a host share their layout. Merged by element path, their trees show
 something new on each page and which repeat: the entropy of a branch's contents over the host's
 pages is its importance. Unimportant branches are removed, as are elements that say what they are
 (menus, headers, footers, adverts, forms, scripts, comments). Inside article and main elements each
-text is a branch of its own: it goes if many of the host's articles share it that have little else
+text is a branch of its own: it goes if most of the host's articles share it and have little else
 in common. What the versions of one article share is their own text and stays.
 """
 
@@ -25,7 +25,7 @@ from commerce_spark.llm import hashing
 #: A branch is judged once so many different pages of its host have it.
 LEAST_PAGES, LEAST_IMPORTANCE = 5, 0.4
 #: A text inside articles is layout if so large a share of the host's articles has it, and their other contents differ so much.
-LEAST_SHARE, LEAST_VARIETY = 0.2, 0.6
+LEAST_SHARE, LEAST_VARIETY = 0.5, 0.6
 SPREAD = 64
 #: Stands for all articles of a host among its branches.
 ARTICLES = "articles"
@@ -35,8 +35,13 @@ DROPPED = {"head", "nav", "header", "footer", "aside", "form", "button", "select
 BLOCKS = set("address article aside blockquote body dd details dialog div dl dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 "
              "header hr html li main nav ol p pre section summary table tbody tfoot thead tr ul".split())
 VOID = set("area base br col embed hr img input link meta source track wbr".split())
-ROLES = re.compile(r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notice|popup|modal|newsletter|nav|navbar|menu|breadcrumbs?"
-                   r"|sidebar|header|footer|masthead|comments?|replies|disqus|share|sharing|social|related|pagination|search|login)(?:$|[\s_-])", re.I)
+HEAD = {"base", "link", "meta", "head"}
+#: A class or id names an element's role only as a whole: "site-header" does, "has-header" and "header-story" tell something else.
+_ROLE = (r"(?:ads?|advert[a-z]*|sponsor[a-z]*|promo[a-z]*|banner|cookies?|consent|notice|popup|modal|newsletter|nav|navbar|navigation|menu|breadcrumbs?"
+         r"|sidebar|header|footer|masthead|comments?|replies|disqus|share|sharing|social|related|pagination|search|login)")
+_PART = (r"(?:site|page|main|global|top|bottom|primary|secondary|list|items?|box|container|wrapper|wrap|inner|outer|content|body|bar|area|section|block|widget"
+         r"|links?|buttons?|icons?|posts?|articles?|stories|form|signup|slot|unit|text|overlay|dialog|thread|media|[0-9]+)")
+ROLES = re.compile(rf"(?<!\S)(?:{_PART}[_-]+)*+{_ROLE}(?:[_-]+(?:{_ROLE}|{_PART}))*+(?!\S)", re.I)
 MAIN = re.compile(r"\brole\s*=\s*[\"']?main\b", re.I)
 _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
 _TAG = re.compile(r"<!--|<[!?][^>]*>|<(/?)([A-Za-z][A-Za-z0-9:-]*)((?:\"[^\"]*\"|'[^']*'|[^'\">])*+)>")
@@ -58,6 +63,9 @@ def page_blocks(page: str) -> list[tuple[str, bool, str]]:
     while at < len(page):
         tag = _TAG.search(page, at)
         parts.append(page[at:tag.start() if tag else len(page)])
+        # The end tag of a head may be left out: whatever a head can't hold ends it.
+        if stack and stack[-1][0] == "head" and ("".join(parts).strip() or tag and tag[2] and not tag[1] and tag[2].lower() not in HEAD | RAW):
+            stack.pop()
         if not tag:
             break
         at = tag.end()
@@ -75,7 +83,7 @@ def page_blocks(page: str) -> list[tuple[str, bool, str]]:
         if name in ("br", "td", "th", "img"):
             parts.append(" ")
         named = " ".join(filter(None, (x for m in _NAMES.finditer(tag[3]) for x in m.groups()))) if tag[3] and not closing else ""
-        dropped = name in DROPPED or bool(named and name != "body" and ROLES.search(named))
+        dropped = name in DROPPED or bool(named and name not in ("html", "body", "main", "article") and ROLES.search(named))
         if name not in BLOCKS and not dropped and not (closing and any(s[0] == name for s in stack)):
             continue
         close_block()
@@ -88,7 +96,7 @@ def page_blocks(page: str) -> list[tuple[str, bool, str]]:
                 stack.pop()
             _, path, above, main = stack[-1] if stack else ("", "", False, False)
             first = named.split()[0] if named else ""
-            stack.append((name, f"{path}/{name}.{first}" if len(path) < 400 else path, above or dropped,
+            stack.append((name, f"{path}/{name}.{first}" if len(path) < 400 else path, name != "main" and (above or dropped),
                           main or name in ("article", "main") or bool(MAIN.search(tag[3]))))
     close_block()
     return blocks

@@ -1,4 +1,4 @@
-from commerce_spark.llm.main_text import extract_main_text
+from commerce_spark.llm.main_text import extract_main_text, page_blocks
 
 
 def test_article(spark):
@@ -31,3 +31,18 @@ def test_layout_inside_articles(spark, prose):
     got = {r.page_id: r.text for r in extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
     assert all(got[i] == f"{prose(i, 3)}\nStory\n{prose(i + 300, 30)}" for i in range(20))
     assert all(got[100 + i] == f"Same title\n{prose(1, 80)}\n{prose(2, 80)} {i}" for i in range(20))
+
+
+def test_names_that_only_mention_a_role():
+    texts = lambda page: [text for _, _, text in page_blocks(page)]
+    for opening in ('<html class="has-menu">', '<article class="post category-search">', '<article class="search">', '<div class="content has-sidebar">',
+                    '<main id="search">', '<form><main>', '<div class="no-header header-story">'):
+        assert texts(f"{opening}<p>Story</p>") == ["Story"], opening
+    for name in ("ad", "site-header", "x comment-list", "cookie-banner", "related-posts", "share_buttons", "ad-slot-3", "site-header__inner"):
+        assert texts(f'<div class="{name}"><p>Other</p></div><p>Story</p>') == ["Story"], name
+
+
+def test_head_without_an_end_tag():
+    for start in ("<body>", "<body><p>", "<p>", "<b>", ""):
+        page = f"<html><head><meta charset=utf-8><title>T</title><script>x</script>\n{start}Story"
+        assert [text for _, _, text in page_blocks(page)] == ["Story"], start
