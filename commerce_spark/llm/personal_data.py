@@ -1,9 +1,9 @@
-"""Find and mask personal data: by form, and by labels learned from what the forms found.
+"""Find and mask personal data: by form, and by contexts learned from what the forms found.
 
-Email addresses, IP addresses, card and phone numbers are found by their form. Where such a value
-follows a label ("mobile: ..."), it vouches for the label; a label vouches in turn for the other
-values behind it. Spark scores this graph of labels and values in rounds, and labels that end up
-reliable reveal identifiers whose form alone says nothing.
+Email addresses, IP addresses, card and phone numbers are found by their form. The one to three
+words before and after such a value ("mobile: ...", "call me at ...") are contexts it vouches for. A
+context is reliable if the other values in it are shaped like those it is known for; it then
+reveals them, and they vouch for further contexts in the next round.
 """
 
 from __future__ import annotations
@@ -12,13 +12,15 @@ import re
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 KINDS = ("email", "ip", "card", "phone")
 ROUNDS = 3
-#: What a label needs: share of its values that are trusted, and different values found by form.
+#: What a context needs: how well its values fit on average, and different known values. A revealed value must fit as well.
 LEAST_TRUST, LEAST_SEEDS = 0.6, 3
+#: Words of a context, and the characters in which they are looked for.
+CONTEXT_WORDS, CONTEXT_REACH = 3, 80
 
 _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 _DOMAIN = re.compile(r"[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
@@ -26,7 +28,9 @@ _DOMAIN = re.compile(r"[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
 _IP = re.compile(r"(?<![0-9])[0-9]++(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
 _CARD = re.compile(r"[0-9]([\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
-_LABELLED = re.compile(r"(?<![^\W\d_])([^\W\d_]{2,20})\x20?[:=#]\x20?([^\s,;|\"'<>]{2,64})")
+#: A word with a digit, and the groups of digits that follow it.
+_NUMBERED = re.compile(r"(?<![^\s,;|\"'<>:=#])[^\s,;|\"'<>:=#0-9]*+[0-9][^\s,;|\"'<>:=#]*+(?:\x20[(/-]?\x20?[0-9][0-9./()-]++(?![^\W_]))*+")
+_WORD, _BREAK = re.compile(r"[^\W\d_]+"), re.compile(r"[0-9\n]")
 
 _SPANS = "array<struct<rank:int,start:int,end:int>>"
 _SPAN_TYPE = pa.list_(pa.struct([("rank", pa.int32()), ("start", pa.int32()), ("end", pa.int32())]))
@@ -60,57 +64,96 @@ def spans_by_form(text: str) -> list[tuple[int, int, int]]:
     return found
 
 
+def numbered_values(text: str, known: list[tuple[int, int, int]]) -> list[tuple[int, int]]:
+    """(start, end) of values with at least three digits that touch none of the known spans."""
+    found, at, spans = [], 0, sorted((start, end) for _, start, end in known)
+    past = 0
+    for m in _NUMBERED.finditer(text):
+        start, end = m.span()
+        while end > start and not text[end - 1].isalnum():
+            end -= 1
+        while start < end and not (text[start].isalnum() or text[start] == "(" and ")" in text[start:end]):
+            start += 1
+        while at < len(spans) and spans[at][0] < end:
+            past = max(past, spans[at][1])
+            at += 1
+        if past <= start and sum("0" <= c <= "9" for c in text[start:end]) >= 3:
+            found.append((start, end))
+    return found
+
+
+def contexts_of(text: str, start: int, end: int) -> list[str]:
+    """The one to three words before a value, and those after it, up to the next digit or line end."""
+    before = _WORD.findall(_BREAK.split(text[max(0, start - CONTEXT_REACH):start])[-1].lower())[-CONTEXT_WORDS:]
+    after = _WORD.findall(_BREAK.split(text[end:end + CONTEXT_REACH], maxsplit=1)[0].lower())[:CONTEXT_WORDS]
+    return [" ".join(before[-n:]) + " _" for n in range(1, len(before) + 1)] + ["_ " + " ".join(after[:n]) for n in range(1, len(after) + 1)]
+
+
 def _scan(docs: DataFrame) -> DataFrame:
-    """Per row: doc_id, text_key, spans by form, and what follows a label: label, value, span and rank (null if unknown)."""
+    """Per row: doc_id, text_key, spans by form, and values: each with its contexts, span, rank (null if unknown) and shape."""
+    value_type = pa.struct([("contexts", pa.list_(pa.string())), ("value", pa.string()), ("rank", pa.int32()), ("start", pa.int32()), ("end", pa.int32()),
+                            ("digits", pa.int32()), ("letters", pa.float64())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        labelled_type = pa.list_(pa.struct([("label", pa.string()), ("value", pa.string()), ("rank", pa.int32()),
-                                            ("start", pa.int32()), ("end", pa.int32())]))
         for batch in batches:
-            spans, labelled = [], []
+            spans, values = [], []
             for text in batch.column(2):
                 text = text.as_py() or ""
                 known = spans_by_form(text)
                 spans.append([dict(rank=r, start=s, end=e) for r, s, e in known])
-                labelled.append([])
-                for m in _LABELLED.finditer(text):
-                    start, end = m.span(2)
-                    rank, start, end = next((k for k in known if k[1] < end and start < k[2]), (None, start, end))
-                    labelled[-1].append(dict(label=m[1].lower(), value=text[start:end], rank=rank, start=start, end=end))
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(spans, _SPAN_TYPE), pa.array(labelled, labelled_type)],
-                                             ["doc_id", "text_key", "spans", "labelled"])
+                values.append([])
+                for rank, start, end in known + [(None, *span) for span in numbered_values(text, known)]:
+                    value = text[start:end]
+                    values[-1].append(dict(contexts=contexts_of(text, start, end), value=value, rank=rank, start=start, end=end,
+                                           digits=len(re.findall("[0-9]", value)), letters=sum(map(str.isalpha, value)) / len(value)))
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(spans, _SPAN_TYPE), pa.array(values, pa.list_(value_type))],
+                                             ["doc_id", "text_key", "spans", "values"])
 
     return docs.select("doc_id", F.xxhash64("text").alias("text_key"), F.col("text").cast("string").alias("text")).mapInArrow(
-        run, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, text_key long, spans {_SPANS}, "
-             "labelled array<struct<label:string,value:string,rank:int,start:int,end:int>>").checkpoint()
+        run, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, text_key long, spans {_SPANS}, values array<struct<"
+             "contexts:array<string>,value:string,rank:int,start:int,end:int,digits:int,letters:double>>").checkpoint()
+
+
+def _fit() -> Column:
+    """From 0 to 1, how well a value's shape fits the known values of a context: number of digits and share of letters."""
+    digits = F.greatest(F.col("least_digits") - F.col("digits"), F.col("digits") - F.col("most_digits"), F.lit(0))
+    return F.greatest(1 - digits / 5, F.lit(0.0)) * (1 - F.abs(F.col("letters") - F.col("usual_letters")))
 
 
-def reliable_labels(scanned: DataFrame) -> DataFrame:
-    """Labels and the kind of data they announce: label, rank."""
-    pairs = scanned.select(F.explode("labelled").alias("x")).groupBy("x.label", "x.value").agg(
-        F.max("x.rank").alias("seed"), F.count("*").alias("n"))
-    seeds = pairs.where("seed IS NOT NULL").groupBy("label", F.col("seed").alias("rank")).agg(F.count("*").alias("seeds")) \
-        .where(F.col("seeds") >= LEAST_SEEDS)
-    graph = pairs.join(seeds, "label").withColumn("trust", (F.coalesce(F.col("seed") == F.col("rank"), F.lit(False))).cast("double")).checkpoint()
+def reliable_contexts(scanned: DataFrame) -> DataFrame:
+    """Contexts, the kind of data they announce, and the shape of its known values: context, rank,
+    least_digits, most_digits, usual_letters."""
+    values = scanned.select(F.explode("values").alias("x")).select(F.explode("x.contexts").alias("context"), "x.*")
+    pairs = values.groupBy("context", "value").agg(F.max("rank").alias("form"), *[F.first(c).alias(c) for c in ("digits", "letters")]).checkpoint()
+    known = pairs.where("form IS NOT NULL").select("value", F.col("form").alias("rank")).distinct()
     for _ in range(ROUNDS):
-        labels = graph.groupBy("label", "rank").agg((F.sum("trust") / F.count("*")).alias("reliable"))
-        values = graph.join(labels, ["label", "rank"]).groupBy("value", "rank").agg(F.max("reliable").alias("vouched"), F.count("*").alias("labels"))
-        # One label alone can't vouch for its own values.
-        graph = graph.drop("vouched", "labels").join(values, ["value", "rank"]).withColumn(
-            "trust", F.when(F.col("seed") == F.col("rank"), 1.0).when(F.col("labels") > 1, F.col("vouched")).otherwise(0.0))
-    return graph.groupBy("label", "rank").agg((F.sum("trust") / F.count("*")).alias("reliable")) \
-        .where(F.col("reliable") >= LEAST_TRUST).select("label", "rank")
+        seeds = pairs.join(known, "value").groupBy("context", "rank").agg(
+            F.count("*").alias("seeds"), F.min("digits").alias("least_digits"), F.max("digits").alias("most_digits"),
+            F.avg("letters").alias("usual_letters")).where(F.col("seeds") >= LEAST_SEEDS).drop("seeds")
+        fit = F.when(F.col("form").isNull(), _fit()).otherwise((F.col("form") == F.col("rank")).cast("double"))
+        judged = pairs.join(seeds, "context").withColumn("fit", fit).checkpoint()
+        shape = ["least_digits", "most_digits", "usual_letters"]
+        contexts = judged.groupBy("context", "rank").agg(F.avg("fit").alias("reliable"), *[F.first(c).alias(c) for c in shape]) \
+            .where(F.col("reliable") >= LEAST_TRUST).drop("reliable").checkpoint()
+        new = judged.where(F.col("form").isNull() & (F.col("fit") >= LEAST_TRUST)).join(contexts, ["context", "rank"], "left_semi") \
+            .select("value", "rank").distinct().join(known, ["value", "rank"], "left_anti").checkpoint()
+        if new.isEmpty():
+            break
+        known = known.unionByName(new)
+    return contexts
 
 
 def _revealed(scanned: DataFrame) -> DataFrame:
-    """By text_key, spans of identifiers that only a reliable label reveals; they hold at least three digits."""
-    unknown = scanned.select("text_key", F.explode("labelled").alias("x")).where("x.rank IS NULL AND x.value RLIKE '([0-9].*){3}'")
-    return unknown.select("text_key", "x.label", "x.start", "x.end").join(reliable_labels(scanned), "label") \
+    """By text_key, spans of identifiers that only a reliable context reveals."""
+    unknown = scanned.select("text_key", F.explode("values").alias("x")).where("x.rank IS NULL") \
+        .select("text_key", F.explode("x.contexts").alias("context"), "x.start", "x.end", "x.digits", "x.letters")
+    return unknown.join(reliable_contexts(scanned), "context").withColumn("fit", _fit()).where(F.col("fit") >= LEAST_TRUST) \
+        .groupBy("text_key", "start", "end").agg(F.max_by("rank", F.struct("fit", "rank")).alias("rank")) \
         .groupBy("text_key").agg(F.collect_set(F.struct("rank", "start", "end")).alias("revealed"))
 
 
 def find_personal_data(docs: DataFrame) -> DataFrame:
-    """Per row of ``docs`` (doc_id, text): doc_id, spans (found by form) and revealed (by their label), both
+    """Per row of ``docs`` (doc_id, text): doc_id, spans (found by form) and revealed (by their context), both
     arrays of (rank in KINDS, start, end) with positions in characters.
 
     Null and empty texts have none. Repeated rows each get a row."""

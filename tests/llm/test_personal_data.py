@@ -35,3 +35,13 @@ def test_labels_reveal_more(spark):
     masked = {r.doc_id: r for r in mask_personal_data(frame).collect()}
     assert masked[8].text == f"mobil: [{KINDS[3]}] ok" and masked[8].n_chars == 17 and masked[10].text is None and masked[9].text == texts[9]
     assert find_personal_data(frame.limit(0)).count() == 0
+
+
+def test_contexts_of_several_words(spark):
+    # Made-up contacts: numbers without a country code stand where others have one.
+    texts = [f"You can call me at +49 30 1234{i:03d} until noon." for i in range(5)] + [f"Please call me at 030 1234{i:03d}, thanks" for i in range(20)]
+    texts += [f"We met at {1990 + i} Main Street" for i in range(9)]
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    masked = [r.text for r in mask_personal_data(frame).orderBy("doc_id").collect()]
+    assert masked[:25] == ["You can call me at [phone] until noon."] * 5 + ["Please call me at [phone], thanks"] * 20
+    assert masked[25:] == texts[25:]
