@@ -45,3 +45,10 @@ def test_contexts_of_several_words(spark):
     masked = [r.text for r in mask_personal_data(frame).orderBy("doc_id").collect()]
     assert masked[:25] == ["You can call me at [phone] until noon."] * 5 + ["Please call me at [phone], thanks"] * 20
     assert masked[25:] == texts[25:]
+
+
+def test_unknown_values_may_outnumber_known_ones(spark):
+    # Made-up contacts again.
+    texts = [f"tel: +49 30 555000{i}" for i in range(3)] + [f"tel: (030) 555 {i:04d}." for i in range(30)]
+    masked = mask_personal_data(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).orderBy("doc_id").collect()
+    assert [r.text for r in masked] == ["tel: [phone]"] * 3 + ["tel: [phone]."] * 30
