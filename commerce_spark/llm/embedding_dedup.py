@@ -3,8 +3,9 @@
 Equal vectors become one, weighted by their number. The vectors of a label are dealt into shards of
 bounded size, and every shard's vectors search every shard's graph, each pair of shards in one task.
 A graph has layers: few vectors on top, all at the bottom, each tied to its nearest in the layer.
-Beams walk down from the top for all queries at once. Each task audits itself against brute force on
-some queries and widens its beams until it finds what it should.
+Groups that no path from above leads to get one. Beams walk down from the top for all queries at once.
+Each task audits itself against brute force on queries that have links, and widens its beams until it
+finds what it should; if wide ones still miss links, it compares all vectors.
 """
 
 from __future__ import annotations
@@ -19,7 +20,30 @@ from commerce_spark.llm.components import connected_components
 COSINE = 0.93
 SHARD_VECTORS = 4096
 NEIGHBOURS, LAYER_SHARE, TOP_VECTORS = 16, 8, 64
-BEAM, AUDITED, LEAST_RECALL = 32, 256, 0.998
+#: Queries are audited in blocks, until so many links are known.
+BEAM, AUDITED, AUDITED_LINKS, LEAST_RECALL = 32, 256, 256, 0.998
+
+
+def _entrances(vectors: np.ndarray, near: np.ndarray, above: int) -> np.ndarray:
+    """More neighbours for the first ``above`` vectors, so that paths from them lead to all others; the rest get themselves."""
+    reached = np.zeros(len(near), bool)
+
+    def walk(front: np.ndarray) -> None:
+        while len(front):
+            reached[front] = True
+            front = np.unique(near[front])
+            front = front[~reached[front]]
+
+    walk(np.arange(above))
+    added: dict[int, list[int]] = {}
+    while not reached.all():
+        new = int(reached.argmin())
+        added.setdefault(int((vectors[:above] @ vectors[new]).argmax()), []).append(new)
+        walk(np.array([new]))
+    more = np.repeat(np.arange(len(near))[:, None], max(map(len, added.values()), default=0), axis=1)
+    for one, others in added.items():
+        more[one, :len(others)] = others
+    return more
 
 
 def build_layers(vectors: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
@@ -41,7 +65,10 @@ def build_layers(vectors: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
         place = np.arange(len(chosen)) - np.searchsorted(chosen, chosen)
         back = np.repeat(np.arange(size)[:, None], NEIGHBOURS, axis=1)
         back[chosen[place < NEIGHBOURS], place[place < NEIGHBOURS]] = chooser[place < NEIGHBOURS]
-        layers.append((np.arange(size), np.concatenate([near, back], axis=1)))
+        near = np.concatenate([near, back], axis=1)
+        if layers:
+            near = np.concatenate([near, _entrances(vectors[:size], near, len(layers[-1][0]))], axis=1)
+        layers.append((np.arange(size), near))
     return layers
 
 
@@ -90,15 +117,28 @@ def search(layers: list, vectors: np.ndarray, queries: np.ndarray, width: int, l
     return hits
 
 
-def audited_search(vectors: np.ndarray, queries: np.ndarray, least: float) -> np.ndarray:
+def audited_search(vectors: np.ndarray, queries: np.ndarray, least: float, own: np.ndarray | None = None) -> np.ndarray:
+    """For each query, flags of the vectors whose cosine is at least ``least``. ``own`` is the place of each
+    query among the vectors, if they are the same; finding itself proves nothing."""
+    def exact(some: np.ndarray) -> np.ndarray:
+        return queries[some] @ vectors.T >= least
+
+    order = np.random.default_rng(1).permutation(len(queries))
+    truth, links = np.zeros((0, len(vectors)), bool), 0
+    while links < AUDITED_LINKS and len(truth) < len(queries):
+        some = order[len(truth):len(truth) + AUDITED]
+        block = exact(some)
+        links += int(block.sum()) - (0 if own is None else int(block[np.arange(len(some)), own[some]].sum()))
+        truth = np.concatenate([truth, block])
+    sample = order[:len(truth)]
+    if own is not None:
+        truth[np.arange(len(sample)), own[sample]] = False
     layers, width = build_layers(vectors), BEAM
-    sample = np.linspace(0, len(queries) - 1, min(AUDITED, len(queries))).astype(int)
-    truth = queries[sample] @ vectors.T >= least
-    while True:
-        hits = search(layers, vectors, queries, width, least)
-        if width >= len(vectors) or (hits[sample] & truth).sum() >= LEAST_RECALL * truth.sum():
-            return hits
+    while (search(layers, vectors, queries[sample], width, least) & truth).sum() < LEAST_RECALL * links:
+        if 8 * width >= len(vectors):  # wider beams take longer than comparing all
+            return np.concatenate([exact(np.arange(first, min(first + 1024, len(queries)))) for first in range(0, len(queries), 1024)])
         width *= 2
+    return search(layers, vectors, queries, width, least)
 
 
 def _link_shards(least: float):
@@ -117,9 +157,10 @@ def _link_shards(least: float):
             return pd.DataFrame({"id": [], "other": [], "partners": []}).astype("int64")
         order = np.random.default_rng(0).permutation(len(ids))
         ids, copies, vectors = ids[order], copies[order], vectors[order]
-        q, v = np.nonzero(audited_search(vectors, queries, least))
+        same = rows["same"].iloc[0]
+        q, v = np.nonzero(audited_search(vectors, queries, least, np.argsort(order) if same else None))
         q, v = q[query_ids[q] != ids[v]], v[query_ids[q] != ids[v]]
-        if same := rows["same"].iloc[0]:  # both directions count once
+        if same:  # both directions count once
             place = np.argsort(order)
             pairs = np.unique(np.concatenate([q * len(ids) + order[v], order[v] * len(ids) + q]))
             q, v = pairs // len(ids), place[pairs % len(ids)]

@@ -1,6 +1,6 @@
 import numpy as np
 
-from commerce_spark.llm.embedding_dedup import group_embeddings
+from commerce_spark.llm.embedding_dedup import audited_search, build_layers, group_embeddings, search
 
 
 def brute_force(rows, least):
@@ -31,3 +31,19 @@ def test_equals_brute_force(spark):
         assert sum(a != b for a, b in zip(found, truth)) <= 0.01 * len(rows)
         assert all(x.kept == (x.vec_id == x.component_id) for x in got)
     assert group_embeddings(frame.limit(0)).count() == 0
+
+
+def test_groups_larger_than_neighbour_lists():
+    # Each vector's nearest ones are all in its own group, so groups without a vector in an upper layer have no link from outside.
+    r = np.random.default_rng(6)
+    vectors = (r.normal(size=(100, 1, 32)) + 0.05 * r.normal(size=(100, 20, 32))).reshape(-1, 32)
+    vectors = r.permutation(vectors / np.linalg.norm(vectors, axis=1, keepdims=True))
+    truth = vectors @ vectors.T >= 0.93
+    assert (search(build_layers(vectors), vectors, vectors, 64, 0.93) & truth).sum() >= 0.998 * truth.sum()
+    assert (audited_search(vectors, vectors, 0.93, np.arange(len(vectors))) & truth).sum() >= 0.998 * truth.sum()
+
+
+def test_audit_without_links():
+    vectors = np.eye(300)
+    queries = np.concatenate([-vectors, vectors[:1]])
+    assert np.argwhere(audited_search(vectors, queries, 0.93)).tolist() == [[300, 0]]
