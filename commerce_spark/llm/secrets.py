@@ -8,6 +8,8 @@ characters a token uses. Tokens on the allow-list are known to look random witho
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,11 +17,17 @@ KINDS = ("assign", "access", "hex", "entropy")
 ASSIGN = r"""(?i:(password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 #: A shorter run would be dropped whole, so the least length can stand in the pattern.
 ACCESS, HEX = r"AKIA[A-Z0-9]{14,}", r"[0-9a-f]{16,}"
-TOKEN = r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])(?=[0-9+/_=-]*[A-Za-z])[A-Za-z0-9+/_=-]{20,}"
+#: Letters and digits, or letters of both cases without any digit.
+TOKEN = (r"(?<![A-Za-z0-9+/_=-])(?:(?=[A-Za-z+/_=-]*[0-9])(?=[0-9+/_=-]*[A-Za-z])"
+         r"|(?=(?:[a-z+/_=-]*+[A-Z]){5})(?=(?:[A-Z+/_=-]*+[a-z]){5}))[A-Za-z0-9+/_=-]{20,}")
 
 WINDOW = 20
 #: Bits per character that the densest window must reach, by the characters of the token.
-HEX_BITS, MIXED_BITS = 3.2, 3.8
+HEX_BITS, MIXED_BITS, LETTER_BITS = 3.2, 3.8, 3.6
+#: Without digits, a window counts if it has so many capitals and so many other characters,
+#: and a token if it has so many letters outside of words, unlike names in code and paths.
+LEAST_OF_CASE, LEAST_LOOSE = 5, 8
+WORDS = "[A-Z]?[a-z]{3,}|[^A-Za-z]"
 #: UUIDs, integrity digests, and placeholders that documentation uses.
 ALLOWED = (r"^[0-9A-Fa-f]{8}(-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12}$|^sha(1|256|384|512)-"
            r"|(?i:example|sample|dummy|placeholder|changeme|xxxx|0123456789|abcdefgh)")
@@ -41,11 +49,13 @@ def _matches(text: Column, pattern: str) -> Column:
     return F.when(F.size(found) > 0, F.aggregate(pairs, begin, step, lambda state: state["spans"])).otherwise(begin["spans"])
 
 
-def densest_window(value: Column, window: int = WINDOW) -> Column:
-    """The highest Shannon entropy, in bits per character, of any ``window`` characters of an ASCII text."""
+def densest_window(value: Column, window: int = WINDOW, least_of_case: Column | int = 0) -> Column:
+    """The highest Shannon entropy, in bits per character, of any ``window`` characters of an ASCII text
+    that hold ``least_of_case`` capitals and as many other characters, or 0."""
     codes = F.transform(F.filter(F.split(value, ""), lambda c: c != ""), lambda c: F.ascii(c))
     weight = lambda n: F.when(n > 1, n * F.log2(n)).otherwise(0.0)
-    begin = F.struct(F.array_repeat(F.lit(0), 128).alias("counts"), F.lit(0.0).alias("sum"), F.lit(float(window * window)).alias("least"))
+    begin = F.struct(F.array_repeat(F.lit(0), 128).alias("counts"), F.lit(0.0).alias("sum"), F.lit(window * math.log2(window)).alias("least"), F.lit(0).alias("capitals"))
+    capital = lambda code: F.when(code.between(65, 90), 1).otherwise(0)
 
     def step(state: Column, c: Column) -> Column:
         gone = F.when(c["place"] >= window, c["left"]).otherwise(-1)
@@ -54,8 +64,10 @@ def densest_window(value: Column, window: int = WINDOW) -> Column:
         without = state["sum"] - F.when(gone >= 0, weight(old) - weight(old - 1)).otherwise(0.0)
         n = F.get(less, c["code"])
         total = without + weight(n + 1) - weight(n)
+        capitals = state["capitals"] + capital(c["code"]) - capital(gone)
         return F.struct(F.transform(less, lambda m, i: F.when(i == c["code"], m + 1).otherwise(m)).alias("counts"), total.alias("sum"),
-                        F.when(c["place"] >= window - 1, F.least(state["least"], total)).otherwise(state["least"]).alias("least"))
+                        F.when((c["place"] >= window - 1) & capitals.between(least_of_case, window - least_of_case),
+                               F.least(state["least"], total)).otherwise(state["least"]).alias("least"), capitals.alias("capitals"))
 
     steps = F.transform(codes, lambda c, i: F.struct(
         c.alias("code"), i.alias("place"), F.coalesce(F.get(codes, i - window), F.lit(-1)).alias("left")))
@@ -80,8 +92,11 @@ def find_secrets(docs: DataFrame) -> DataFrame:
     found = found.withColumn("assign", labelled) \
         .withColumn("known", F.concat(*[spans(k, i) for i, k in enumerate(KINDS[:3])]))
     unseen = lambda s: ~F.exists("known", lambda k: (k["start"] < s["end"]) & (s["start"] < k["end"])) & ~s["value"].rlike(ALLOWED)
-    dense = lambda s: densest_window(s["value"]) >= F.when(s["value"].rlike("^[0-9A-Fa-f]+$"), HEX_BITS).otherwise(MIXED_BITS)
-    return found.withColumn("entropy", F.filter("entropy", unseen)).withColumn("entropy", F.filter("entropy", dense)) \
+    letters = lambda s: ~s["value"].rlike("[0-9]")
+    loose = lambda s: ~letters(s) | (F.length(F.regexp_replace(s["value"], WORDS, "")) >= LEAST_LOOSE)
+    dense = lambda s: densest_window(s["value"], least_of_case=F.when(letters(s), LEAST_OF_CASE).otherwise(0)) >= \
+        F.when(letters(s), LETTER_BITS).when(s["value"].rlike("^[0-9A-Fa-f]+$"), HEX_BITS).otherwise(MIXED_BITS)
+    return found.withColumn("entropy", F.filter("entropy", lambda s: unseen(s) & loose(s))).withColumn("entropy", F.filter("entropy", dense)) \
         .select("doc_id", F.array_sort(F.concat("known", spans("entropy", 3))).alias("spans"))
 
 
