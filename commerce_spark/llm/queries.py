@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from commerce_spark.llm import (decontamination, embedding_dedup, language, main_text, ngram_join, personal_data,
-                                secrets, sharding, tokens, toxicity)
+                                secrets, sharding, tokens, toxicity, web_archives)
+from commerce_spark.session import storage_root
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -82,3 +85,11 @@ def embedding_groups(spark: SparkSession, folder: str) -> DataFrame:
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of each web page."""
     return main_text.extract_main_text(_table(spark, folder, "pages")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """All web pages written as WARC records in ZIP packages and read back: size and digest of each payload,
+    and which pages only refer to another with the same payload."""
+    packages = web_archives.write_packages(_table(spark, folder, "pages"), f"{storage_root(spark)}/web-archives-{uuid.uuid4().hex}")
+    return web_archives.read_packages(packages, with_payload=False).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url", "intact")
