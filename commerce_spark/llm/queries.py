@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from commerce_spark.llm import (decontamination, embedding_dedup, language, main_text, ngram_join, personal_data,
-                                secrets, sharding, tokens, toxicity, web_archives)
+                                ranked_search, secrets, sharding, tokens, toxicity, web_archives)
 from commerce_spark.session import storage_root
 
 
@@ -93,3 +93,8 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     packages = web_archives.write_packages(_table(spark, folder, "pages"), f"{storage_root(spark)}/web-archives-{uuid.uuid4().hex}")
     return web_archives.read_packages(packages, with_payload=False).select(
         "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url", "intact")
+
+
+def benchmark_search(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 documents that match each benchmark item best, by the terms they share."""
+    return ranked_search.search(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"), k=20)
