@@ -158,6 +158,7 @@ def find_benchmark_passages(docs: DataFrame, items: DataFrame, window: int = WIN
 
 
 def remove_contaminated(docs: DataFrame, items: DataFrame) -> DataFrame:
-    """The documents, with all their columns, whose text holds no passage of any item."""
+    """The documents, with all their columns, whose text holds no passage of any item. Null and empty
+    texts stay, and so does each of repeated clean rows."""
     hit = find_benchmark_passages(docs, items).where("contaminated").select("text_key").distinct()
-    return docs.withColumn("text_key", F.xxhash64("text")).join(hit, "text_key", "left_anti").drop("text_key")
+    return docs.alias("doc").join(hit.alias("hit"), F.xxhash64(F.col("doc.text")) == F.col("hit.text_key"), "left_anti")

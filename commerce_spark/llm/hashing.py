@@ -41,7 +41,7 @@ def _power(base: int, n: int) -> np.ndarray:
     return _powers[base][:n]
 
 
-def blocks(texts: pa.Array, max_bytes: int = 1 << 21) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+def blocks(texts: pa.Array, max_bytes: int = 1 << 18) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """Runs of whole texts of about ``max_bytes`` together (a longer text comes alone):
     index of the first text, the UTF-8 bytes, and where each text begins and the last ends."""
     if isinstance(texts, pa.ChunkedArray):

@@ -5,12 +5,15 @@ can reach the threshold:
 
 * Equal n-gram sets become one row of the matrix.
 * A row keeps the columns of its prefix. With all columns in one fixed order, common ones last,
-  two rows that are similar enough share a column within the first n - ceil(t n) + 1 of each.
+  two rows that are similar enough share a column within the first n - ceil(t n) + 1 of each, and d + 1
+  columns if both prefixes are longer by d. So each row may drop the d columns that most rows have, by
+  exact counts: the rarest column that two similar rows share stays in both.
 * Overlap counts over these columns pick one partner for each row. These pairs are verified on
   whole n-gram sets, and give most of the groups.
 * What is left to multiply are blocks (columns) that hold rows of several groups. Every pair across
   groups is bounded by the sizes of both rows, the places of the column in them, and a parity
-  sketch (each n-gram flips one of at least 2 n bits, so differing bits bound the difference from below).
+  sketch (each n-gram flips one of at least 2 n bits, so differing bits bound the difference from below;
+  first the sketch is folded to 256 bits, which turns most pairs away within the join).
   Pairs that pass are verified as well.
 
 So no link that joins two groups is lost, and no pairs are made within a group.
@@ -22,7 +25,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from commerce_spark.llm import hashing
@@ -35,6 +38,15 @@ FILTER_BITS = 24
 _LEAST_BITS = 1024
 
 
+def _prefix(n, percent: int):
+    """Length of the prefix for a set of n, without spare columns. For numbers and Spark columns alike."""
+    return n - _least_overlap(n, percent) + 1
+
+
+def _least_overlap(n, percent: int):
+    return ((percent * n + 99) / 100).cast("long") if isinstance(n, Column) else (percent * n + 99) // 100
+
+
 def _ngram_sets(data: np.ndarray, bounds: np.ndarray, n: int, common: np.ndarray):
     """The distinct n-grams of each text in the order of columns: text index, column."""
     empty = np.empty(0, np.int64), np.empty(0, np.uint64)
@@ -112,7 +124,7 @@ def set_signatures(docs: DataFrame, n: int, percent: int, common: np.ndarray) ->
                 ends = np.concatenate([[0], np.cumsum(width)])
                 flips = ends[of] + (hashing.mix(grams) & (width[of] - 1).astype(np.uint64)).astype(np.int64)
                 sketch = np.packbits(np.bincount(flips, minlength=ends[-1]).astype(np.uint8) & 1, bitorder="little")
-                length = np.where(counts > 0, counts - (percent * counts + 99) // 100 + 1, 0)
+                length = np.where(counts > 0, np.minimum(counts, _prefix(counts, percent) * 3 // 2), 0)
                 prefix = np.arange(len(of)) - starts[of] < length[of]
                 yield pa.RecordBatch.from_arrays([
                     batch.column("doc_id").slice(first, size), pa.array(counts.astype(np.int64)),
@@ -162,6 +174,13 @@ def ngram_sets_of(docs: DataFrame, nodes: DataFrame, n: int, common: np.ndarray)
         .dropDuplicates(["node"])
 
 
+def _rare_columns(columns: DataFrame, percent: int) -> DataFrame:
+    """The columns of each row but the most common ones, as many as the row and any similar one have to spare."""
+    spare = F.floor(_prefix(_least_overlap(F.col("n_shingles"), percent), percent) / 2)
+    common_first = Window.partitionBy("id").orderBy(F.desc("n"), "gram")
+    return columns.withColumn("common", F.row_number().over(common_first)).where(F.col("common") > spare).drop("common", "n")
+
+
 def _folded(sketch: str, length: Column) -> Column:
     """A sketch of ``length`` words from one as long or twice as long."""
     longer = F.zip_with(F.slice(sketch, F.lit(1), length), F.slice(sketch, length + 1, length), lambda x, y: x.bitwiseXOR(y))
@@ -211,6 +230,23 @@ def _mixed_blocks(columns: DataFrame, groups: DataFrame) -> DataFrame:
     return columns.join(blocks, "gram").checkpoint()
 
 
+def _across_groups(mixed: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) of different groups in one block that sizes, places and folded sketches allow."""
+    quarters = [F.aggregate(F.filter("sketch", lambda _, i: i % 4 == part), F.lit(0).cast("long"), lambda x, y: x.bitwiseXOR(y)).alias(f"bits_{part}")
+                for part in range(4)]
+    mixed = mixed.join(sets.select("id", *quarters), "id")
+    one, two = mixed.where("component != largest").alias("x"), mixed.alias("y")
+    # The column need not be the first that both share, so as many may come before it.
+    bound = F.expr("least(x.n_shingles - x.place, y.n_shingles - y.place) + least(x.place, y.place)")
+    total = F.expr("x.n_shingles + y.n_shingles")
+    differing = F.expr(" + ".join(f"bit_count(x.bits_{part} ^ y.bits_{part})" for part in range(4)))
+    return one.join(two, (F.col("x.gram") == F.col("y.gram")) & (F.col("x.component") != F.col("y.component"))
+                    & ((F.col("y.component") == F.col("y.largest")) | (F.col("x.id") < F.col("y.id")))
+                    & ((100 + percent) * bound >= percent * total)
+                    & ((100 + percent) * differing <= (100 - percent) * total)) \
+        .select(F.col("x.id").alias("a"), F.col("y.id").alias("b")).distinct()
+
+
 def _merged(groups: DataFrame, links: DataFrame) -> DataFrame:
     """Groups after adding links (a, b) between their members."""
     wider = connected_components(_grouped(_grouped(links, groups, "a", "a"), groups, "b", "b"))
@@ -234,8 +270,8 @@ def ngram_jaccard_groups(docs: DataFrame, n: int = 5, percent: int = 80) -> Data
         .withColumn("id", F.monotonically_increasing_id())
 
     columns = sets.select("id", "n_shingles", F.posexplode("prefix").alias("place", "gram"))
-    shared = columns.groupBy("gram").agg(F.min("id").alias("anchor"), F.count("*").alias("n")).where("n > 1").drop("n")
-    columns = columns.join(shared, "gram").checkpoint()
+    shared = columns.groupBy("gram").agg(F.min("id").alias("anchor"), F.count("*").alias("n")).where("n > 1")
+    columns = _rare_columns(columns.join(shared, "gram"), percent).checkpoint()
     nearest = columns.where("id != anchor").groupBy("id", "anchor").count() \
         .groupBy("id").agg(F.max_by("anchor", F.struct("count", "anchor")).alias("a")).withColumnRenamed("id", "b")
     groups = connected_components(_similar(_bounded(nearest, sets, percent), docs, n, percent, common)).checkpoint()
@@ -248,13 +284,7 @@ def ngram_jaccard_groups(docs: DataFrame, n: int = 5, percent: int = 80) -> Data
     groups = _merged(groups, _similar(nearest, docs, n, percent, common))
 
     mixed = _mixed_blocks(mixed.drop("component", "largest", "last"), groups)
-    one, two = mixed.where("component != largest").alias("x"), mixed.alias("y")
-    bound = F.least(F.expr("x.n_shingles - x.place"), F.expr("y.n_shingles - y.place"))
-    across = one.join(two, (F.col("x.gram") == F.col("y.gram")) & (F.col("x.component") != F.col("y.component"))
-                      & ((F.col("y.component") == F.col("y.largest")) | (F.col("x.id") < F.col("y.id")))
-                      & ((100 + percent) * bound >= percent * (F.col("x.n_shingles") + F.col("y.n_shingles")))) \
-        .select(F.col("x.id").alias("a"), F.col("y.id").alias("b")).distinct()
-    close = _bounded(across, sets, percent)
+    close = _bounded(_across_groups(mixed, sets, percent), sets, percent)
     # The closest pair of two groups mostly joins them, which spares the others; then all that is left.
     for closest in (True, False):
         pairs = _grouped(_grouped(close, groups, "a", "group_a"), groups, "b", "group_b").where("group_a != group_b")
@@ -283,5 +313,5 @@ def keep_one_per_group(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFr
     ids = ngram_jaccard_groups(docs, n, percent)
     kept = ids.where("doc_id <=> component_id").groupBy("doc_id").count()
     once, more = kept.where("count = 1").drop("count"), kept.where("count > 1").drop("count")
-    match = lambda rows, keys: rows.join(keys.withColumnRenamed("doc_id", "kept_id"), F.expr("doc_id <=> kept_id"), "left_semi")
+    match = lambda rows, keys: rows.alias("row").join(keys.alias("key"), F.expr("row.doc_id <=> key.doc_id"), "left_semi")
     return match(docs, once).unionByName(match(docs, more).dropDuplicates(["doc_id", "text"]))

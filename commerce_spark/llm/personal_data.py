@@ -3,7 +3,7 @@
 Email addresses, IP addresses, card and phone numbers are found by their form. The one to three
 words before and after such a value ("mobile: ...", "call me at ...") are contexts it vouches for. A
 context is reliable if the other values in it are shaped like those it is known for; it then
-reveals them, and they vouch for further contexts in the next round.
+reveals them, and they vouch for further contexts in the next round, until no round reveals more.
 """
 
 from __future__ import annotations
@@ -16,7 +16,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 KINDS = ("email", "ip", "card", "phone")
-ROUNDS = 3
 #: What a context needs: how well its values fit on average, and different known values. A revealed value must fit as well.
 LEAST_TRUST, LEAST_SEEDS = 0.6, 3
 #: Words of a context, and the characters in which they are looked for.
@@ -126,7 +125,7 @@ def reliable_contexts(scanned: DataFrame) -> DataFrame:
     values = scanned.select(F.explode("values").alias("x")).select(F.explode("x.contexts").alias("context"), "x.*")
     pairs = values.groupBy("context", "value").agg(F.max("rank").alias("form"), *[F.first(c).alias(c) for c in ("digits", "letters")]).checkpoint()
     known = pairs.where("form IS NOT NULL").select("value", F.col("form").alias("rank")).distinct()
-    for _ in range(ROUNDS):
+    while True:
         seeds = pairs.join(known, "value").groupBy("context", "rank").agg(
             F.count("*").alias("seeds"), F.min("digits").alias("least_digits"), F.max("digits").alias("most_digits"),
             F.avg("letters").alias("usual_letters")).where(F.col("seeds") >= LEAST_SEEDS).drop("seeds")
@@ -138,9 +137,8 @@ def reliable_contexts(scanned: DataFrame) -> DataFrame:
         new = judged.where(F.col("form").isNull() & (F.col("fit") >= LEAST_TRUST)).join(contexts, ["context", "rank"], "left_semi") \
             .select("value", "rank").distinct().join(known, ["value", "rank"], "left_anti").checkpoint()
         if new.isEmpty():
-            break
-        known = known.unionByName(new)
-    return contexts
+            return contexts
+        known = known.unionByName(new).checkpoint()
 
 
 def _revealed(scanned: DataFrame) -> DataFrame:
@@ -166,11 +164,14 @@ def mask_personal_data(docs: DataFrame) -> DataFrame:
     """``docs`` with each piece of personal data replaced by its kind, as in [email]. n_chars, if
     present, follows the new text; null texts stay null."""
     revealed = _revealed(_scan(docs))
-    rows = docs.withColumn("text_key", F.xxhash64("text")).join(revealed, "text_key", "left").drop("text_key")
+    rows = docs.alias("doc").join(revealed.alias("found"), F.xxhash64(F.col("doc.text")) == F.col("found.text_key"), "left") \
+        .select("doc.*", "found.revealed")
+
+    at = docs.columns.index("text")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            at, texts = batch.schema.get_field_index("text"), []
+            texts = []
             for text, more in zip(batch.column(at), batch.column(batch.num_columns - 1)):
                 text = text.as_py()
                 if text:

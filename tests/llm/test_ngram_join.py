@@ -1,5 +1,6 @@
 import random
 
+from commerce_spark.llm import ngram_join
 from commerce_spark.llm.components import connected_components
 from commerce_spark.llm.ngram_join import keep_one_per_group, ngram_jaccard_groups
 
@@ -54,7 +55,7 @@ def corpus(prose):
 
 def test_equals_brute_force(spark, prose):
     docs = corpus(prose)
-    frame = spark.createDataFrame([(*d, 0) for d in docs], "doc_id long, text string, component_id int").repartition(5)
+    frame = spark.createDataFrame([(*d, 0, 1, 2) for d in docs], "doc_id long, text string, component_id int, kept_id int, id int").repartition(5)
     for n, percent in ((3, 90), (5, 80)):
         got = sorted(map(tuple, ngram_jaccard_groups(frame, n, percent).collect()), key=repr)
         assert got == brute_force(docs, n, percent)
@@ -63,6 +64,18 @@ def test_equals_brute_force(spark, prose):
     assert kept.columns == frame.columns and {r.doc_id for r in kept.collect()} == expected
 
 
+def test_groups_of_near_misses_make_few_pairs(spark, prose, monkeypatch):
+    # 12 groups of 40 texts that share half of their words: far below the threshold, and unknown to the order of columns.
+    monkeypatch.setattr(ngram_join, "ORDER_SAMPLE", 1)
+    made = []
+    across = ngram_join._across_groups
+    monkeypatch.setattr(ngram_join, "_across_groups", lambda *a: made.append(across(*a).checkpoint()) or made[0])
+    texts = [f"{prose(1000 + 100 * group + i, 60)} {prose(group, 80)} {prose(9000 + 100 * group + i, 60)}" for group in range(12) for i in range(40)]
+    found = ngram_jaccard_groups(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), 3, 90)
+    assert found.where("doc_id = component_id").count() == len(texts)
+    assert made[0].count() < len(texts)
+
+
 def test_empty_table(spark):
     assert ngram_jaccard_groups(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
