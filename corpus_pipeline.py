@@ -21,7 +21,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that the grammar, learned from the labels, does not call toxic."""
     labels = spark.read.parquet(f"{folder}/labels.parquet")
     grammar = toxicity.learn_grammar(toxicity.labelled_documents(docs, labels))
-    return toxicity.score_toxicity(docs, *grammar).where(f"toxicity < {toxicity.THRESHOLD}").drop("toxicity")
+    return toxicity.remove_toxic(docs, *grammar)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
