@@ -133,7 +133,7 @@ class Pieces:
         return np.log(total[length]) + scale[:, None]
 
 
-def by_length(words: list[str], most_codes: int = 1 << 20) -> Iterator[tuple[list[int], list[str]]]:
+def by_length(words: list[str], most_codes: int = 1 << 17) -> Iterator[tuple[list[int], list[str]]]:
     """Places and words of equal length, in blocks of bounded size."""
     order = sorted(range(len(words)), key=lambda i: len(words[i]))
     first = 0

@@ -18,11 +18,11 @@ WORDS = re.compile(r" *[^ \n]+|\n| +")
 #: Stands for a space mark that the text itself holds, so that it becomes bytes and decodes as such.
 _LITERAL_MARK = 0x110001
 #: Texts encoded at once.
-_ROWS = 256
+_ROWS = 512
 
 
 def _encoder(pieces: Pieces) -> Remembered:
-    def encode(words: list[str]) -> list[np.ndarray]:
+    def encode(words: list[str]) -> list[bytes]:  # small, and quickly joined
         ids: list = [None] * len(words)
         for places, block in by_length(words):
             codes = pieces.codes(block)
@@ -30,10 +30,10 @@ def _encoder(pieces: Pieces) -> Remembered:
             for at, word, found in zip(places, block, pieces.best(codes)):
                 if (found < 0).any():
                     found = _with_bytes(pieces, word, found)
-                ids[at] = found.astype(np.int32)
+                ids[at] = found.astype(np.int32).tobytes()
         return ids
 
-    return Remembered(encode)
+    return Remembered(encode, limit=100_000)
 
 
 def _with_bytes(pieces: Pieces, word: str, found: np.ndarray) -> np.ndarray:
@@ -50,7 +50,7 @@ def _with_bytes(pieces: Pieces, word: str, found: np.ndarray) -> np.ndarray:
 
 def _encode(encoder: Remembered, texts: list[str | None]) -> list[np.ndarray]:
     found = encoder.look_up([WORDS.findall(" " + t) if t else [] for t in texts])
-    return [np.concatenate([encoder.values[w] for w in words]) if words else np.empty(0, np.int32) for words in found]
+    return [np.frombuffer(b"".join([encoder.values[w] for w in words]), np.int32) for words in found]
 
 
 def _lists(ids: list[np.ndarray], texts: list[str | None]) -> pa.Array:
