@@ -33,7 +33,7 @@ def _encoder(pieces: Pieces) -> Remembered:
                 ids[at] = found.astype(np.int32).tobytes()
         return ids
 
-    return Remembered(encode, limit=100_000)
+    return Remembered(encode, limit=200_000)
 
 
 def _with_bytes(pieces: Pieces, word: str, found: np.ndarray) -> np.ndarray:

@@ -10,32 +10,21 @@ from pyspark.sql import functions as F
 
 from ..functions.money import dec
 from .common import lines_per_order
-from .tables import cascade_delete, restrict_delete
+from .tables import restrict_delete
 
 
 def _cutoff(as_of: str, days: int):
     return F.to_timestamp_ntz(F.lit(as_of)) - F.make_dt_interval(F.lit(days))
 
 
-def delete_empty_cancelled(shop_orders: DataFrame, order_items: DataFrame) -> DataFrame:
-    """Orders left after removing cancelled orders that have no lines."""
-    with_lines = order_items.select("order_id").distinct()
-    empty_cancelled = (shop_orders.where(F.col("status") == "cancelled").select("order_id")
-                       .join(with_lines, "order_id", "left_anti"))
-    return shop_orders.join(empty_cancelled, "order_id", "left_anti")
+def empty_cancelled(shop_orders: DataFrame, order_items: DataFrame) -> DataFrame:
+    """Cancelled orders that have no lines."""
+    return shop_orders.where(F.col("status") == "cancelled").join(order_items.select("order_id"), "order_id", "left_anti")
 
 
-def cascade_delete_orders(shop_orders: DataFrame, order_items: DataFrame,
-                          as_of: str = "2027-01-01 00:00:00",
-                          days: int = 365) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Delete old cancelled orders and every line of them.
-
-    Returns (remaining_orders, remaining_lines, deleted_order_ids)."""
-    deleted = (shop_orders.where((F.col("status") == "cancelled")
-                                 & (F.col("ordered_at") < _cutoff(as_of, days)))
-               .select("order_id"))
-    out = cascade_delete(shop_orders, "order_id", deleted, {"lines": (order_items, "order_id")})
-    return out["parents"], out["lines"], deleted
+def old_cancelled(shop_orders: DataFrame, as_of: str = "2027-01-01 00:00:00", days: int = 365) -> DataFrame:
+    """Orders cancelled more than ``days`` before ``as_of``."""
+    return shop_orders.where((F.col("status") == "cancelled") & (F.col("ordered_at") < _cutoff(as_of, days)))
 
 
 def restrict_delete_products(products: DataFrame, order_items: DataFrame) -> DataFrame:

@@ -1,5 +1,5 @@
-"""Jobs that change the store's tables: each publishes new table versions to the
-table store and returns its report, so the extracts are never modified."""
+"""Jobs that change the store's tables: each publishes new versions and returns its report, so the
+extracts are never modified. Deletes write only the key ranges that hold deleted rows."""
 
 from __future__ import annotations
 
@@ -8,75 +8,51 @@ from pyspark.sql import functions as F
 
 from ..operators import maintenance as M
 from ..sources.extracts import SCHEMAS, Extracts
+from ..sources.ranged import RangedTables
 from ..sources.store import TableStore
 
 
-def _counts(spark: SparkSession, rows: list[tuple[str, int, int]], a: str, b: str) -> DataFrame:
-    return spark.createDataFrame(rows, f"table_name string, {a} bigint, {b} bigint")
-
-
 def delete_empty_cancelled(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the orders without cancelled orders that have no lines; return them."""
-    x = Extracts(spark, data_dir)
-    return TableStore(spark, data_dir).publish(M.delete_empty_cancelled(x.shop_orders, x.order_items),
-                                     "shop_orders")
+    """Delete cancelled orders that have no lines; return the remaining orders."""
+    tables = RangedTables.of_extracts(spark, data_dir, "shop_orders", "order_items")
+    gone = M.empty_cancelled(tables.read("shop_orders"), tables.read("order_items"))
+    return tables.without({"shop_orders": (gone, "order_id")}).read("shop_orders")
 
 
 def cascade_delete_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish orders and lines without old cancelled orders; report per table."""
-    x = Extracts(spark, data_dir)
-    orders, lines = x.shop_orders, x.order_items
-    kept_orders, kept_lines, _ = M.cascade_delete_orders(orders, lines)
-    store = TableStore(spark, data_dir)
-    kept_orders = store.publish(kept_orders, "shop_orders")
-    kept_lines = store.publish(kept_lines, "order_items")
-    return _report(orders, kept_orders, "shop_orders").unionByName(
-        _report(lines, kept_lines, "order_items")).select(
-        "table_name", F.col("removed").alias("deleted"), "remaining")
+    """Delete old cancelled orders with their lines; report per table."""
+    tables = RangedTables.of_extracts(spark, data_dir, "shop_orders", "order_items")
+    gone = M.old_cancelled(tables.read("shop_orders")).checkpoint()
+    after = tables.without({name: (gone, "order_id") for name in ("shop_orders", "order_items")})
+    return _report(tables, after, "shop_orders", "order_items").withColumnRenamed("removed", "deleted")
 
 
-def _report(before: DataFrame, after: DataFrame, name: str) -> DataFrame:
-    b = before.select(F.count(F.lit(1))).scalar()
-    a = after.select(F.count(F.lit(1))).scalar()
-    return before.sparkSession.range(1).select(F.lit(name).alias("table_name"),
-                                               (b - a).alias("removed"), a.alias("remaining"))
+def _report(before: RangedTables, after: RangedTables, *names: str) -> DataFrame:
+    """Removed and remaining rows of each table, as Parquet's own row counts tell them."""
+    counts = [(name, before.read(name).count(), after.read(name).count()) for name in names]
+    return before.store.spark.createDataFrame([(name, b - a, a) for name, b, a in counts],
+                                              "table_name string, removed bigint, remaining bigint")
 
 
 def restrict_delete_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delete unreferenced inactive products with their attributes and reviews."""
-    x = Extracts(spark, data_dir)
-    judged = M.restrict_delete_products(x.products, x.order_items).checkpoint()
-    gone = judged.where("deleted").select("product_id")
-    store = TableStore(spark, data_dir)
-    store.publish(x.products.join(gone, "product_id", "left_anti"), "products")
-    store.publish(x.product_attributes.join(gone, "product_id", "left_anti"), "product_attributes")
-    store.publish(x.reviews.join(gone, "product_id", "left_anti"), "reviews")
+    tables = RangedTables.of_extracts(spark, data_dir, "products", "product_attributes", "reviews")
+    judged = M.restrict_delete_products(tables.read("products"), Extracts(spark, data_dir).order_items).checkpoint()
+    gone = judged.where("deleted")
+    tables.without({name: (gone, "product_id") for name in tables.tables})
     return judged
 
 
 def purge_customers(spark: SparkSession, data_dir: str,
                     emails=("ventas@orvalle.example",)) -> DataFrame:
-    """Remove customers by exact email with their lines, orders, addresses and reviews,
-    children first; report removed and remaining rows per table."""
-    x = Extracts(spark, data_dir)
-    who = x.customers.where(F.col("email").isin(list(emails))).select("customer_id")
-    orders = x.shop_orders.join(who, "customer_id", "left_semi").select("order_id")
-    store = TableStore(spark, data_dir)
-    plan = [
-        ("order_items", x.order_items, x.order_items.join(orders, "order_id", "left_anti")),
-        ("reviews", x.reviews, x.reviews.join(who, "customer_id", "left_anti")),
-        ("shop_orders", x.shop_orders, x.shop_orders.join(who, "customer_id", "left_anti")),
-        ("addresses", x.addresses, x.addresses.join(who, "customer_id", "left_anti")),
-        ("customers", x.customers, x.customers.join(who, "customer_id", "left_anti")),
-    ]
-    reports = []
-    for name, before, after in plan:
-        written = store.publish(after, name)
-        reports.append(_report(before, written, name))
-    out = reports[0]
-    for r in reports[1:]:
-        out = out.unionByName(r)
-    return out
+    """Remove customers by exact email with their lines, orders, addresses and reviews;
+    report removed and remaining rows per table."""
+    names = ("order_items", "reviews", "shop_orders", "addresses", "customers")
+    tables = RangedTables.of_extracts(spark, data_dir, *names)
+    who = tables.read("customers").where(F.col("email").isin(list(emails)))
+    orders = tables.read("shop_orders").join(who.select("customer_id"), "customer_id", "left_semi")
+    after = tables.without({"order_items": (orders, "order_id"), **{name: (who, "customer_id") for name in names[1:]}})
+    return _report(tables, after, *names)
 
 
 def archive_delivered(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,10 +60,8 @@ def archive_delivered(spark: SparkSession, data_dir: str) -> DataFrame:
     rest as the live table; return the archived orders."""
     x = Extracts(spark, data_dir)
     archived, live = M.archive_delivered(x.shop_orders)
-    store = TableStore(spark, data_dir)
-    written = store.publish(archived, "shop_orders_archive")
-    store.publish(live, "shop_orders")
-    return written.select("order_id", "customer_id", "ordered_at", "total", "status")
+    written = TableStore(spark, data_dir).publish_together({"archive": archived, "shop_orders": live}, "archived")
+    return written["archive"].select("order_id", "customer_id", "ordered_at", "total", "status")
 
 
 def recompute_order_totals(spark: SparkSession, data_dir: str) -> DataFrame:

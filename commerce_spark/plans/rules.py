@@ -56,9 +56,7 @@ def add_order_items(spark: SparkSession, data_dir: str) -> DataFrame:
     out = RU.add_order_items(x.shop_orders, x.products, x.order_items, x.shop_requests, stored)
     decisions = out["decisions"].checkpoint()
     store.append(out["lines"].join(stored, "request_id", "left_anti"), "added_order_items")
-    store.publish(out["products"], "products")
-    store.publish(out["orders"], "shop_orders")
-    store.publish(_rejects(decisions), "rejected_add_item_requests")
+    store.publish_together({"products": out["products"], "shop_orders": out["orders"], "rejected": _rejects(decisions)}, "after_additions")
     return decisions
 
 
@@ -69,10 +67,8 @@ def cancel_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     x = Extracts(spark, data_dir)
     out = RU.cancel_orders(x.shop_orders, x.order_items, x.products, x.shop_requests)
     decisions = out["decisions"].checkpoint()
-    store = TableStore(spark, data_dir)
-    store.publish(out["orders"], "shop_orders")
-    store.publish(out["products"], "products")
-    store.publish(_rejects(decisions), "rejected_cancel_requests")
+    TableStore(spark, data_dir).publish_together(
+        {"shop_orders": out["orders"], "products": out["products"], "rejected": _rejects(decisions)}, "after_cancellations")
     return decisions
 
 
@@ -82,11 +78,8 @@ def remove_order_items(spark: SparkSession, data_dir: str) -> DataFrame:
     x = Extracts(spark, data_dir)
     out = RU.remove_order_items(x.order_items, x.shop_orders, x.products, x.shop_requests)
     decisions = out["decisions"].checkpoint()
-    store = TableStore(spark, data_dir)
-    store.publish(out["lines"], "order_items")
-    store.publish(out["products"], "products")
-    store.publish(out["orders"], "shop_orders")
-    store.publish(_rejects(decisions), "rejected_remove_item_requests")
+    TableStore(spark, data_dir).publish_together(
+        {"order_items": out["lines"], "products": out["products"], "shop_orders": out["orders"], "rejected": _rejects(decisions)}, "after_removals")
     return decisions
 
 

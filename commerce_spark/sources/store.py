@@ -27,6 +27,13 @@ def _fs(spark: SparkSession, path: str):
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
 
+def child_folders(spark: SparkSession, folder: str, prefix: str) -> list[str]:
+    """Names of the folders in ``folder`` that begin with ``prefix``."""
+    fs, hpath = _fs(spark, folder)
+    names = [s.getPath().getName() for s in fs.listStatus(hpath) if s.isDirectory()]
+    return sorted(n for n in names if n.startswith(prefix))
+
+
 def _committed_children(spark: SparkSession, folder: str, prefix: str) -> list[str]:
     fs, hpath = _fs(spark, folder)
     if not fs.exists(hpath):
@@ -48,7 +55,7 @@ def _committed_children(spark: SparkSession, folder: str, prefix: str) -> list[s
 LAYOUT_VERSION = 3
 
 
-def _stamp() -> str:
+def new_stamp() -> str:
     # Sortable by time; the random suffix keeps concurrent writers apart.
     return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
 
@@ -71,7 +78,7 @@ class TableStore:
     def publish(self, df: DataFrame, name: str, partition_by: list[str] | None = None,
                 sort_within: list[str] | None = None) -> DataFrame:
         """Write ``df`` as the new version of ``name`` and return it read back."""
-        target = f"{self.path(name)}/v={_stamp()}"
+        target = f"{self.path(name)}/v={new_stamp()}"
         if sort_within:
             df = df.sortWithinPartitions(*sort_within)
         writer = df.write.mode("errorifexists")
@@ -83,7 +90,7 @@ class TableStore:
     def publish_together(self, parts: dict[str, DataFrame], name: str) -> dict[str, DataFrame]:
         """Write several tables as one version of ``name``, committed once all are complete,
         so a reader sees either all of them or none. Returns them read back."""
-        target = f"{self.path(name)}/v={_stamp()}"
+        target = f"{self.path(name)}/v={new_stamp()}"
         for part, df in parts.items():
             df.write.mode("errorifexists").parquet(f"{target}/{part}")
         fs, marker = _fs(self.spark, f"{target}/_SUCCESS")
@@ -93,7 +100,7 @@ class TableStore:
     def publish_text(self, lines: DataFrame, name: str) -> str:
         """Write a one-column string DataFrame as a new version of a text table (for
         example JSON lines) and return the version's folder."""
-        target = f"{self.path(name)}/v={_stamp()}"
+        target = f"{self.path(name)}/v={new_stamp()}"
         lines.write.mode("errorifexists").text(target)
         return target
 
@@ -125,12 +132,12 @@ class TableStore:
         append is idempotent: a batch already committed under that id is not written
         again, so a replayed micro-batch adds nothing."""
         if batch_id is None:
-            df.write.mode("errorifexists").parquet(f"{self.path(name)}/batch={_stamp()}")
+            df.write.mode("errorifexists").parquet(f"{self.path(name)}/batch={new_stamp()}")
             return
         prefix = f"batch=e{batch_id:020d}-"
         if _committed_children(self.spark, self.path(name), prefix):
             return
-        df.write.mode("errorifexists").parquet(f"{self.path(name)}/{prefix}{_stamp()}")
+        df.write.mode("errorifexists").parquet(f"{self.path(name)}/{prefix}{new_stamp()}")
 
     def read_appended(self, name: str, schema) -> DataFrame:
         batches = _committed_children(self.spark, self.path(name), "batch=")

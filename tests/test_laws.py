@@ -10,6 +10,7 @@ from commerce_spark.operators import products as P
 from commerce_spark.operators.attributes import merge_spec_attributes
 from commerce_spark.plans.migration import MigrationSteps
 from commerce_spark.sources.extracts import Extracts
+from commerce_spark.sources.ranged import RangedTables
 from commerce_spark.sources.store import TableStore
 
 from .helpers import job, row_set
@@ -35,7 +36,7 @@ def test_migration_reconciles(spark, odd_dir):
 
 def test_cascade_and_purge_leave_no_orphans(spark, odd_dir):
     report = {r.table_name: r for r in job("cascade_delete_orders")(spark, odd_dir).collect()}
-    store = TableStore(spark, odd_dir)
+    store = RangedTables.stored(TableStore(spark, odd_dir))
     orders, lines = store.read("shop_orders"), store.read("order_items")
     assert lines.join(orders, "order_id", "left_anti").count() == \
         Extracts(spark, odd_dir).order_items.join(Extracts(spark, odd_dir).shop_orders,
@@ -43,6 +44,7 @@ def test_cascade_and_purge_leave_no_orphans(spark, odd_dir):
     assert report["shop_orders"].remaining == orders.count()
     purge = {r.table_name: r for r in job("purge_customers")(spark, odd_dir).collect()}
     assert purge["customers"].removed >= 1
+    store = RangedTables.stored(TableStore(spark, odd_dir))
     customers = store.read("customers")
     for child in ("addresses", "shop_orders", "reviews"):
         gone = store.read(child).join(customers, "customer_id", "left_anti")
