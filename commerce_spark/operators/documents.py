@@ -316,10 +316,37 @@ def doc_in(docs: DataFrame, ids: DataFrame) -> DataFrame:
     return docs.join(ids.select("product_id"), "product_id", "left_semi")
 
 
-def doc_project(docs: DataFrame, paths: list[str], keep_id: bool = True) -> DataFrame:
-    """Chosen top-level or nested fields as written; absent fields stay absent (null)."""
-    cols = [as_written(F.col("doc"), f"$.{p}").alias(p.replace(".", "_")) for p in paths]
-    return docs.select(*(["product_id"] if keep_id else []), *cols)
+def doc_project(docs: DataFrame, fields: list[str]) -> DataFrame:
+    """Per JSON object, a map of the chosen fields that it has to their values as written (JSON null: null).
+    ``specs.x`` is the field x inside specs."""
+    d = with_variant(docs).where(is_object(F.col("v"))).select(
+        "product_id", F.from_json(mark_numbers(F.col("doc")), "map<string,string>").alias("top"), spec_map(F.col("doc")).alias("specs"))
+
+    def entry(field: str) -> Column:
+        source, name = ("specs", field[6:]) if field.startswith("specs.") else ("top", field)
+        return F.when(F.map_contains_key(source, name), F.struct(F.lit(field), unmark_numbers(F.element_at(source, name))))
+
+    return d.select("product_id", F.map_from_entries(F.filter(F.array(*map(entry, fields)), F.isnotnull)).alias("fields"))
+
+
+def apply_sales_and_prices(docs: DataFrame, changes: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Documents with the stock lowered by ``units`` and the price set to ``new_price`` where ``changes``
+    (product_id, units, new_price) has them; all other fields stay as written.
+
+    Returns the whole collection and a report of the changed documents. A missing stock counts as 0; one
+    that is no number stays as it is and is reported as refused. What is no JSON object is left alone."""
+    kind = json_type(F.col("v"), "$.stock")
+    d = with_variant(docs).join(changes, "product_id", "left") \
+        .withColumn("concerned", is_object(F.col("v")) & F.col("units").isNotNull()) \
+        .withColumn("sold", F.col("concerned") & (F.col("units") > 0)) \
+        .withColumn("countable", kind.isNull() | is_number(kind)) \
+        .withColumn("old_stock", F.when(is_number(kind), F.try_variant_get("v", "$.stock", "bigint"))) \
+        .withColumn("stock", F.when(F.col("sold") & F.col("countable"), F.coalesce("old_stock", F.lit(0)) - F.col("units")).otherwise(F.col("old_stock"))) \
+        .withColumn("price", F.coalesce("new_price", typed(F.col("v"), "$.price", "number", "decimal(10,2)"))).checkpoint()
+    names = F.filter(F.array(F.when(F.col("sold") & F.col("countable"), "stock"), F.when(F.col("new_price").isNotNull(), "price")), F.isnotnull)
+    after = F.when(F.col("concerned"), replace_fields(F.col("doc"), names, {"stock": F.col("stock"), "price": F.col("price")})).otherwise(F.col("doc"))
+    report = d.where("concerned").select("product_id", "units", "stock", "price", (F.col("sold") & ~F.col("countable")).alias("stock_refused"))
+    return d.select("product_id", after.alias("doc")), report
 
 
 def doc_count(docs: DataFrame, predicate: Column | None = None) -> DataFrame:
@@ -402,8 +429,3 @@ def doc_delete_one(docs: DataFrame, predicate: Column) -> DataFrame:
     d = envelope(with_variant(docs))
     first = d.where(F.coalesce(predicate, F.lit(False))).select(F.min("product_id").alias("product_id"))
     return docs.join(first.where(F.col("product_id").isNotNull()), "product_id", "left_anti")
-
-
-def doc_to_json(col: Column) -> Column:
-    """Compact JSON text of a struct, map or Variant column."""
-    return F.to_json(col)

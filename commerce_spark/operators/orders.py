@@ -10,11 +10,6 @@ from ..functions.text import lower
 from .common import distinct_lines, lines_per_order, status_is, top_k
 
 
-def _known_customer_orders(shop_orders: DataFrame, customers: DataFrame) -> DataFrame:
-    """Orders whose customer exists (a semi join keeps the order columns only)."""
-    return shop_orders.join(customers.select("customer_id"), "customer_id", "left_semi")
-
-
 def _per_customer(shop_orders: DataFrame) -> DataFrame:
     return (shop_orders.groupBy("customer_id")
             .agg(F.count(F.lit(1)).alias("order_count"), F.sum("total").alias("total_spent"),
@@ -150,11 +145,15 @@ def random_order_sample(eligible: DataFrame, n: int = 5, seed: int = 42) -> Data
             .orderBy("_h", "order_id").limit(n).drop("_h"))
 
 
+def is_open(shop_orders: DataFrame) -> DataFrame:
+    """Orders neither cancelled nor delivered; one without a status is not open."""
+    return shop_orders.where(F.col("status").isNotNull() & ~F.col("status").isin("cancelled", "delivered"))
+
+
 def open_orders(shop_orders: DataFrame, order_items: DataFrame,
                 customer_id: int | None = None) -> DataFrame:
     """Orders not cancelled nor delivered (status not null), with distinct line counts."""
-    orders = shop_orders.where(F.col("status").isNotNull()
-                               & ~F.col("status").isin("cancelled", "delivered"))
+    orders = is_open(shop_orders)
     if customer_id is not None:
         orders = orders.where(F.col("customer_id") == customer_id)
     counts = lines_per_order(order_items).select("order_id", "item_count")

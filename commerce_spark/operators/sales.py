@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from .common import distinct_lines, top_k
@@ -79,3 +79,39 @@ def table_row_counts(tables: dict[str, DataFrame]) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def bought_together(products: DataFrame, order_items: DataFrame, k: int = 5) -> DataFrame:
+    """For each product, the ``k`` others that share most orders with it.
+
+    Pairs are counted once, as (lower id, higher id), and partly summed before the shuffle."""
+    baskets = order_items.join(products.select("product_id"), "product_id", "left_semi") \
+        .select("order_id", "product_id").where("order_id IS NOT NULL").distinct()
+    pairs = baskets.alias("x").join(baskets.alias("y"), F.expr("x.order_id = y.order_id AND x.product_id < y.product_id")) \
+        .groupBy(F.col("x.product_id").alias("a"), F.col("y.product_id").alias("b")).agg(F.count("*").alias("shared_orders")).checkpoint()
+    both = pairs.select(F.col("a").alias("product_id"), F.col("b").alias("partner_id"), "shared_orders") \
+        .unionByName(pairs.select(F.col("b").alias("product_id"), F.col("a").alias("partner_id"), "shared_orders"))
+    most = Window.partitionBy("product_id").orderBy(F.desc("shared_orders"), "partner_id")
+    names = products.select(F.col("product_id").alias("partner_id"), F.col("name").alias("partner_name"))
+    return both.withColumn("rank", F.row_number().over(most)).where(F.col("rank") <= k).join(names, "partner_id") \
+        .select("product_id", "rank", "partner_id", "partner_name", "shared_orders")
+
+
+def monthly_category_sales(categories: DataFrame, products: DataFrame, shop_orders: DataFrame, order_items: DataFrame) -> DataFrame:
+    """Units and revenue per category and month, months without sales included, with the running total, the
+    change from the month before and the category's rank in the month."""
+    dated = shop_orders.where("ordered_at IS NOT NULL").select("order_id", F.trunc(F.to_date("ordered_at"), "month").alias("month"))
+    known = products.join(F.broadcast(categories.select("category_id")), "category_id", "left_semi").select("product_id", "category_id")
+    sold = distinct_lines(order_items).join(dated, "order_id") \
+        .groupBy("product_id", "month").agg(F.sum("quantity").alias("units"), F.sum("subtotal").alias("revenue")) \
+        .join(known, "product_id").groupBy("category_id", "month").agg(F.sum("units").alias("units"), F.sum("revenue").alias("revenue")).checkpoint()
+    first, last = (sold.select(f("month")).scalar() for f in (F.min, F.max))
+    grid = categories.select("category_id", F.col("name").alias("category"), F.explode(F.sequence(first, last, F.expr("INTERVAL 1 MONTH"))).alias("month"))
+    by_month = Window.partitionBy("category_id").orderBy("month")
+    money = lambda c: c.cast("decimal(20,2)")
+    return grid.join(sold, ["category_id", "month"], "left") \
+        .withColumn("revenue", money(F.coalesce("revenue", F.lit(0)))) \
+        .select("category_id", "category", "month", F.coalesce("units", F.lit(0)).cast("bigint").alias("units"), "revenue",
+                money(F.sum("revenue").over(by_month)).alias("running_revenue"),
+                money(F.col("revenue") - F.lag("revenue").over(by_month)).alias("change"),
+                F.rank().over(Window.partitionBy("month").orderBy(F.desc("revenue"))).alias("sales_rank"))

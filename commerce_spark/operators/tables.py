@@ -51,12 +51,6 @@ def apply_defaults(df: DataFrame, target_columns: list[str], defaults: Mapping[s
     return out.select(*target_columns)
 
 
-def with_generated_subtotal(items: DataFrame) -> DataFrame:
-    """Order lines with subtotal always derived as quantity x unit_price."""
-    return items.withColumn("subtotal",
-                            (F.col("quantity") * F.col("unit_price")).cast("decimal(10,2)"))
-
-
 def add_column(df: DataFrame, name: str, dtype: str, default: Column | None = None,
                if_not_exists: bool = True) -> DataFrame:
     """Add a column backfilled with ``default`` (null when none)."""
@@ -72,10 +66,6 @@ def alter_column_type(df: DataFrame, name: str, dtype: str) -> DataFrame:
     return df.withColumn(name, F.col(name).cast(dtype))
 
 
-def drop_column(df: DataFrame, name: str) -> DataFrame:
-    return df.drop(name)
-
-
 def insert_returning(table: DataFrame, rows: DataFrame, key: str, order: list[str],
                      defaults: Mapping[str, Column] | None = None) -> DataFrame:
     """New rows completed with defaults and given ids after the table's current

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ..operators import attributes as A
 from ..operators import catalog as C
 from ..operators import documents as D
 from ..operators import orders as O
+from ..operators import rules as RU
 from ..sources.extracts import Extracts
 from ..sources.store import TableStore
 
@@ -161,3 +163,31 @@ def sync_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     judged = C.sync_catalog(x.products, x.categories, x.product_attributes, x.catalog_docs).checkpoint()
     TableStore(spark, data_dir).publish(judged.where("action != 'deleted'").select("product_id", "doc"), "catalog_docs")
     return judged.drop("doc")
+
+
+def spec_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Specs on which the attribute table and the catalog documents disagree."""
+    x = Extracts(spark, data_dir)
+    return A.spec_differences(x.product_attributes, D.catalog_to_eav(x.catalog_docs))
+
+
+def open_order_sheets(spark: SparkSession, data_dir: str, fields=("name", "category", "price", "specs.ram_gb")) -> DataFrame:
+    """Chosen fields of the documents of all products on open orders."""
+    x = Extracts(spark, data_dir)
+    wanted = x.order_items.join(O.is_open(x.shop_orders).select("order_id"), "order_id", "left_semi")
+    return D.doc_project(D.doc_in(x.catalog_docs, wanted), list(fields))
+
+
+def update_catalog_docs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Carry accepted line additions and price changes of the request feed into the documents: the stock is
+    lowered and the price set in place. Publishes the whole collection, always worked out from the delivered
+    one, so a rerun applies nothing twice; returns the changed documents' stock and price."""
+    x = Extracts(spark, data_dir)
+    sold = RU.add_order_items(x.shop_orders, x.products, x.order_items, x.shop_requests)["lines"] \
+        .groupBy("product_id").agg(F.sum("quantity").alias("sold"))
+    priced = RU.price_drop_guard(x.products, x.shop_requests)[0].where("accepted") \
+        .groupBy("product_id").agg(F.max_by("price_after", "request_id").alias("new_price"))
+    changes = sold.join(priced, "product_id", "full").select("product_id", F.coalesce("sold", F.lit(0)).cast("bigint").alias("units"), "new_price")
+    docs, report = D.apply_sales_and_prices(x.catalog_docs, changes)
+    TableStore(spark, data_dir).publish(docs, "sold_catalog_docs")
+    return report

@@ -3,12 +3,15 @@ extracts are never modified. Deletes write only the key ranges that hold deleted
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import maintenance as M
+from ..operators.tables import update_through_view
 from ..sources.extracts import SCHEMAS, Extracts
-from ..sources.ranged import RangedTables
+from ..sources.ranged import KEYS, RangedTables
 from ..sources.store import TableStore
 
 
@@ -85,3 +88,26 @@ def dedupe_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     new = M.new_rows_by_key(x.order_items, existing, "item_id")
     store.append(new, "order_lines")
     return store.read_appended("order_lines", schema)
+
+
+#: Views whose rows are single rows of one table, so that edits of the view can change that table.
+VIEW_TABLES = {"simple_orders": ("shop_orders", ["order_id", "customer_id", "ordered_at", "total", "status"])}
+
+
+def edit_view(tables: RangedTables, view: str, where: Column, values: Mapping[str, Column]) -> tuple[RangedTables, DataFrame]:
+    """Set columns in the rows of a view that meet a condition, by changing its table. Returns the new version of
+    the tables and the changed rows as the view shows them.
+
+    A view whose rows stand for no single rows of a table, and a column that the view lacks, are refused."""
+    if view not in VIEW_TABLES:
+        raise ValueError(f"rows of {view} do not stand for single rows of one table")
+    name, columns = VIEW_TABLES[view]
+    edit = lambda rows: update_through_view(rows, columns, KEYS[name], where, values)
+    hit = edit(tables.read(name).where(where)).select(*columns).checkpoint()
+    return tables.change({name: (hit, edit)}), hit
+
+
+def edit_through_view(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Move all pending orders to processing through the simple order view; return them as the view now shows them."""
+    tables = RangedTables.of_extracts(spark, data_dir, "shop_orders")
+    return edit_view(tables, "simple_orders", F.col("status") == "pending", {"status": F.lit("processing")})[1]

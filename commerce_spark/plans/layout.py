@@ -10,18 +10,18 @@ from pyspark.sql.types import BooleanType, StructField, StructType
 from ..operators import orders as O
 from ..operators import products as P
 from ..operators import sales as S
+from ..sources.clustering import along_curve
 from ..sources.extracts import SCHEMAS, Extracts
 from ..sources.store import TableStore
 
 
-def clustered_product_layout(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish products range-clustered by (category_id, price) and orders by
-    ordered_at, each file sorted; Parquet min/max statistics then let price,
-    category-then-price and date filters skip files and row groups."""
+def clustered_product_layout(spark: SparkSession, data_dir: str, files: int | None = None) -> DataFrame:
+    """Publish products along a curve through price, listing date and category, so that each file holds a small
+    box of all three, and orders by ordered_at. Parquet's minima and maxima then let a filter on any of them
+    skip most files. ``files`` fixes the number of product files; by default their size decides."""
     x = Extracts(spark, data_dir)
     store = TableStore(spark, data_dir)
-    products = store.publish(x.products.repartitionByRange("category_id", "price", "product_id"),
-                             "products_clustered", sort_within=["category_id", "price"])
+    products = store.publish(along_curve(x.products, ["price", "created_at", "category_id"], files), "products_clustered")
     store.publish(x.shop_orders.repartitionByRange("ordered_at", "order_id"), "orders_clustered",
                   sort_within=["ordered_at"])
     return products
@@ -76,8 +76,8 @@ def drop_reporting_views(spark: SparkSession, names: list[str]) -> None:
 
 
 def reporting_views(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Register the views, replace order_summary with itself filtered on a status
-    and back, query each by name, then drop them. Returns one row per view with its
+    """Register the views and one more, order_summary cut down to a status, replace the seven, query each by
+    name, then drop them all. Returns one row per view with its
     column count and row count as read through the view."""
     names = register_reporting_views(spark, data_dir)
     spark.table("order_summary").where(F.col("status") == "pending") \

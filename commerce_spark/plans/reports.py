@@ -291,12 +291,23 @@ def protect_cancelled(spark: SparkSession, data_dir: str) -> DataFrame:
 def deactivate_sold_out(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the products table with sold-out products marked inactive."""
     updated = P.deactivate_sold_out(Extracts(spark, data_dir).products)
-    written = TableStore(spark, data_dir).publish(updated.drop("changed"), "products")
-    changed = updated.select("product_id", "changed")
-    return written.join(changed, "product_id").select("product_id", "stock", "active", "changed")
+    TableStore(spark, data_dir).publish(updated.drop("changed"), "products")
+    return updated.select("product_id", "stock", "active", "changed")
 
 
 def product_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number of accepted reviews and their mean rating for every product."""
     x = Extracts(spark, data_dir)
     return P.product_ratings(x.products, x.reviews, x.customers)
+
+
+def bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five products that most often share an order with each product."""
+    x = Extracts(spark, data_dir)
+    return S.bought_together(x.products, x.order_items)
+
+
+def monthly_category_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales of each category by month, with running total, change and rank."""
+    x = Extracts(spark, data_dir)
+    return S.monthly_category_sales(x.categories, x.products, x.shop_orders, x.order_items)

@@ -48,7 +48,6 @@ def test_update_delete_and_schema_changes(people):
     with pytest.raises(ValueError):
         T.add_column(added, "flag", "int", if_not_exists=False)
     assert dict(T.alter_column_type(people, "n", "bigint").dtypes)["n"] == "bigint"
-    assert "tag" not in T.drop_column(people, "tag").columns
     with pytest.raises(ValueError):
         T.update_through_view(people, ["k", "name"], "k", F.lit(True), {"tag": F.lit("t")})
 
