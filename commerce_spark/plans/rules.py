@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from ..operators import rules as RU
 from ..operators.common import distinct_lines
 from ..operators.order_changes import apply_order_changes, audit_trail
+from ..operators.stock_ledger import stock_ledger as book_stock
 from ..sources.extracts import SCHEMAS, Extracts
 from ..sources.store import TableStore
 
@@ -178,3 +179,17 @@ def apply_request_feed(spark: SparkSession, data_dir: str) -> DataFrame:
         "shop_orders": orders, "order_items": lines, "products": products,
         "order_audit": audit_trail(changes), "rejected_requests": _rejects(decisions)}, "feed")
     return decisions
+
+
+def stock_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Book every stock movement of the feed with the balance it leaves. Appends the requests not yet booked to the
+    ledger table, so a rerun books none twice, and publishes the products with their final stock."""
+    x = Extracts(spark, data_dir)
+    ledger = book_stock(x.products, x.shop_orders, x.order_items, x.shop_requests).checkpoint()
+    store = TableStore(spark, data_dir)
+    booked = store.read_appended("stock_ledger", ledger.schema).select("request_id")
+    store.append(ledger.join(booked, "request_id", "left_anti").select(*ledger.columns), "stock_ledger")
+    moved = ledger.groupBy("product_id").agg(F.sum("change").alias("moved"))
+    store.publish(x.products.join(moved, "product_id", "left").withColumn("stock", (F.col("stock") + F.coalesce("moved", F.lit(0))).cast("int"))
+                  .select(*x.products.columns), "products_after_feed")
+    return ledger

@@ -194,3 +194,44 @@ def order_changes(orders: pd.DataFrame, requests: pd.DataFrame) -> tuple[dict, d
             state[oid] = (status if new is None else new, new_total)
         out[r["request_id"]] = (reason, status, state[oid][0], total, state[oid][1])
     return out, state
+
+
+def stock_movements(products: pd.DataFrame, orders: pd.DataFrame, items: pd.DataFrame, requests: pd.DataFrame) -> dict[tuple, tuple]:
+    """All kinds of request one after another: (change, balance) by (request_id, product_id)."""
+    changes, _ = order_changes(orders, requests)
+    status = {o["order_id"]: o["status"] for o in rows(orders)}
+    prods = {p["product_id"]: p for p in rows(products)}
+    stock = {i: p["stock"] for i, p in prods.items()}
+    lines = {r["item_id"]: r for r in rows(items.drop_duplicates("item_id"))}
+    on_order: dict = {}
+    for r in lines.values():
+        on_order.setdefault(r["order_id"], {})[r["item_id"]] = (r["product_id"], r["quantity"])
+    out: dict = {}
+    for r in rows(requests.drop_duplicates("request_id").sort_values("request_id")):
+        number, kind, q, product, moves = r["request_id"], r["kind"], r["quantity"], r["product_id"], []
+        if number in changes:
+            reason, _, after, _, _ = changes[number]
+            if r["order_id"] in status:
+                status[r["order_id"]] = after
+            if kind == "cancel" and reason is None:
+                moves = list(on_order.get(r["order_id"], {}).values())
+        elif kind == "remove_item" and r["item_id"] in lines:
+            line = lines.pop(r["item_id"])
+            del on_order[line["order_id"]][r["item_id"]]
+            moves = [(line["product_id"], line["quantity"])]
+        elif q is not None and q >= 1 and product in stock and (stock[product] is None or stock[product] >= q):
+            if kind == "add_item" and status.get(r["order_id"]) in ("pending", "processing") and prods[product]["active"] is True:
+                on_order.setdefault(r["order_id"], {})["added", number] = (product, q)
+                moves = [(product, -q)]
+            elif kind == "transfer" and r["to_product_id"] in stock:
+                moves = [(product, -q), (r["to_product_id"], q)]
+        total: dict = {}
+        for product, change in moves:
+            if product in stock:
+                total[product] = total.get(product, 0) + change
+        for product, change in total.items():
+            if stock[product] is not None:
+                stock[product] += change
+            if change:
+                out[number, product] = (change, stock[product])
+    return out
