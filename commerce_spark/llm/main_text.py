@@ -26,7 +26,6 @@ from commerce_spark.llm import hashing
 LEAST_PAGES, LEAST_IMPORTANCE = 5, 0.4
 #: A text inside articles is layout if so large a share of the host's articles has it, and their other contents differ so much.
 LEAST_SHARE, LEAST_VARIETY = 0.5, 0.6
-SPREAD = 64
 #: Stands for all articles of a host among its branches.
 ARTICLES = "articles"
 
@@ -36,12 +35,13 @@ BLOCKS = set("address article aside blockquote body dd details dialog div dl dt
              "header hr html li main nav ol p pre section summary table tbody tfoot thead tr ul".split())
 VOID = set("area base br col embed hr img input link meta source track wbr".split())
 HEAD = {"base", "link", "meta", "head"}
-#: A class or id names an element's role only as a whole: "site-header" does, "has-header" and "header-story" tell something else.
-_ROLE = (r"(?:ads?|advert[a-z]*|sponsor[a-z]*|promo[a-z]*|banner|cookies?|consent|notice|popup|modal|newsletter|nav|navbar|navigation|menu|breadcrumbs?"
-         r"|sidebar|header|footer|masthead|comments?|replies|disqus|share|sharing|social|related|pagination|search|login)")
+#: A class or id names an element's role if that comes last, whatever stands before it, or has only parts of an element behind
+#: it: "user-comments" and "header-box" do, "has-header" and "header-story" tell something else.
+_ROLE = (r"(?:ads?|advert[a-z]*|sponsor[a-z]*|promo[a-z]*|banner|cookies?|consent|gdpr|notice|popup|modal|newsletter|(?:top|side|sub)?nav|navbar|navigation|menu|breadcrumbs?"
+         r"|sidebar|header|footer|masthead|comments?|replies|disqus|share|sharing|social|related|pagination|search|login|adsbygoogle|outbrain|taboola)")
 _PART = (r"(?:site|page|main|global|top|bottom|primary|secondary|list|items?|box|container|wrapper|wrap|inner|outer|content|body|bar|area|section|block|widget"
-         r"|links?|buttons?|icons?|posts?|articles?|stories|form|signup|slot|unit|text|overlay|dialog|thread|media|[0-9]+)")
-ROLES = re.compile(rf"(?<!\S)(?:{_PART}[_-]+)*+{_ROLE}(?:[_-]+(?:{_ROLE}|{_PART}))*+(?!\S)", re.I)
+         r"|links?|buttons?|icons?|posts?|articles?|stories|form|signup|slot|unit|text|overlay|dialog|thread|media|law|respond|reply|[0-9]+)")
+ROLES = re.compile(rf"(?<!\S)(?!(?:\S*[_-])?(?:has|no|with|without)[_-])(?:[^\s_-]+[_-]+)*{_ROLE}(?:[_-]+(?:{_ROLE}|{_PART}))*+(?!\S)", re.I)
 MAIN = re.compile(r"\brole\s*=\s*[\"']?main\b", re.I)
 _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
 _TAG = re.compile(r"<!--|<[!?][^>]*>|<(/?)([A-Za-z][A-Za-z0-9:-]*)((?:\"[^\"]*\"|'[^']*'|[^'\">])*+)>")
@@ -96,7 +96,9 @@ def page_blocks(page: str) -> list[tuple[str, bool, str]]:
                 stack.pop()
             _, path, above, main = stack[-1] if stack else ("", "", False, False)
             first = named.split()[0] if named else ""
-            stack.append((name, f"{path}/{name}.{first}" if len(path) < 400 else path, name != "main" and (above or dropped),
+            if len(path) > 400:  # deep branches stay apart
+                path = "/" + hashlib.blake2b(path.encode(), digest_size=16).hexdigest()
+            stack.append((name, f"{path}/{name}.{first}", name != "main" and (above or dropped),
                           main or name in ("article", "main") or bool(MAIN.search(tag[3]))))
     close_block()
     return blocks
@@ -203,9 +205,7 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
                 texts.append("\n".join(kept_blocks(page_blocks(page.as_py() or ""), set(branches.as_py() or ()))))
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(texts, pa.string())], ["page_id", "url", "text"])
 
-    rows = pages.select("page_id", "url", F.col("html").cast("string").alias("html"), _host("url").alias("host"))
-    # One host may hold a large share of all pages, so its pages are spread over many tasks.
-    spread = F.pmod(F.xxhash64("html"), F.lit(SPREAD)).alias("part")
-    branches = unimportant_branches(pages).withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(SPREAD - 1).cast("long"))))
-    rows = rows.withColumn("part", spread).join(branches, ["host", "part"], "left").select("page_id", "url", "html", "branches")
+    # One host may hold a large share of all pages; adaptive execution splits its side of the join.
+    rows = pages.select("page_id", "url", F.col("html").cast("string").alias("html"), _host("url").alias("host")) \
+        .join(unimportant_branches(pages), "host", "left").select("page_id", "url", "html", "branches")
     return rows.mapInArrow(run, rows.select("page_id", "url").schema.add("text", "string"))

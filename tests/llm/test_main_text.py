@@ -38,7 +38,9 @@ def test_names_that_only_mention_a_role():
     for opening in ('<html class="has-menu">', '<article class="post category-search">', '<article class="search">', '<div class="content has-sidebar">',
                     '<main id="search">', '<form><main>', '<div class="no-header header-story">'):
         assert texts(f"{opening}<p>Story</p>") == ["Story"], opening
-    for name in ("ad", "site-header", "x comment-list", "cookie-banner", "related-posts", "share_buttons", "ad-slot-3", "site-header__inner"):
+    for name in ("ad", "site-header", "x comment-list", "cookie-banner", "related-posts", "share_buttons", "ad-slot-3", "site-header__inner",
+                 "user-comments", "reader-comments", "blog-comments", "fb-comments", "comment-respond", "gdpr-banner", "cookie-law", "adsbygoogle",
+                 "outbrain", "topnav", "sidenav"):
         assert texts(f'<div class="{name}"><p>Other</p></div><p>Story</p>') == ["Story"], name
 
 
@@ -46,3 +48,9 @@ def test_head_without_an_end_tag():
     for start in ("<body>", "<body><p>", "<p>", "<b>", ""):
         page = f"<html><head><meta charset=utf-8><title>T</title><script>x</script>\n{start}Story"
         assert [text for _, _, text in page_blocks(page)] == ["Story"], start
+
+
+def test_long_and_deep_pages():
+    assert page_blocks("<p>" + "word " * 200_000) == [("/p.", False, ("word " * 200_000).strip())]
+    deep = page_blocks("<div class=a>" * 300 + "<p>x</p><section><p>y</p></section>")
+    assert [text for _, _, text in deep] == ["x", "y"] and deep[0][0] != deep[1][0]
