@@ -26,6 +26,8 @@ from commerce_spark.llm import hashing
 LEAST_PAGES, LEAST_IMPORTANCE = 5, 0.4
 #: A text inside articles is layout if so large a share of the host's articles has it, and their other contents differ so much.
 LEAST_SHARE, LEAST_VARIETY = 0.5, 0.6
+#: Tasks that the pages of one host are dealt to.
+SPREAD = 64
 #: Stands for all articles of a host among its branches.
 ARTICLES = "articles"
 
@@ -205,7 +207,9 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
                 texts.append("\n".join(kept_blocks(page_blocks(page.as_py() or ""), set(branches.as_py() or ()))))
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(texts, pa.string())], ["page_id", "url", "text"])
 
-    # One host may hold a large share of all pages; adaptive execution splits its side of the join.
-    rows = pages.select("page_id", "url", F.col("html").cast("string").alias("html"), _host("url").alias("host")) \
-        .join(unimportant_branches(pages), "host", "left").select("page_id", "url", "html", "branches")
+    rows = pages.select("page_id", "url", F.col("html").cast("string").alias("html"), _host("url").alias("host"))
+    # One host may hold a large share of all pages, so its pages are spread over many tasks.
+    spread = F.pmod(F.xxhash64("html"), F.lit(SPREAD)).alias("part")
+    branches = unimportant_branches(pages).withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(SPREAD - 1).cast("long"))))
+    rows = rows.withColumn("part", spread).join(branches, ["host", "part"], "left").select("page_id", "url", "html", "branches")
     return rows.mapInArrow(run, rows.select("page_id", "url").schema.add("text", "string"))
