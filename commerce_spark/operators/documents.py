@@ -316,7 +316,13 @@ def doc_in(docs: DataFrame, ids: DataFrame) -> DataFrame:
     return docs.join(ids.select("product_id"), "product_id", "left_semi")
 
 
-def doc_project(docs: DataFrame, fields: list[str]) -> DataFrame:
+def doc_project(docs: DataFrame, paths: list[str], keep_id: bool = True) -> DataFrame:
+    """Chosen top-level or nested fields as written; absent fields stay absent (null)."""
+    cols = [as_written(F.col("doc"), f"$.{p}").alias(p.replace(".", "_")) for p in paths]
+    return docs.select(*(["product_id"] if keep_id else []), *cols)
+
+
+def doc_fields(docs: DataFrame, fields: list[str]) -> DataFrame:
     """Per JSON object, a map of the chosen fields that it has to their values as written (JSON null: null).
     ``specs.x`` is the field x inside specs."""
     d = with_variant(docs).where(is_object(F.col("v"))).select(

@@ -175,7 +175,7 @@ def open_order_sheets(spark: SparkSession, data_dir: str, fields=("name", "categ
     """Chosen fields of the documents of all products on open orders."""
     x = Extracts(spark, data_dir)
     wanted = x.order_items.join(O.is_open(x.shop_orders).select("order_id"), "order_id", "left_semi")
-    return D.doc_project(D.doc_in(x.catalog_docs, wanted), list(fields))
+    return D.doc_fields(D.doc_in(x.catalog_docs, wanted), list(fields))
 
 
 def update_catalog_docs(spark: SparkSession, data_dir: str) -> DataFrame:
