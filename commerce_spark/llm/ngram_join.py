@@ -35,6 +35,8 @@ from commerce_spark.llm.components import connected_components
 ORDER_SAMPLE = 16000
 ORDER_SIZE = 1 << 16
 FILTER_BITS = 24
+#: Columns before a shared one that tell whether its pair was made already. More make fewer repeats, never other results.
+COLUMNS_BEFORE = 8
 _LEAST_BITS = 1024
 
 
@@ -231,10 +233,12 @@ def _mixed_blocks(columns: DataFrame, groups: DataFrame) -> DataFrame:
 
 
 def _across_groups(mixed: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Pairs (a, b) of different groups in one block that sizes, places and folded sketches allow."""
+    """Pairs (a, b) of different groups in one block that sizes, places and folded sketches allow; few come twice."""
     quarters = [F.aggregate(F.filter("sketch", lambda _, i: i % 4 == part), F.lit(0).cast("long"), lambda x, y: x.bitwiseXOR(y)).alias(f"bits_{part}")
                 for part in range(4)]
-    mixed = mixed.join(sets.select("id", *quarters), "id")
+    # A pair is made in the first column that both share, and again only where none of the few before is shared.
+    before = F.collect_list("gram").over(Window.partitionBy("id").orderBy("gram").rowsBetween(-COLUMNS_BEFORE, -1))
+    mixed = mixed.withColumn("before", before).join(sets.select("id", *quarters), "id")
     one, two = mixed.where("component != largest").alias("x"), mixed.alias("y")
     # The column need not be the first that both share, so as many may come before it.
     bound = F.expr("least(x.n_shingles - x.place, y.n_shingles - y.place) + least(x.place, y.place)")
@@ -243,8 +247,9 @@ def _across_groups(mixed: DataFrame, sets: DataFrame, percent: int) -> DataFrame
     return one.join(two, (F.col("x.gram") == F.col("y.gram")) & (F.col("x.component") != F.col("y.component"))
                     & ((F.col("y.component") == F.col("y.largest")) | (F.col("x.id") < F.col("y.id")))
                     & ((100 + percent) * bound >= percent * total)
-                    & ((100 + percent) * differing <= (100 - percent) * total)) \
-        .select(F.col("x.id").alias("a"), F.col("y.id").alias("b")).distinct()
+                    & ((100 + percent) * differing <= (100 - percent) * total)
+                    & ~F.arrays_overlap("x.before", "y.before")) \
+        .select(F.col("x.id").alias("a"), F.col("y.id").alias("b"))
 
 
 def _merged(groups: DataFrame, links: DataFrame) -> DataFrame:
@@ -284,7 +289,7 @@ def ngram_jaccard_groups(docs: DataFrame, n: int = 5, percent: int = 80) -> Data
     groups = _merged(groups, _similar(nearest, docs, n, percent, common))
 
     mixed = _mixed_blocks(mixed.drop("component", "largest", "last"), groups)
-    close = _bounded(_across_groups(mixed, sets, percent), sets, percent)
+    close = _bounded(_across_groups(mixed, sets, percent).distinct(), sets, percent)
     # The closest pair of two groups mostly joins them, which spares the others; then all that is left.
     for closest in (True, False):
         pairs = _grouped(_grouped(close, groups, "a", "group_a"), groups, "b", "group_b").where("group_a != group_b")
