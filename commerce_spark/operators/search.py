@@ -61,14 +61,34 @@ def trigram_postings(products: DataFrame) -> DataFrame:
             .select("trigram", "product_id"))
 
 
-def search_substring_indexed(postings: DataFrame, products: DataFrame,
-                             term: str = "laptop") -> DataFrame:
-    """Case-insensitive substring search: candidates holding every trigram of the term,
-    rechecked against the text. Terms under three characters fall back to the scan."""
+def trigram_counts(postings: DataFrame) -> DataFrame:
+    """How many products hold each trigram."""
+    return postings.groupBy("trigram").agg(F.count(F.lit(1)).alias("products"))
+
+
+def rarest_trigrams(counts: DataFrame, term: str, most: int = 2) -> list[str]:
+    """The trigrams of the term that the fewest products hold, rarest first. One that no
+    product holds comes before all others: the term then occurs nowhere."""
+    grams = _term_trigrams(term)
+    found = {r.trigram: r.products for r in counts.where(F.col("trigram").isin(grams)).collect()}
+    return sorted(grams, key=lambda gram: (found.get(gram, 0), gram))[:most]
+
+
+def _term_trigrams(term: str) -> list[str]:
     needle = term.replace("İ", "i").replace("Σ", "σ").lower()
-    grams = sorted({needle[i:i + 3] for i in range(len(needle) - 2)})
+    return sorted({needle[i:i + 3] for i in range(len(needle) - 2)})
+
+
+def search_substring_indexed(postings: DataFrame, products: DataFrame, term: str = "laptop",
+                             counts: DataFrame | None = None) -> DataFrame:
+    """Case-insensitive substring search: candidates from the postings, rechecked against
+    the text. With ``counts`` only the postings of the term's rarest trigrams are read,
+    else those of all its trigrams. Terms under three characters fall back to the scan."""
+    grams = _term_trigrams(term)
     if not grams:
         return substring_search(products, term, case_sensitive=False)
+    if counts is not None:
+        grams = rarest_trigrams(counts, term)
     cand = (postings.where(F.col("trigram").isin(grams))
             .groupBy("product_id").agg(F.count(F.lit(1)).alias("_n"))
             .where(F.col("_n") == len(grams)).select("product_id"))

@@ -29,10 +29,14 @@ def build_term_index(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def build_trigram_index(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the trigram -> product posting table, laid out by trigram."""
+    """Publish the trigram -> product posting table, laid out by trigram, and how many
+    products hold each trigram, so that a search can begin with the rarest."""
+    store = TableStore(spark, data_dir)
     postings = SE.trigram_postings(Extracts(spark, data_dir).products)
-    return TableStore(spark, data_dir).publish(postings.repartitionByRange("trigram", "product_id"), "trigram_index",
-                                     sort_within=["trigram", "product_id"])
+    stored = store.publish(postings.repartitionByRange("trigram", "product_id"), "trigram_index",
+                           sort_within=["trigram", "product_id"])
+    store.publish(SE.trigram_counts(stored), "trigram_counts", sort_within=["trigram"])
+    return stored
 
 
 def search_by_term_index(spark: SparkSession, data_dir: str, term: str = "laptop") -> DataFrame:
@@ -45,9 +49,11 @@ def search_by_term_index(spark: SparkSession, data_dir: str, term: str = "laptop
 
 
 def search_by_trigram_index(spark: SparkSession, data_dir: str, term: str = "laptop") -> DataFrame:
-    """Substring search served by the stored trigram table plus a recheck (the table
-    is built first if absent or older than the products)."""
+    """Substring search served by the stored postings of the term's rarest trigrams plus a
+    recheck (the tables are built first if absent or older than the products)."""
     store = TableStore(spark, data_dir)
-    postings = store.read("trigram_index") if store.is_current("trigram_index", f"{data_dir}/products.parquet") \
-        else build_trigram_index(spark, data_dir)
-    return SE.search_substring_indexed(postings, Extracts(spark, data_dir).products, term)
+    source = f"{data_dir}/products.parquet"
+    if not all(store.is_current(table, source) for table in ("trigram_index", "trigram_counts")):
+        build_trigram_index(spark, data_dir)
+    return SE.search_substring_indexed(store.read("trigram_index"), Extracts(spark, data_dir).products, term,
+                                       store.read("trigram_counts"))

@@ -31,8 +31,22 @@ def test_posting_tables_answer_like_the_scans(spark, small_dir, term):
         assert scan == via_index
     grams = SE.trigram_postings(products)
     scan = {r.product_id for r in SE.substring_search(products, term).collect()}
-    via_index = {r.product_id for r in SE.search_substring_indexed(grams, products, term).collect()}
-    assert scan == via_index
+    for counts in (None, SE.trigram_counts(grams)):
+        via_index = {r.product_id for r in SE.search_substring_indexed(grams, products, term, counts).collect()}
+        assert scan == via_index
+
+
+def test_search_reads_postings_of_rare_trigrams_only(spark):
+    names = ["laptop xq9", "laptop", "lapiz", "laptop xq", "tablet"]
+    products = spark.createDataFrame([(i, n, None, None) for i, n in enumerate(names)],
+                                     "product_id long, name string, description string, price decimal(10,2)")
+    grams = SE.trigram_postings(products)
+    counts = SE.trigram_counts(grams)
+    assert SE.rarest_trigrams(counts, "Laptop XQ9") == ["xq9", " xq"]
+    assert SE.rarest_trigrams(counts, "laptop!", most=1) == ["op!"]
+    rare = grams.where("trigram IN ('xq9', ' xq')")  # the others are not needed
+    assert [r.product_id for r in SE.search_substring_indexed(rare, products, "laptop xq9", counts).collect()] == [0]
+    assert SE.search_substring_indexed(grams, products, "laptop!", counts).isEmpty()
 
 
 def test_substring_case_and_null_description(spark):
