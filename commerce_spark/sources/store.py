@@ -52,7 +52,7 @@ def _committed_children(spark: SparkSession, folder: str, prefix: str) -> list[s
 # Version of the folder layout under the storage root. Raise it whenever a job changes
 # what it keeps there (table names, stream state, checkpoints), so outputs and stream
 # checkpoints written by an older layout are never resumed by newer code.
-LAYOUT_VERSION = 3
+LAYOUT_VERSION = 4
 
 
 def new_stamp() -> str:
@@ -139,8 +139,11 @@ class TableStore:
             return
         df.write.mode("errorifexists").parquet(f"{self.path(name)}/{prefix}{new_stamp()}")
 
-    def read_appended(self, name: str, schema) -> DataFrame:
-        batches = _committed_children(self.spark, self.path(name), "batch=")
+    def read_appended(self, name: str, schema, after: int = -1) -> DataFrame:
+        """All batches of ``name``; of a stream's micro-batches only those with an id above ``after``."""
+        oldest = f"batch=e{after + 1:020d}"
+        batches = [b for b in _committed_children(self.spark, self.path(name), "batch=")
+                   if not b.startswith("batch=e") or b >= oldest]
         # a micro-batch id committed twice (two racing attempts) counts once
         seen, kept = set(), []
         for b in batches:

@@ -172,6 +172,11 @@ def stream_audit_log(spark: SparkSession, feed_path: str, shop_orders: DataFrame
 
 
 # stock levels -------------------------------------------------------------------
+LEVELS = "product_id bigint, level bigint, batch bigint"
+#: Micro-batches after which a running stream folds their levels into the level table.
+FOLD_EVERY = 100
+
+
 def stock_event_key():
     """Which requests count once: a line removal once per item (its first request),
     every other request once per request_id (redelivered copies share it)."""
@@ -187,9 +192,11 @@ def stream_stock_levels(spark: SparkSession, feed_path: str, products: DataFrame
 
     One stateful ``dropDuplicates`` keeps exactly the events that count; a stream-static
     join gives each event its product and signed quantity; a streaming aggregation keeps
-    each product's running change in state (update mode). Each micro-batch publishes the
-    level table anew, with one current row per product; levels are whole values, so a
-    repeated micro-batch changes nothing."""
+    each product's running change in state (update mode). A micro-batch writes the levels
+    of the products it touches and nothing else. These are folded into the level table,
+    one current row per product, now and then and when the run ends; only micro-batches
+    newer than the table are read for that. Levels are whole values, so a repeated
+    micro-batch changes nothing."""
     store = TableStore(spark, feed_path)
     name = _stream_name("stock_levels", feed_path)
     lines = distinct_lines(order_items).select(
@@ -208,16 +215,25 @@ def stream_stock_levels(spark: SparkSession, feed_path: str, products: DataFrame
         .join(products.select("product_id"), "product_id", "left_semi")
         .groupBy("product_id").agg(F.sum("d").alias("_change")))
 
-    table = f"{name}/levels"
+    table, recent = f"{name}/levels", f"{name}/level_changes"
 
     def current_levels():
-        return store.read(table) if store.exists(table) else spark.createDataFrame([], "product_id bigint, level bigint")
+        return store.read(table) if store.exists(table) else spark.createDataFrame([], LEVELS)
+
+    def fold():
+        levels = current_levels()
+        last = levels.agg(F.coalesce(F.max("batch"), F.lit(-1))).first()[0]
+        newer = store.read_appended(recent, LEVELS, after=last)
+        if not newer.isEmpty():
+            store.publish(levels.unionByName(newer).groupBy("product_id").agg(
+                F.max_by("level", "batch").alias("level"), F.max("batch").alias("batch")), table)
 
     def handle(batch, epoch):
-        touched = batch.join(stock, "product_id").select(
-            "product_id", (F.col("_stock") + F.col("_change")).alias("_level"), F.lit(True).alias("_touched"))
-        store.publish(current_levels().join(touched, "product_id", "full_outer").select(
-            "product_id", F.when(F.col("_touched"), F.col("_level")).otherwise(F.col("level")).alias("level")), table)
+        store.append(batch.join(stock, "product_id").select(
+            "product_id", (F.col("_stock") + F.col("_change")).alias("level"),
+            F.lit(epoch).cast("bigint").alias("batch")), recent, epoch)
+        if epoch % FOLD_EVERY == FOLD_EVERY - 1:
+            fold()
 
     query = (changes.writeStream.outputMode("update")
              .option("checkpointLocation", store.path(f"{name}/checkpoint"))
@@ -225,7 +241,8 @@ def stream_stock_levels(spark: SparkSession, feed_path: str, products: DataFrame
              .trigger(availableNow=True)
              .start())
     query.awaitTermination()
-    return current_levels()
+    fold()
+    return current_levels().select("product_id", "level")
 
 
 # status changes -------------------------------------------------------------------

@@ -65,7 +65,8 @@ def test_audit_stream_equals_batch(spark, small_dir, staged_feed):
     assert row_set(got.collect()) == row_set(log.select(*got.columns).collect())
 
 
-def test_stock_level_stream_equals_definition(spark, small_dir, staged_feed):
+def test_stock_level_stream_equals_definition(spark, small_dir, staged_feed, monkeypatch):
+    monkeypatch.setattr(FD, "FOLD_EVERY", 2)
     x = Extracts(spark, small_dir)
     got = _run_in_two_steps(staged_feed, lambda p: FD.stream_stock_levels(
         spark, p, x.products, x.order_items, 1))
@@ -92,6 +93,26 @@ def test_stock_level_stream_equals_definition(spark, small_dir, staged_feed):
     assert {r.product_id: r.level for r in got.collect()} == expected
 
 
+def test_stock_level_batches_write_touched_products_only(spark):
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    feed = f"{folder}/shop_requests*.parquet"
+    products = spark.createDataFrame([(1, 10), (2, 20), (3, None), (4, 40)], "product_id long, stock int")
+    lines = spark.createDataFrame([(7, 1, 1, 3)], "item_id long, order_id long, product_id long, quantity int")
+    empty = {f.name: None for f in SCHEMAS["shop_requests"]}
+    # requests made up for the test: one file, hence one micro-batch, a run
+    runs = [[{"kind": "add_item", "product_id": p, "quantity": 2} for p in (1, 2, 3)],
+            [{"kind": "remove_item", "item_id": 7}], [{"kind": "add_item", "product_id": 9, "quantity": 1}]]
+    expected = [{1: 8, 2: 18, 3: None}, {1: 11, 2: 18, 3: None}, {1: 11, 2: 18, 3: None}]
+    for i, (requests, levels) in enumerate(zip(runs, expected)):
+        rows = [empty | {"request_id": 10 * i + j} | r for j, r in enumerate(requests)]
+        pq.write_table(pa.Table.from_pylist(rows, schema=_arrow_schema()), f"{folder}/shop_requests_{i}.parquet")
+        got = FD.stream_stock_levels(spark, feed, products, lines).collect()
+        assert len(got) == len(levels) and {r.product_id: r.level for r in got} == levels
+    changes = FD.TableStore(spark, feed).read_appended(f"{FD._stream_name('stock_levels', feed)}/level_changes", FD.LEVELS)
+    touched = changes.groupBy("batch").count().orderBy("batch").collect()
+    assert [r["count"] for r in touched] == [3, 1]
+
+
 def test_status_stream_equals_batch(spark, small_dir, staged_feed):
     x = Extracts(spark, small_dir)
     got = _run_in_two_steps(staged_feed,
