@@ -76,6 +76,19 @@ def test_groups_of_near_misses_make_few_pairs(spark, prose, monkeypatch):
     assert made[0].count() < len(texts)
 
 
+def test_near_misses_that_share_most_ngrams_are_paired_about_once(spark, prose, monkeypatch):
+    # 60 edits of one text, most pairs of them short of the threshold: each pair shares some 50 kept n-grams.
+    made = []
+    across = ngram_join._across_groups
+    monkeypatch.setattr(ngram_join, "_across_groups", lambda *a: made.append(across(*a).checkpoint()) or made[0])
+    r, base = random.Random(3), prose(7, 400)
+    docs = [(i, edited(base, r, r.randrange(10, 14))) for i in range(60)]
+    found = ngram_jaccard_groups(spark.createDataFrame(docs, "doc_id long, text string"), 5, 80)
+    assert sorted(map(tuple, found.collect()), key=repr) == brute_force(docs, 5, 80)
+    pairs = made[0].distinct().count()
+    assert pairs > 100 and made[0].count() < 1.5 * pairs
+
+
 def test_empty_table(spark):
     assert ngram_jaccard_groups(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
