@@ -227,7 +227,8 @@ def remove_order_items(order_items: DataFrame, shop_orders: DataFrame, products:
          .checkpoint())
     acc = r.where("accepted")
     known_orders = shop_orders.select(F.col("order_id").alias("_order"))
-    full = lines_per_order(order_items).select(F.col("order_id").alias("_order"), "lines_total")
+    changed = order_items.join(acc.select(F.col("_order").alias("order_id")), "order_id", "left_semi")
+    full = lines_per_order(changed).select(F.col("order_id").alias("_order"), "lines_total")
     acc = (prefix_sum(acc, "_order", "request_id", "subtotal", "_removed")
            .join(known_orders, "_order", "left_semi")
            .join(full, "_order")
