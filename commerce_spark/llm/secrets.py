@@ -45,8 +45,27 @@ def _matches(text: Column, pattern: str) -> Column:
         span = F.struct(start.alias("start"), end.alias("end"), pair["1"].alias("value"))
         return F.struct(end.alias("at"), F.concat(state["spans"], F.array(span)).alias("spans"))
 
+    def step_over_part(state: Column, part: Column) -> Column:  # appending to a short array each time keeps long texts fast
+        start = F.struct(state["at"].alias("at"), begin["spans"].alias("spans"))
+        return F.aggregate(part, start, step, lambda last: F.struct(last["at"].alias("at"), F.concat(state["spans"], last["spans"]).alias("spans")))
+
     pairs = F.arrays_zip(F.slice(between, F.lit(1), F.size(found)).alias("0"), found.alias("1"))
-    return F.when(F.size(found) > 0, F.aggregate(pairs, begin, step, lambda state: state["spans"])).otherwise(begin["spans"])
+    return F.when(F.size(found) > 0, F.aggregate(_parts(pairs), begin, step_over_part, lambda state: state["spans"])).otherwise(begin["spans"])
+
+
+def _parts(items: Column, size: int = 256) -> Column:
+    """An array cut into arrays of at most ``size`` items; one empty array if there are none."""
+    return F.transform(F.sequence(F.lit(0), F.floor(F.greatest(F.size(items) - 1, F.lit(0)) / size).cast("int")),
+                       lambda i: F.slice(items, i * size + 1, F.lit(size)))
+
+
+def _apart(spans: str, others: str) -> Column:
+    """The spans that overlap none of ``others``. Spans are in order, so each part of them meets only the others in its range."""
+    within = lambda part: F.filter(others, lambda k: (k["start"] < F.try_element_at(part, F.lit(-1))["end"])
+                                   & (F.get(part, 0)["start"] < k["end"]))
+    parts = F.transform(_parts(F.col(spans)), lambda part: F.struct(part.alias("part"), within(part).alias("near")))
+    return F.flatten(F.transform(parts, lambda p: F.filter(
+        p["part"], lambda s: ~F.exists(p["near"], lambda k: (k["start"] < s["end"]) & (s["start"] < k["end"])))))
 
 
 def densest_window(value: Column, window: int = WINDOW, least_of_case: Column | int = 0) -> Column:
@@ -91,12 +110,12 @@ def find_secrets(docs: DataFrame) -> DataFrame:
     labelled = F.filter("assign", lambda s: F.length(F.regexp_extract(s["value"], ASSIGN, 2)) >= 12)
     found = found.withColumn("assign", labelled) \
         .withColumn("known", F.concat(*[spans(k, i) for i, k in enumerate(KINDS[:3])]))
-    unseen = lambda s: ~F.exists("known", lambda k: (k["start"] < s["end"]) & (s["start"] < k["end"])) & ~s["value"].rlike(ALLOWED)
+    unlisted = lambda s: ~s["value"].rlike(ALLOWED)
     letters = lambda s: ~s["value"].rlike("[0-9]")
     loose = lambda s: ~letters(s) | (F.length(F.regexp_replace(s["value"], WORDS, "")) >= LEAST_LOOSE)
     dense = lambda s: densest_window(s["value"], least_of_case=F.when(letters(s), LEAST_OF_CASE).otherwise(0)) >= \
         F.when(letters(s), LETTER_BITS).when(s["value"].rlike("^[0-9A-Fa-f]+$"), HEX_BITS).otherwise(MIXED_BITS)
-    return found.withColumn("entropy", F.filter("entropy", lambda s: unseen(s) & loose(s))).withColumn("entropy", F.filter("entropy", dense)) \
+    return found.withColumn("entropy", _apart("entropy", "known")).withColumn("entropy", F.filter("entropy", lambda s: unlisted(s) & loose(s))).withColumn("entropy", F.filter("entropy", dense)) \
         .select("doc_id", F.array_sort(F.concat("known", spans("entropy", 3))).alias("spans"))
 
 
