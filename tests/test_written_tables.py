@@ -5,9 +5,10 @@ import uuid
 import pytest
 from pyspark.sql import functions as F
 
+from commerce_spark.operators import common
 from commerce_spark.operators import quality as Q
 from commerce_spark.plans import migration, quality, rules
-from commerce_spark.sources.extracts import Extracts
+from commerce_spark.sources.extracts import SCHEMAS, Extracts
 from commerce_spark.sources.store import TableStore
 
 
@@ -50,3 +51,13 @@ def test_clean_tables_break_no_rule(spark, request, folder):
         bad = store.read(f"quarantine/{name}")
         assert bad.columns == [*extracts.table(name).columns, "reasons"]
         assert rows.count() + bad.count() == extracts.table(name).count()
+
+
+def test_checks_spread_keys_over_tasks_by_their_number(spark, monkeypatch):
+    monkeypatch.setattr(common, "ROWS_PER_TASK", 100, raising=False)
+    tables = {name: spark.createDataFrame([], SCHEMAS[name]) for name in Q.STORE_TABLES}
+    orders = spark.range(2000).select(F.col("id").alias("order_id"), F.col("id").alias("customer_id"))
+    tables["shop_orders"] = orders.union(orders)
+    tasks = lambda found: found.select(F.spark_partition_id()).distinct().count()
+    assert tasks(Q.check_unique(tables).where("constraint_name = 'shop_orders_pkey'")) >= 20
+    assert tasks(Q._orphans(orders, "customer_id", tables["customers"], "customer_id")) >= 20
