@@ -10,9 +10,8 @@ replayed after a stop or an executor loss changes nothing twice:
 * appends are keyed by the micro-batch id and skipped when already committed;
 * derived tables are recomputed for the keys a batch touches and published as
   new generations tagged with the batch id, and readers take the latest one;
-* per-order history for the audit log lives in keyed streaming state
-  (``applyInPandasWithState``) and per-product stock changes in a streaming
-  aggregation, both checkpointed with the stream.
+* the requests of each order and the stock changes of each product live in
+  streaming aggregations, checkpointed with the stream.
 
 Results are independent of arrival order: late files and redelivered copies give
 the same final tables as the batch jobs over the whole feed.
@@ -24,11 +23,10 @@ import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
 
 from ..operators import rules as RU
 from ..operators.common import distinct_lines
-from ..sources.extracts import ORDER_STATUSES, SCHEMAS
+from ..sources.extracts import SCHEMAS
 from ..sources.store import TableStore
 
 
@@ -84,91 +82,52 @@ def stream_request_ingest(spark: SparkSession, feed_path: str, files_per_batch=N
     return out.select("request_id", "kind", "requested_at", "received_at", "valid", "reason")
 
 
-# audit log ----------------------------------------------------------------------
-AUDIT_SCHEMA = ("order_id bigint, request_id bigint, old_status string, new_status string, "
-                "old_total decimal(10,2), new_total decimal(10,2), changed_at timestamp_ntz")
-
-
-def stream_audit_log(spark: SparkSession, feed_path: str, shop_orders: DataFrame,
-                     files_per_batch=None) -> DataFrame:
-    """Keep the order audit log current as order updates arrive.
-
-    Updates of known orders with a valid or absent new status are joined to the
-    stored order (a stream-static join) and grouped by order into keyed state. Each
-    batch appends, per touched order, its re-derived log as the newest generation
-    tagged with the batch id; readers take each order's latest generation."""
-    # Defined here so it is shipped to the Python workers with the query.
-    def _order_audit_state(key, batches, state):
-        """Keyed state for one order: every update received so far (one per request id),
-        kept as JSON text. Each time updates arrive, the order's whole log is re-derived
-        from them in request order, so a late, earlier update corrects what followed it;
-        a marker row without request_id stands for an empty log."""
-        import json
-        from decimal import Decimal
-
-        import pandas as pd
-
-        order_id = int(key[0])
-        updates = json.loads(state.get[0]) if state.exists else {}
-        stored = None
-        for pdf in batches:
-            for r in pdf.itertuples(index=False):
-                stored = (r.stored_status, None if pd.isna(r.stored_total) else str(r.stored_total))
-                updates.setdefault(str(r.request_id), [
-                    None if pd.isna(r.new_status) else r.new_status,
-                    None if pd.isna(r.new_total) else str(r.new_total),
-                    r.requested_at.isoformat()])
-                updates.setdefault("_stored", list(stored))
-        state.update((json.dumps(updates),))
-        status, total = updates["_stored"]
-        status = None if status is None or (isinstance(status, float) and pd.isna(status)) else status
-        rows = []
-        for rid in sorted((k for k in updates if k != "_stored"), key=int):
-            new_status, new_total, at = updates[rid]
-            old_s, old_t = status, total
-            status = new_status if new_status is not None else status
-            total = new_total if new_total is not None else total
-            if ((old_s is not None and status is not None and old_s != status)
-                    or (old_t is not None and total is not None and Decimal(old_t) != Decimal(total))):
-                rows.append((order_id, int(rid), old_s, status,
-                             None if old_t is None else Decimal(old_t),
-                             None if total is None else Decimal(total), pd.Timestamp(at)))
-        rows.append((order_id, None, None, None, None, None, None))
-        yield pd.DataFrame(rows, columns=["order_id", "request_id", "old_status", "new_status",
-                                          "old_total", "new_total", "changed_at"])
+# outcomes by order ----------------------------------------------------------------
+def _outcomes_by_order(spark: SparkSession, job: str, feed_path: str, kind: str, columns: list[str], rule,
+                       schema: str, files_per_batch=None) -> DataFrame:
+    """Keep the outcomes of a rule for requests of one kind current; returns each order's latest ones.
 
+    A streaming aggregation keeps the requests of every order in state (update mode). Each
+    micro-batch applies ``rule`` to all requests of the orders it touches and appends the outcomes
+    as these orders' newest generation, so a late, earlier request corrects what followed it. A row
+    without request_id stands for an order without outcomes."""
     store = TableStore(spark, feed_path)
-    name = _stream_name("audit_log", feed_path)
-    orders = shop_orders.select("order_id", F.col("status").alias("stored_status"),
-                                F.col("total").alias("stored_total"))
-    updates = (read_feed(spark, feed_path, files_per_batch)
-               .where((F.col("kind") == "order_update")
-                      & (F.col("new_status").isNull()
-                         | F.col("new_status").isin(*ORDER_STATUSES)))
-               .join(orders, "order_id")
-               .select("order_id", "request_id", "new_status", "new_total", "requested_at",
-                       "stored_status", "stored_total"))
-    logs = updates.groupBy("order_id").applyInPandasWithState(
-        _order_audit_state, AUDIT_SCHEMA, "updates string", "append", "NoTimeout")
+    name = _stream_name(job, feed_path)
+    by_order = (read_feed(spark, feed_path, files_per_batch)
+                .where(F.col("kind") == kind)
+                .groupBy("order_id").agg(F.collect_set(F.struct("request_id", *columns)).alias("requests")))
 
     def handle(batch, epoch):
-        store.append(batch.withColumn("_gen", F.lit(epoch).cast("bigint")),
-                     f"{name}/audit_generations", epoch)
+        touched = batch.checkpoint()
+        requests = touched.select("order_id", F.explode("requests").alias("r")).select(
+            "order_id", "r.*", F.lit(kind).alias("kind"))
+        outcomes = rule(requests).unionByName(touched.select("order_id"), allowMissingColumns=True)
+        store.append(outcomes.withColumn("_gen", F.lit(epoch).cast("bigint")), f"{name}/generations", epoch)
 
-    query = (logs.writeStream
+    query = (by_order.writeStream.outputMode("update")
              .option("checkpointLocation", store.path(f"{name}/checkpoint"))
              .foreachBatch(handle)
              .trigger(availableNow=True)
              .start())
     query.awaitTermination()
-    schema = StructType(spark.createDataFrame([], AUDIT_SCHEMA).schema.fields
-                        + [StructField("_gen", LongType())])
-    gens = store.read_appended(f"{name}/audit_generations", schema)
-    latest = gens.groupBy("order_id").agg(F.max("_gen").alias("_gen"))
-    return (gens.join(latest, ["order_id", "_gen"], "left_semi")
-            .where(F.col("request_id").isNotNull())
-            .select("request_id", "order_id", "old_status", "new_status", "old_total",
-                    "new_total", "changed_at"))
+    gens = store.read_appended(f"{name}/generations", schema + ", _gen bigint")
+    latest = gens.groupBy("order_id").agg(F.max("_gen").alias("_latest"))
+    return gens.where(F.col("request_id").isNotNull()).join(
+        latest, gens["order_id"].eqNullSafe(latest["order_id"]) & (gens["_gen"] == latest["_latest"]), "left_semi")
+
+
+AUDIT_SCHEMA = ("order_id bigint, request_id bigint, old_status string, new_status string, "
+                "old_total decimal(10,2), new_total decimal(10,2), changed_at timestamp_ntz")
+
+
+def stream_audit_log(spark: SparkSession, feed_path: str, shop_orders: DataFrame,
+                     files_per_batch=None) -> DataFrame:
+    """Keep the order audit log current as order updates arrive, equal to the batch rule over
+    the whole feed."""
+    return _outcomes_by_order(
+        spark, "audit_log", feed_path, "order_update", ["new_status", "new_total", "requested_at"],
+        lambda requests: RU.audit_order_changes(shop_orders, requests)[0], AUDIT_SCHEMA, files_per_batch) \
+        .select("request_id", "order_id", "old_status", "new_status", "old_total", "new_total", "changed_at")
 
 
 # stock levels -------------------------------------------------------------------
@@ -253,70 +212,8 @@ STATUS_DECISIONS = ("order_id bigint, request_id bigint, accepted boolean, reaso
 def stream_status_changes(spark: SparkSession, feed_path: str, shop_orders: DataFrame,
                           files_per_batch=None) -> DataFrame:
     """Decide status requests as they arrive, equal to the batch rule over the whole
-    feed: 'cancelled' is final and only the five statuses are valid.
-
-    Requests are joined to the stored order (stream-static) and grouped by order into
-    keyed state holding that order's requests; each batch re-derives the touched
-    orders' decisions in request order and appends them as the newest generation, so
-    a late, earlier request corrects the decisions after it."""
-    statuses = list(ORDER_STATUSES)
-
-    # Defined here so it is shipped to the Python workers with the query.
-    def decide(key, batches, state):
-        import json
-
-        import pandas as pd
-        order_id = None if key[0] is None or pd.isna(key[0]) else int(key[0])
-        saved = json.loads(state.get[0]) if state.exists else {"known": False, "stored": None,
-                                                               "requests": {}}
-        for pdf in batches:
-            for r in pdf.itertuples(index=False):
-                saved["known"] = bool(r.known)
-                saved["stored"] = None if pd.isna(r.stored_status) else r.stored_status
-                saved["requests"].setdefault(str(r.request_id),
-                                             None if pd.isna(r.new_status) else r.new_status)
-        state.update((json.dumps(saved),))
-        rows, status = [], saved["stored"]
-        for rid in sorted(saved["requests"], key=int):
-            new = saved["requests"][rid]
-            if not saved["known"]:
-                rows.append((order_id, int(rid), False, "unknown_order", None))
-                continue
-            if status == "cancelled":
-                reason = "already_cancelled"
-            elif new not in statuses:
-                reason = "invalid_status"
-            else:
-                reason, status = None, new
-            rows.append((order_id, int(rid), reason is None, reason, status))
-        yield pd.DataFrame(rows, columns=["order_id", "request_id", "accepted", "reason",
-                                          "status_after"])
-
-    store = TableStore(spark, feed_path)
-    name = _stream_name("status_changes", feed_path)
-    orders = shop_orders.select("order_id", F.col("status").alias("stored_status"),
-                                F.lit(True).alias("known"))
-    requests = (read_feed(spark, feed_path, files_per_batch)
-                .where(F.col("kind") == "status")
-                .join(orders, "order_id", "left")
-                .select("order_id", "request_id", "new_status", "stored_status",
-                        F.coalesce("known", F.lit(False)).alias("known")))
-    decisions = requests.groupBy("order_id").applyInPandasWithState(
-        decide, STATUS_DECISIONS, "requests string", "append", "NoTimeout")
-
-    def handle(batch, epoch):
-        store.append(batch.withColumn("_gen", F.lit(epoch).cast("bigint")),
-                     f"{name}/decision_generations", epoch)
-
-    query = (decisions.writeStream
-             .option("checkpointLocation", store.path(f"{name}/checkpoint"))
-             .foreachBatch(handle)
-             .trigger(availableNow=True)
-             .start())
-    query.awaitTermination()
-    gens = store.read_appended(f"{name}/decision_generations", STATUS_DECISIONS + ", _gen bigint")
-    latest = gens.groupBy("order_id").agg(F.max("_gen").alias("_latest"))
-    current = gens.join(latest, gens["order_id"].eqNullSafe(latest["order_id"])
-                        & (gens["_gen"] == latest["_latest"]), "left_semi")
-    return (current.dropDuplicates(["request_id"])
-            .select("request_id", "order_id", "accepted", "reason", "status_after"))
+    feed: 'cancelled' is final and only the five statuses are valid."""
+    return _outcomes_by_order(
+        spark, "status_changes", feed_path, "status", ["new_status"],
+        lambda requests: RU.apply_status_changes(shop_orders, requests)[0], STATUS_DECISIONS, files_per_batch) \
+        .dropDuplicates(["request_id"]).select("request_id", "order_id", "accepted", "reason", "status_after")

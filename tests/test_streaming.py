@@ -119,3 +119,21 @@ def test_status_stream_equals_batch(spark, small_dir, staged_feed):
                             lambda p: FD.stream_status_changes(spark, p, x.shop_orders, 1))
     batch, _ = RU.apply_status_changes(x.shop_orders, x.shop_requests)
     assert row_set(got.collect()) == row_set(batch.select(*got.columns).collect())
+
+
+def test_status_batches_decide_all_requests_of_touched_orders(spark, monkeypatch):
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    feed = f"{folder}/shop_requests*.parquet"
+    orders = spark.createDataFrame([(1, "pending"), (2, "pending")], "order_id long, status string")
+    judged, rule = [], RU.apply_status_changes
+    monkeypatch.setattr(RU, "apply_status_changes", lambda o, r: judged.append(r.count()) or rule(o, r))
+    empty = {f.name: None for f in SCHEMAS["shop_requests"]} | {"kind": "status"}
+    # requests made up for the test: the second file brings an earlier cancellation of the first order
+    runs = [[(5, 1, "shipped"), (6, 2, "lost"), (7, None, "shipped")], [(4, 1, "cancelled")]]
+    for i, requests in enumerate(runs):
+        rows = [empty | {"request_id": r, "order_id": o, "new_status": s} for r, o, s in requests]
+        pq.write_table(pa.Table.from_pylist(rows, schema=_arrow_schema()), f"{folder}/shop_requests_{i}.parquet")
+        got = FD.stream_status_changes(spark, feed, orders)
+    assert {r.request_id: (r.reason, r.status_after) for r in got.collect()} == {
+        4: (None, "cancelled"), 5: ("already_cancelled", "cancelled"), 6: ("invalid_status", "pending"), 7: ("unknown_order", None)}
+    assert judged == [3, 2]
