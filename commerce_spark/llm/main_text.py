@@ -12,7 +12,9 @@ from __future__ import annotations
 
 import hashlib
 import html
+import json
 import re
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -200,16 +202,23 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     joined by line ends in page order. A page gives what its site's style tree leaves of its article
     and main elements, or of the whole page if that is nothing. Null and empty pages give an empty text."""
 
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            blocks = [zlib.compress(json.dumps(page_blocks(page.as_py() or ""), ensure_ascii=False).encode()) for page in batch.column(4)]
+            yield pa.RecordBatch.from_arrays([*batch.columns[:4], pa.array(blocks, pa.binary())], [*batch.schema.names[:4], "blocks"])
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = []
-            for page, branches in zip(batch.column(2), batch.column(3)):
-                texts.append("\n".join(kept_blocks(page_blocks(page.as_py() or ""), set(branches.as_py() or ()))))
+            for blocks, branches in zip(batch.column(2), batch.column(3)):
+                texts.append("\n".join(kept_blocks(json.loads(zlib.decompress(blocks.as_py())), set(branches.as_py() or ()))))
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(texts, pa.string())], ["page_id", "url", "text"])
 
-    rows = pages.select("page_id", "url", F.col("html").cast("string").alias("html"), _host("url").alias("host"))
     # One host may hold a large share of all pages, so its pages are spread over many tasks.
-    spread = F.pmod(F.xxhash64("html"), F.lit(SPREAD)).alias("part")
+    rows = pages.select("page_id", "url", _host("url").alias("host"), F.pmod(F.xxhash64("html"), F.lit(SPREAD)).alias("part"),
+                        F.col("html").cast("string").alias("html"))
+    # Pages move to their site's branches as compressed blocks, which take far less room than their markup.
+    rows = rows.mapInArrow(read, rows.drop("html").schema.add("blocks", "binary"))
     branches = unimportant_branches(pages).withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(SPREAD - 1).cast("long"))))
-    rows = rows.withColumn("part", spread).join(branches, ["host", "part"], "left").select("page_id", "url", "html", "branches")
+    rows = rows.join(branches, ["host", "part"], "left").select("page_id", "url", "blocks", "branches")
     return rows.mapInArrow(run, rows.select("page_id", "url").schema.add("text", "string"))

@@ -54,3 +54,9 @@ def test_long_and_deep_pages():
     assert page_blocks("<p>" + "word " * 200_000) == [("/p.", False, ("word " * 200_000).strip())]
     deep = page_blocks("<div class=a>" * 300 + "<p>x</p><section><p>y</p></section>")
     assert [text for _, _, text in deep] == ["x", "y"] and deep[0][0] != deep[1][0]
+
+
+def test_markup_stays_where_it_is_read(spark):
+    frame = spark.createDataFrame([(1, "http://a.example/1", "<p>a")], "page_id long, url string, html string")
+    joined = extract_main_text(frame)._jdf.queryExecution().optimizedPlan().toString().split("Join")[0]
+    assert "branches" in joined and "html" not in joined
