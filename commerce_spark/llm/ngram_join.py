@@ -29,7 +29,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from commerce_spark.llm import hashing
-from commerce_spark.llm.components import connected_components
+from commerce_spark.llm.components import larger_members
 
 #: Documents that tell which n-grams are common. This sets the order of columns, hence speed, never the result.
 ORDER_SAMPLE = 16000
@@ -218,7 +218,7 @@ def _similar(pairs: DataFrame, docs: DataFrame, n: int, percent: int, common: np
 
 
 def _grouped(rows: DataFrame, groups: DataFrame, column: str, name: str) -> DataFrame:
-    """``rows`` with the group of the given column as ``name``; what has no link is its own group."""
+    """``rows`` with the group of the given column as ``name``; what ``groups`` does not list is its own group."""
     own = groups.select(F.col("node").alias(column), F.col("component").alias("_group"))
     return rows.join(own, column, "left").withColumn(name, F.coalesce("_group", column)).drop("_group")
 
@@ -254,9 +254,8 @@ def _across_groups(mixed: DataFrame, sets: DataFrame, percent: int) -> DataFrame
 
 def _merged(groups: DataFrame, links: DataFrame) -> DataFrame:
     """Groups after adding links (a, b) between their members."""
-    wider = connected_components(_grouped(_grouped(links, groups, "a", "a"), groups, "b", "b"))
-    return _grouped(groups, wider, "component", "component").unionByName(
-        wider.join(groups.select("node"), "node", "left_anti")).checkpoint()
+    wider = larger_members(_grouped(_grouped(links, groups, "a", "a"), groups, "b", "b"))
+    return _grouped(groups, wider, "component", "component").unionByName(wider).checkpoint()
 
 
 def ngram_jaccard_groups(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
@@ -268,18 +267,20 @@ def ngram_jaccard_groups(docs: DataFrame, n: int = 5, percent: int = 80) -> Data
     a row. A document without an id takes the group's smallest id, or null if nobody has one.
     """
     common = common_ngrams(docs, n)
-    signatures = set_signatures(docs, n, percent, common).checkpoint()
+    signatures = set_signatures(docs, n, percent, common)
     sets = signatures.where("node IS NOT NULL").groupBy("node").agg(
         F.min("doc_id").alias("least"), F.first("n_shingles").alias("n_shingles"),
         F.first("prefix").alias("prefix"), F.first("sketch").alias("sketch")).checkpoint() \
         .withColumn("id", F.monotonically_increasing_id())
 
     columns = sets.select("id", "n_shingles", F.posexplode("prefix").alias("place", "gram"))
-    shared = columns.groupBy("gram").agg(F.min("id").alias("anchor"), F.count("*").alias("n")).where("n > 1")
-    columns = _rare_columns(columns.join(shared, "gram"), percent).checkpoint()
+    # Over a window, so that the columns move once. Most of them have one row and end here.
+    column = Window.partitionBy("gram")
+    shared = columns.withColumns({"anchor": F.min("id").over(column), "n": F.count("*").over(column)}).where("n > 1")
+    columns = _rare_columns(shared, percent).checkpoint()
     nearest = columns.where("id != anchor").groupBy("id", "anchor").count() \
         .groupBy("id").agg(F.max_by("anchor", F.struct("count", "anchor")).alias("a")).withColumnRenamed("id", "b")
-    groups = connected_components(_similar(_bounded(nearest, sets, percent), docs, n, percent, common)).checkpoint()
+    groups = larger_members(_similar(_bounded(nearest, sets, percent), docs, n, percent, common))
 
     # Rows that missed the group of their column's first row may be near to its last one.
     mixed = _mixed_blocks(columns.drop("anchor"), groups)
@@ -305,8 +306,10 @@ def ngram_jaccard_groups(docs: DataFrame, n: int = 5, percent: int = 80) -> Data
     component = _grouped(sets.select("id", "node", "least"), groups, "id", "group")
     least = component.groupBy("group").agg(F.min("least").alias("component_id"))
     ids = component.join(least, "group").select("node", "component_id")
+    # Made again rather than kept: prefixes and sketches would take as much disk as those in ``sets``.
+    signatures = signatures.select("doc_id", "n_shingles", "node").checkpoint()
     alone = signatures.where("node IS NULL").select("doc_id", "n_shingles", F.col("doc_id").alias("component_id"))
-    return signatures.select("doc_id", "n_shingles", "node").join(ids, "node") \
+    return signatures.join(ids, "node") \
         .select("doc_id", "n_shingles", "component_id").unionByName(alone)
 
 
@@ -316,7 +319,18 @@ def keep_one_per_group(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFr
     Of rows that repeat the kept doc_id, one of each text stays. Documents without an id stay
     unless another document of their group has one."""
     ids = ngram_jaccard_groups(docs, n, percent)
-    kept = ids.where("doc_id <=> component_id").groupBy("doc_id").count()
-    once, more = kept.where("count = 1").drop("count"), kept.where("count > 1").drop("count")
-    match = lambda rows, keys: rows.alias("row").join(keys.alias("key"), F.expr("row.doc_id <=> key.doc_id"), "left_semi")
-    return match(docs, once).unionByName(match(docs, more).dropDuplicates(["doc_id", "text"]))
+    kept = F.count_if(F.col("doc_id").eqNullSafe(F.col("component_id"))).alias("kept")
+    others = ids.groupBy("doc_id").agg(kept).where("kept != 1").checkpoint()
+
+    # Most documents stay. A bit table of fixed size tells them from the others, so that their texts need not move.
+    place = F.xxhash64("doc_id").bitwiseAND((1 << FILTER_BITS) - 1)
+    others = others.withColumns({"word": F.floor(place / 64), "bit": (place % 64).cast("int")})
+    table = others.groupBy("word").agg(F.expr("bit_or(shiftleft(1L, bit))").alias("bits"))
+    rows = docs.select(F.struct("*").alias("row"), F.col("doc_id").cast("long").alias("doc_id")) \
+        .withColumns({"word": F.floor(place / 64), "bit": (place % 64).cast("int")}) \
+        .join(F.broadcast(table), "word", "left").withColumn("listed", F.expr("coalesce(bit_get(bits, bit), 0) = 1"))
+    found = rows.where("listed").select("row", "doc_id").alias("x") \
+        .join(others.select("doc_id", "kept").alias("y"), F.expr("x.doc_id <=> y.doc_id"), "left")
+    return rows.where("NOT listed").select("row.*") \
+        .unionByName(found.where("kept IS NULL").select("row.*")) \
+        .unionByName(found.where("kept > 1").select("row.*").dropDuplicates(["doc_id", "text"]))

@@ -1,5 +1,7 @@
 import random
 
+from pyspark.sql import functions as F
+
 from commerce_spark.llm import ngram_join
 from commerce_spark.llm.components import connected_components
 from commerce_spark.llm.ngram_join import keep_one_per_group, ngram_jaccard_groups
@@ -89,6 +91,22 @@ def test_near_misses_that_share_most_ngrams_are_paired_about_once(spark, prose,
     assert pairs > 100 and made[0].count() < 1.5 * pairs
 
 
+def test_documents_that_stay_do_not_move(spark, prose):
+    texts = [prose(i, 40) for i in range(200)]
+    docs = spark.createDataFrame(list(enumerate(texts + texts[:20])), "doc_id long, text string").repartition(7, "text") \
+        .withColumn("home", F.spark_partition_id()).checkpoint()
+    kept = keep_one_per_group(docs, 5, 80).withColumn("found_in", F.spark_partition_id()).collect()
+    assert sorted(r.doc_id for r in kept) == list(range(200))
+    assert sum(r.home == r.found_in for r in kept) > 190
+
+
+def test_repeated_and_missing_ids_keep_their_rows(spark, prose):
+    one, two, three = (prose(i, 40) for i in range(3))
+    docs = [(1, one), (1, one), (1, two), (2, one), (3, three), (None, three), (None, prose(9, 40))]
+    kept = keep_one_per_group(spark.createDataFrame(docs, "doc_id long, text string"), 5, 80)
+    assert sorted(map(tuple, kept.collect()), key=repr) == sorted([(1, one), (1, two), (3, three), (None, three), (None, docs[-1][1])], key=repr)
+
+
 def test_empty_table(spark):
     assert ngram_jaccard_groups(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
